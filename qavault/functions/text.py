@@ -20,7 +20,9 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 def present(text: ColumnOrName, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """``text`` unchanged, or null where it is empty or one of ``markers``."""
     text = as_column(text)
-    return F.when(~text.isin("", *markers), text)
+    # An array is searched by length first, where ``isin`` would hash the whole of every text.
+    missing = F.split(F.lit("\n".join(("", *markers))), "\n")
+    return F.when(~F.array_contains(missing, text), text)
 
 
 def stripped(text: ColumnOrName, max_length: int | None = None) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.model.exports import Field
@@ -28,12 +28,12 @@ def dangling_keys(rows: DataFrame, pointer: str, ids: DataFrame, *labels: str) -
     return counts.join(ids.toDF(pointer), pointer, "left_anti")
 
 
-def column_violations(columns: Sequence[Field]) -> dict[tuple[str, str], Column]:
-    """For each (check, column name) that ``columns`` declare, the test that a row violates it."""
+def column_violations(columns: Sequence[Field]) -> dict[tuple[str, str], str]:
+    """For each (rule, column name) that ``columns`` declare, SQL that is true for a violation."""
     tests = {}
     for column in columns:
         if column.required:
-            tests["not_null", column.name] = F.col(column.name).isNull()
+            tests["not_null", column.name] = f"`{column.name}` IS NULL"
         if column.max_length is not None:
-            tests["max_length", column.name] = F.length(column.name) > column.max_length
+            tests["max_length", column.name] = f"length(`{column.name}`) > {column.max_length}"
     return tests

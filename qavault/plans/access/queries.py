@@ -15,8 +15,8 @@ from qavault.model.site import (
 )
 from qavault.plans.access import sql
 from qavault.plans.access.publish import publish, read_published_link
-from qavault.plans.loading.queries import scratch_vault
 from qavault.plans.loading.readback import with_hex_keys
+from qavault.plans.loading.refresh import scratch_vault
 from qavault.sources.database import Database
 from qavault.sources.tables import SiteTables
 

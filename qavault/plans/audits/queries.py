@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from qavault.model.site import FEEDS
 from qavault.plans.audits import keys, stored, values
 from qavault.plans.loading.lifecycle import create_vault
-from qavault.plans.loading.queries import scratch_vault
+from qavault.plans.loading.refresh import scratch_vault
 from qavault.sources.tables import SiteTables
 
 

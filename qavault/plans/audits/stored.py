@@ -1,47 +1,78 @@
 """An audit of the stored vault against every constraint that its declarations imply."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.functions.numbers import or_zero
 from qavault.model.site import VAULT_TABLES
 from qavault.model.vault import VaultTable
 from qavault.operators.constraints import column_violations, dangling_keys, repeated_keys
-from qavault.operators.relational import stack
+from qavault.operators.relational import labels, stack
 from qavault.plans.loading.lifecycle import verify_vault
 from qavault.sources.warehouse import Snapshot
 
 
+@dataclass(frozen=True)
+class _Check:
+    """The ``row_count`` of violations of some rules, each named ``table:rule:column``."""
+
+    rules: list[str]
+    violations: DataFrame
+
+
 def audit_vault(vault: Snapshot, tables: Iterable[VaultTable] = VAULT_TABLES) -> DataFrame:
     """One row per table, ``rule`` and column, with the number of ``violating_rows``.
 
-    The rules are ``unique``, ``in_hub``, ``not_null`` and ``max_length``.
+    The rules are ``not_null``, ``max_length``, ``unique`` and ``in_hub``.
     """
     tables = list(tables)
     verify_vault(vault, tables)
-    return stack(*(findings for table in tables for findings in _audit_table(vault, table)))
-
-
-def _audit_table(vault: Snapshot, table: VaultTable) -> Iterator[DataFrame]:
-    def finding(rule: str, column: str, violating_rows: Column) -> list[Column]:
-        return [
-            F.lit(table.name).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            or_zero(violating_rows).alias("violating_rows"),
-        ]
-
-    rows = vault.read(table.name)
-    by_row = [
-        F.struct(*finding(rule, column, F.count_if(test)))
-        for (rule, column), test in column_violations(table.columns).items()
-    ]
-    yield rows.agg(F.array(*by_row).alias("findings")).select(F.inline("findings"))
-    if table.primary_key:
-        repeated = repeated_keys(rows, table.primary_key)
-        yield repeated.agg(*finding("unique", ",".join(table.primary_key), F.sum("row_count")))
-    for column, hub in table.foreign_keys.items():
-        dangling = dangling_keys(rows, column, vault.read(hub.name).select(hub.hash_key))
-        yield dangling.agg(*finding("in_hub", column, F.sum("row_count")))
+    checks = [*_values(vault, tables), *_primary_keys(vault, tables), *_foreign_keys(vault, tables)]
+    rules = labels(vault.spark, "rule", [rule for check in checks for rule in check.rules])
+    name = F.split("rule", ":")
+    return (
+        stack(rules, *(check.violations.select("rule", "row_count") for check in checks))
+        .groupBy(name[0].alias("table_name"), name[1].alias("rule"), name[2].alias("column_name"))
+        .agg(or_zero(F.sum("row_count")).alias("violating_rows"))
+    )
+
+
+def _values(vault: Snapshot, tables: list[VaultTable]) -> Iterator[_Check]:
+    for table in tables:
+        tests = {
+            f"{table.name}:{rule}:{column}": test
+            for (rule, column), test in column_violations(table.columns).items()
+        }
+        broken = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in tests.items())
+        rows = vault.read(table.name).where(" OR ".join(tests.values()))
+        found = rows.selectExpr(f"explode(array({broken})) AS rule", "1L AS row_count").dropna()
+        yield _Check(list(tests), found)
+
+
+def _primary_keys(vault: Snapshot, tables: list[VaultTable]) -> Iterator[_Check]:
+    """One shuffle for the keys of all tables."""
+    keys = {}
+    for table in tables:
+        if table.primary_key:
+            rule = f"{table.name}:unique:{','.join(table.primary_key)}"
+            parts = [f"{column} AS part_{index}" for index, column in enumerate(table.primary_key)]
+            keys[rule] = vault.read(table.name).selectExpr(f"'{rule}' AS rule", *parts)
+    if keys:
+        rows = stack(*keys.values())
+        yield _Check(list(keys), repeated_keys(rows, rows.columns))
+
+
+def _foreign_keys(vault: Snapshot, tables: list[VaultTable]) -> Iterator[_Check]:
+    """One join for all columns that point to the same hub."""
+    pointers = defaultdict(dict)
+    for table in tables:
+        for column, hub in table.foreign_keys.items():
+            rule, rows = f"{table.name}:in_hub:{column}", vault.read(table.name)
+            pointers[hub][rule] = rows.selectExpr(f"'{rule}' AS rule", f"{column} AS key")
+    for hub, keys in pointers.items():
+        known = vault.read(hub.name).select(hub.hash_key)
+        yield _Check(list(keys), dangling_keys(stack(*keys.values()), "key", known, "rule"))

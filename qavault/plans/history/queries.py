@@ -26,8 +26,8 @@ from qavault.operators.relational import stack
 from qavault.plans.history import posts, users
 from qavault.plans.history.deliveries import all_versions, delivery_ranges
 from qavault.plans.history.incremental import WAITING_TABLE, add_to_hubs, link_comments
-from qavault.plans.loading.queries import scratch_vault
 from qavault.plans.loading.readback import link_view, with_hex_keys
+from qavault.plans.loading.refresh import scratch_vault
 from qavault.sources.tables import SiteTables
 from qavault.sources.warehouse import open_warehouse
 

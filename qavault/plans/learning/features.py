@@ -12,7 +12,7 @@ from qavault.functions.dates import moment
 # Models learn from what was written before this date and are applied to what came after.
 CUTOFF = datetime(2023, 1, 1)
 
-HASH_BUCKETS = 2**14
+HASH_BUCKETS = 2**12
 
 
 def split_at(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -33,4 +33,6 @@ def with_features(rows: DataFrame, numbers: Mapping[str, Column], tokens: Column
     hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASH_BUCKETS)
     assembler = VectorAssembler(inputCols=[*inputs, "hashed"], outputCol="features")
     prepared = rows.withColumns({**inputs, "tokens": tokens})
-    return assembler.transform(hashing.transform(prepared)).select(*rows.columns, "features")
+    # The assembler names every bucket in the column's metadata, which each task would be sent.
+    features = F.col("features").alias("features", metadata={"hashed": True})
+    return assembler.transform(hashing.transform(prepared)).select(*rows.columns, features)

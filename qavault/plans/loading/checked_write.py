@@ -1,13 +1,9 @@
 """Replacing a vault table only with rows that keep its constraints."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.errors import ConstraintError
-from qavault.functions.numbers import or_zero
 from qavault.model.vault import Hub, VaultTable
 from qavault.operators.constraints import column_violations
 from qavault.sources.warehouse import Transaction, Warehouse
@@ -31,20 +27,16 @@ def write_checked(change: Transaction, table: VaultTable, rows: DataFrame) -> in
     change.replace(table.name, rows)
     # A hub's hash key follows from its business key, which is a quarter of the bytes to shuffle.
     key = [table.business_key] if isinstance(table, Hub) else table.primary_key
-    is_invalid = reduce(or_, column_violations(table.columns).values())
+    is_invalid = F.expr(" OR ".join(column_violations(table.columns).values()))
     found = (
         change.read(table.name)
         .groupBy(*key)
         .agg(F.count("*").alias("rows"), F.count_if(is_invalid).alias("invalid"))
-        .agg(
-            or_zero(F.sum("rows")).alias("rows"),
-            F.sum("invalid").alias("invalid"),
-            F.count_if(F.col("rows") > 1).alias("repeated"),
-        )
+        .selectExpr("sum(rows) rows", "sum(invalid) invalid", "count_if(rows > 1) repeated")
         .first()
     )
     if found.invalid:
         raise ConstraintError(table.name, f"{found.invalid} have a null key or an invalid value")
     if key and found.repeated:
         raise ConstraintError(table.name, f"{found.repeated} keys occur more than once")
-    return found.rows
+    return found.rows or 0

@@ -13,14 +13,13 @@ from qavault.model.site import (
     TAG_FEED,
     USER_FEED,
 )
-from qavault.model.vault import Feed
 from qavault.plans.loading.declared import load_declared
 from qavault.plans.loading.derived_links import link_comments_to_authors, link_posts_to_tags
 from qavault.plans.loading.lifecycle import create_vault, reset_vault, row_counts, verify_vault
 from qavault.plans.loading.readback import entity_view, link_view, with_hex_keys
-from qavault.plans.loading.refresh import load_exports, locate_exports
+from qavault.plans.loading.refresh import load_exports, locate_exports, scratch_vault
 from qavault.sources.tables import SiteTables
-from qavault.sources.warehouse import Warehouse, open_warehouse
+from qavault.sources.warehouse import open_warehouse
 
 ORDER_DECLARATIONS = (
     {"entity": "customer", "source": "customer", "key": "c_custkey", "satellite": False},
@@ -33,13 +32,6 @@ ORDER_DECLARATIONS = (
 )
 
 
-def scratch_vault(spark: SparkSession, data_dir: str, *feeds: Feed) -> Warehouse:
-    """A new vault in the shared scratch folder, loaded with ``feeds`` from ``data_dir``."""
-    warehouse = open_warehouse(spark)
-    load_exports(warehouse, locate_exports(spark, data_dir, feeds), EXPORT_DATE)
-    return warehouse
-
-
 def vault_create_and_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a vault, load users and badges, empty it, and count each table before and after."""
     warehouse = open_warehouse(spark)

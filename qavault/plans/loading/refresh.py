@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from qavault.errors import DeclarationError, ExportError
 from qavault.functions.dates import moment
-from qavault.model.exports import Export
+from qavault.model.exports import EXPORT_DATE, Export
 from qavault.model.site import (
     AUTHORED_COMMENT_FEED,
     COMMENT_FEED,
@@ -33,7 +33,7 @@ from qavault.plans.loading.staging import stage_csv
 from qavault.runtime import JobPool, for_each, temporary_path
 from qavault.sources.files import Files, literal_path
 from qavault.sources.tables import SiteTables, repair_names
-from qavault.sources.warehouse import Snapshot, Warehouse
+from qavault.sources.warehouse import Snapshot, Warehouse, open_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -62,6 +62,13 @@ def refresh_vault(
     return row_counts(warehouse.snapshot(), [table.name for feed in FEEDS for table in feed.tables])
 
 
+def scratch_vault(spark: SparkSession, source_folder: str, *feeds: Feed) -> Warehouse:
+    """A new vault in the shared scratch folder that holds just ``feeds``, for a one-off query."""
+    warehouse = open_warehouse(spark)
+    load_exports(warehouse, locate_exports(spark, source_folder, feeds), EXPORT_DATE)
+    return warehouse
+
+
 def site_feeds(warehouse: Warehouse, feeds: Iterable[Feed], authors: bool = False) -> list[Feed]:
     """``feeds``, with comments also linked to authors if asked or if the vault has such links."""
     authors = authors or LINK_USER_COMMENT.name in warehouse.snapshot()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qavault.model.exports import EXPORT_DATE
 from qavault.model.site import TAG_FEED
-from qavault.plans.loading.queries import scratch_vault
+from qavault.plans.loading.refresh import scratch_vault
 from qavault.plans.reports import activity, batch, comments, figures, tags
 from qavault.plans.reports.mart import ExportMart
 from qavault.plans.reports.options import Credit

@@ -19,7 +19,6 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from qavault.errors import (
@@ -40,11 +39,15 @@ SMALL_FILE_BYTES = 8 * 2**20
 class _Entry:
     """A table in the manifest. ``paths`` are folders or files below the table's own folder."""
 
-    schema: dict
+    column_types: dict[str, str]
     paths: list[str]
     stamp: str | None = None
 
 
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}
+
+
 def _within_table(file: str) -> str:
     return "/".join(file.split("/")[-2:])
 
@@ -77,14 +80,12 @@ class Snapshot:
             raise MissingTableError(name)
         return self._entries[name]
 
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._entry(name).schema)
-
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
-        schema = self._schema(name)
+        columns = self._entry(name).column_types.items()
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns)
+            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in columns)
         folder = literal_path(f"{self.location}/{name}")
         return self.spark.read.schema(schema).parquet(*(f"{folder}/{path}" for path in paths))
 
@@ -104,7 +105,7 @@ class Transaction(Snapshot):
     def create(self, name: str, schema: str) -> None:
         """Add an empty table with the DDL ``schema``, unless the table exists."""
         if name not in self:
-            self._entries[_checked(name)] = _Entry(StructType.fromDDL(schema).jsonValue(), [])
+            self._entries[_checked(name)] = _Entry(_column_types(StructType.fromDDL(schema)), [])
 
     def truncate(self, name: str) -> None:
         """Remove a table's rows and keep its schema."""
@@ -112,7 +113,7 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._entries[name] = _Entry(rows.schema.jsonValue(), [self._write(name, rows)])
+        self._entries[name] = _Entry(_column_types(rows.schema), [self._write(name, rows)])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, binding columns by name: absent ones are null, unknown ones are an error."""
@@ -184,7 +185,7 @@ class Transaction(Snapshot):
                 folder.remove()
 
     def _set_paths(self, name: str, paths: list[str]) -> None:
-        self._entries[name] = _Entry(self._entry(name).schema, paths)
+        self._entries[name] = _Entry(self._entry(name).column_types, paths)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._warehouse.files.new_folder(f"{self.location}/{_checked(name)}")
@@ -193,11 +194,17 @@ class Transaction(Snapshot):
         return folder.name
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
-        schema = self._schema(name)
-        unknown = sorted(set(rows.columns) - set(schema.names))
+        column_types, offered = self._entry(name).column_types, set(rows.columns)
+        unknown = sorted(offered - column_types.keys())
         if unknown:
             raise ConstraintError(name, f"unknown columns {', '.join(unknown)}")
-        return rows.to(schema.toNullable())
+        values = {column: f"`{column}`" for column in offered}
+        return rows.selectExpr(
+            *(
+                f"CAST({values.get(column, 'NULL')} AS {kind}) AS `{column}`"
+                for column, kind in column_types.items()
+            )
+        )
 
 
 def _checked(name: str) -> str:
