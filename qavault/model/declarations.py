@@ -64,4 +64,4 @@ def _link(declaration: Mapping[str, Any]) -> Link:
         raise DeclarationError(f"{name}: {error}") from error
     first, second = map(Hub, entities.groups())
     roles = (f"source_{first.hash_key}", f"target_{second.hash_key}") if first == second else ()
-    return Link(End(first, keys[0], *roles[:1]), End(second, keys[1], *roles[1:]), zero)
+    return Link(End(first, keys[0], zero, *roles[:1]), End(second, keys[1], zero, *roles[1:]))

@@ -18,10 +18,10 @@ DUPLICATE_LINK = 3
 
 @dataclass(frozen=True)
 class Field:
-    """One column of an export.
+    """One column of an export or of a vault table.
 
-    A file without a ``required`` column cannot be loaded. ``misspelling`` is a second header
-    under which the site delivers the column.
+    A file without a ``required`` column cannot be loaded, though the column's values may be null.
+    ``misspelling`` is a second header under which the site delivers the column.
     """
 
     header: str
@@ -29,6 +29,7 @@ class Field:
     max_length: int | None = None
     required: bool = False
     misspelling: str | None = None
+    nullable: bool = True
 
     @property
     def name(self) -> str:

@@ -31,23 +31,22 @@ SAT_VOTE = Satellite(HUB_VOTE, VOTES.pick("votetypeid", "bountyamount"))
 SAT_BADGE = Satellite(HUB_BADGE, BADGES.pick("name"))
 SAT_TAG = Satellite(HUB_TAG, TAGS.pick("tagname", "count", "excerptpostid", "wikipostid"))
 
-LINK_POST_USER = Link(End(HUB_POST, "id"), End(HUB_USER, "owneruserid"), Zero.NOBODY)
-LINK_POST_COMMENT = Link(End(HUB_POST, "postid"), End(HUB_COMMENT, "id"), Zero.NOBODY)
-LINK_USER_BADGE = Link(End(HUB_USER, "userid"), End(HUB_BADGE, "id"), Zero.NOBODY)
-LINK_USER_VOTE = Link(End(HUB_USER, "userid"), End(HUB_VOTE, "id"), Zero.NOBODY)
+LINK_POST_USER = Link(End(HUB_POST, "id"), End(HUB_USER, "owneruserid", Zero.NOBODY))
+LINK_POST_COMMENT = Link(End(HUB_POST, "postid", Zero.NOBODY), End(HUB_COMMENT, "id"))
+LINK_USER_BADGE = Link(End(HUB_USER, "userid", Zero.NOBODY), End(HUB_BADGE, "id"))
+LINK_USER_VOTE = Link(End(HUB_USER, "userid", Zero.NOBODY), End(HUB_VOTE, "id"))
 # Despite its name, post_vote_hk holds the post's hub key, which all votes of a post share.
 LINK_POST_VOTE = Link(
-    End(HUB_POST, "postid", "post_vote_hk"), End(HUB_VOTE, "id"), Zero.FILLS_NULL, keyed=False
+    End(HUB_POST, "postid", Zero.FILLS_NULL, "post_vote_hk"), End(HUB_VOTE, "id"), keyed=False
 )
 LINK_POST_POST = Link(
-    End(HUB_POST, "postid", "source_post_hk"),
-    End(HUB_POST, "relatedpostid", "target_post_hk"),
-    Zero.FILLS_NULL,
+    End(HUB_POST, "postid", Zero.FILLS_NULL, "source_post_hk"),
+    End(HUB_POST, "relatedpostid", Zero.FILLS_NULL, "target_post_hk"),
 )
 # No export holds these pairs; a job of its own derives them from the posts' tag lists.
 LINK_POST_TAG = Link(End(HUB_POST, HUB_POST.business_key), End(HUB_TAG, HUB_TAG.business_key))
 # An optional twentieth table, for the reports that credit a comment to its author.
-LINK_USER_COMMENT = Link(End(HUB_USER, "userid"), End(HUB_COMMENT, "id"), Zero.NOBODY)
+LINK_USER_COMMENT = Link(End(HUB_USER, "userid", Zero.NOBODY), End(HUB_COMMENT, "id"))
 
 
 def _feed(export: Export, satellite: Satellite, *links: Link) -> Feed:

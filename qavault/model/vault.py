@@ -9,12 +9,12 @@ from dataclasses import dataclass, replace
 
 from qavault.model.exports import NUMBER, TEXT, TIMESTAMP, Export, Field
 
-_LOAD_DATE = Field("load_date", TIMESTAMP, required=True)
-_SOURCE = Field("source", TEXT, 255, required=True)
+_LOAD_DATE = Field("load_date", TIMESTAMP, nullable=False)
+_SOURCE = Field("source", TEXT, 255, nullable=False)
 
 
 def _hash_columns(*names: str) -> list[Field]:
-    return [Field(name, "binary", required=True) for name in names]
+    return [Field(name, "binary", nullable=False) for name in names]
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Hub:
 
     @property
     def columns(self) -> tuple[Field, ...]:
-        business_key = Field(self.business_key, NUMBER, required=True)
+        business_key = Field(self.business_key, NUMBER, nullable=False)
         return (*_hash_columns(self.hash_key), business_key, _LOAD_DATE, _SOURCE)
 
 
@@ -74,7 +74,7 @@ class Satellite:
 
 
 class Zero(enum.Enum):
-    """What the key 0 means in the source columns of a link."""
+    """What the key 0 means in a source column of a link."""
 
     ORDINARY = "ordinary"  # A key like any other. Null links to nothing.
     NOBODY = "nobody"  # Links to nothing, like null, even if a row 0 exists.
@@ -87,6 +87,7 @@ class End:
 
     hub: Hub
     column: str
+    zero: Zero = Zero.ORDINARY
     stored_as: str | None = None
 
     @property
@@ -100,7 +101,6 @@ class Link:
 
     first: End
     second: End
-    zero: Zero = Zero.ORDINARY
     keyed: bool = True
 
     @property

@@ -32,7 +32,7 @@ def column_violations(columns: Sequence[Field]) -> dict[tuple[str, str], str]:
     """For each (rule, column name) that ``columns`` declare, SQL that is true for a violation."""
     tests = {}
     for column in columns:
-        if column.required:
+        if not column.nullable:
             tests["not_null", column.name] = f"`{column.name}` IS NULL"
         if column.max_length is not None:
             tests["max_length", column.name] = f"length(`{column.name}`) > {column.max_length}"

@@ -14,10 +14,10 @@ from qavault.operators.graph.components import both_ways, relabel
 from qavault.operators.relational import aggregate_apart, stack
 from qavault.runtime import materialize, measure, run_together, temporary_path
 
-SWEEPS_PER_LEVEL = 4
+SWEEPS_PER_LEVEL = 3
 
 
-def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
     """A ``community`` label for each ``node`` of undirected edges that have a ``weight``.
 
     Levels end with the first that raises modularity by less than ``min_gain``. The result is the
@@ -77,13 +77,15 @@ def _move(members: DataFrame, edges: DataFrame, total: float, sweep: int) -> Dat
         members.withColumnRenamed("community", "current"), "node"
     )
     strength, stays = F.col("strength"), F.col("community") == F.col("current")
-    # Neighbours that move at once could swap places for ever. So at first nodes only join stronger
-    # ones, and later a different quarter of them sits out each sweep.
-    if sweep == 0:
-        may_move = F.expr("(volume, community) > (strength, node)")
-    else:
-        may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), 4) > 0
     others_volume = F.col("volume") - F.when(stays, strength).otherwise(0)
     gain = F.col("weight") - strength * (others_volume / total)
-    best = F.max(F.struct(gain, stays, "community"))["community"].alias("community")
-    return aggregate_apart(options.where(stays | may_move), ["node", "strength"], best)
+    best = F.max(F.struct(gain, stays, "volume", "community")).alias("best")
+    # Neighbours that move at once could swap places for ever. So at first a node moves only if its
+    # choice is stronger than itself, and later a different quarter of the nodes sits out each time.
+    if sweep == 0:
+        moves = F.expr("(best.volume, best.community) > (strength, node)")
+    else:
+        moves = F.pmod(F.xxhash64("node", F.lit(sweep)), 4) > 0
+    chosen = F.when(moves, F.col("best.community")).otherwise(F.col("current"))
+    choices = aggregate_apart(options, ["node", "strength", "current"], best)
+    return choices.select("node", "strength", chosen.alias("community"))

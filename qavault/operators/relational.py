@@ -32,7 +32,7 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 
 def keep_known(rows: DataFrame, pointer: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``pointer`` is among the values of the one-column frame ``ids``."""
-    return rows.join(ids.toDF(pointer), pointer, "left_semi")
+    return rows.join(ids.toDF(pointer), pointer, "left_semi").select(rows.columns)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

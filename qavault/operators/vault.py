@@ -64,9 +64,9 @@ def linkable_pairs(
     foreign_ends = feed.foreign_ends(link)
     pairs = rows.select(*(F.col(end.column).cast("bigint") for end in link.ends))
     for end in foreign_ends:
-        if link.zero is Zero.FILLS_NULL:
+        if end.zero is Zero.FILLS_NULL:
             pairs = pairs.withColumn(end.column, or_zero(end.column))
-        elif link.zero is Zero.NOBODY:
+        elif end.zero is Zero.NOBODY:
             pairs = pairs.where(F.col(end.column) != 0)
     # Pairs that contain the row's own key are distinct already, as the hub's write has checked.
     if len(foreign_ends) == len(link.ends):

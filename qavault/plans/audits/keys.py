@@ -63,7 +63,7 @@ def audit_link_coverage(tables: SiteTables) -> DataFrame:
             pointers[end.hub].append(
                 tables.export(feed.export).select(
                     F.lit(link.name).alias("link_name"),
-                    F.lit(link.zero is not Zero.NOBODY).alias("zero_links"),
+                    F.lit(end.zero is not Zero.NOBODY).alias("zero_links"),
                     or_zero(end.column).alias("key"),
                 )
             )

@@ -41,12 +41,12 @@ def segment_users(counts: DataFrame, segments: int = 4) -> DataFrame:
     """:func:`activity_counts` with a ``segment``, numbered from 0 for the least active."""
     spark = counts.sparkSession
     counts = materialize(counts)
-    if counts.isEmpty():
-        return counts.withColumn("segment", F.lit(0))
     with temporary_path(spark, "segments") as folder:
         # Most users share their counts with many others, so each point is fitted once, weighted.
         distinct = counts.groupBy(*COUNTS).agg(F.count("*").alias("users")).orderBy(*COUNTS)
         points = _with_point(materialize(distinct, folder))
+        if points.count() < 2:
+            return counts.withColumn("segment", F.lit(0))
 
         def fit(seed: int) -> KMeansModel:
             learner = KMeans(k=segments, weightCol="users", seed=seed, maxIter=100, tol=1e-3)
