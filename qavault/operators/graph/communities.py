@@ -15,6 +15,7 @@ from qavault.operators.relational import aggregate_apart, stack
 from qavault.runtime import materialize, measure, run_together, temporary_path
 
 SWEEPS_PER_LEVEL = 3
+FINAL_SWEEPS = 2
 
 
 def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
@@ -37,7 +38,7 @@ def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
         expected_inside = F.pow(F.col("strength") / total, 2)
         nodes, expected = store_and_sum(nodes, expected_inside)
 
-        labels = nodes.selectExpr("node", "node AS community")
+        original_edges, labels = edges, nodes.withColumn("community", F.col("node"))
         modularity, gain = -expected, min_gain
         while gain >= min_gain:
             members = nodes.withColumn("community", F.col("node"))
@@ -56,8 +57,12 @@ def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
             if gain > 0:
                 modularity += gain
                 moved = labels.join(assignment.toDF("community", "merged"), "community")
-                labels = moved.selectExpr("node", "merged AS community")
-        return materialize(labels)
+                labels = moved.selectExpr("node", "strength", "merged AS community")
+
+        # Merged nodes could only move together. Those that were merged wrongly now get to leave.
+        for sweep in range(1, 1 + FINAL_SWEEPS):
+            labels = _move(materialize(labels, folder), original_edges, total, sweep)
+        return materialize(labels.drop("strength"))
 
 
 def _volumes(members: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def _move(members: DataFrame, edges: DataFrame, total: float, sweep: int) -> Dat
     if sweep == 0:
         moves = F.expr("(best.volume, best.community) > (strength, node)")
     else:
-        moves = F.pmod(F.xxhash64("node", F.lit(sweep)), 4) > 0
+        moves = F.pmod(F.xxhash64("node"), 4) != sweep % 4
     chosen = F.when(moves, F.col("best.community")).otherwise(F.col("current"))
     choices = aggregate_apart(options, ["node", "strength", "current"], best)
     return choices.select("node", "strength", chosen.alias("community"))

@@ -20,15 +20,16 @@ def bind(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """``records`` with the arrays ``header`` and ``fields``, and one text column per field.
 
     A value is null if the header lacks its name, if the record ends before it, or if it is
-    missing. Each step is a projection of its own, so that its result is computed only once.
+    missing. The values are unquoted as one array, which keeps the generated code short.
     """
+    written = F.transform(F.array(*map(position, fields)), lambda place: field_at("fields", place))
+    values = F.transform(F.transform(written, unquote), lambda value: present(value))
     return (
         records.withColumns(
             {"header": F.split("header_line", ","), "fields": split_record("record_text")}
         )
-        .withColumns({field.name: field_at("fields", position(field)) for field in fields})
-        .withColumns({field.name: unquote(F.col(field.name)) for field in fields})
-        .withColumns({field.name: present(field.name) for field in fields})
+        .withColumn("values", values)
+        .withColumns({field.name: F.get("values", index) for index, field in enumerate(fields)})
     )
 
 

@@ -50,9 +50,10 @@ def stage_csv(staging: Warehouse, export: Export, path: str) -> StagedExport:
     typed = stack(*(_typed(part, export, number) for number, part in enumerate(parts)))
     with staging.transaction() as change:
         change.replace(name, typed)
-        bad = change.read(name).select("defect").dropna()
+        bad = change.read(name).where("defect IS NOT NULL").select("id", "defect")
         if count := bad.count():
-            raise ExportError(f"{path} has {count} bad records, such as {bad.first().defect}")
+            key, defect = bad.first()
+            raise ExportError(f"{path} has {count} bad records; that with Id {key} has {defect}")
     return StagedExport(change.read(name), [part.drop(SURPLUS).columns for part in parts])
 
 
@@ -60,21 +61,21 @@ def _typed(text: DataFrame, export: Export, layout: int) -> DataFrame:
     """The declared columns, parsed, and a description of each record's first ``defect``."""
     delivered = [field for field in export.fields if field.name in text.columns]
     strict_types = (NUMBER, TIMESTAMP) if export.strict_dates else (NUMBER,)
-    raw, values = {}, {}
-    # A description is null for a sound record, because the value that it quotes is null.
-    defects = [F.concat(F.lit("a surplus field: "), SURPLUS)]
-    for field in export.fields:
-        if field not in delivered:
-            values[field.name] = F.lit(None).cast(field.type)
-            continue
-        raw_name = f"raw_{field.name}"
-        raw[raw_name] = present(field.name, export.markers)
-        values[field.name] = parsed(F.col(raw_name), field)
+    # Markers are removed from all columns as one array. Column by column, the generated code for a
+    # wide export grows too long for the JVM to compile, and runs three times slower.
+    texts = F.array(*(field.name for field in delivered))
+    raw = F.transform(texts, lambda value: present(value, export.markers)).alias("raw")
+
+    values = {field.name: F.expr(f"CAST(NULL AS {field.type})") for field in export.fields}
+    defect = F.when(F.isnotnull(SURPLUS), "a surplus field")
+    for position, field in enumerate(delivered):
+        value = F.expr(f"get(raw, {position})")
+        values[field.name] = parsed(value, field)
         if field.type in strict_types:
-            description = F.concat(F.lit(f"a malformed {field.header}: "), raw_name)
-            defects.append(F.when(F.isnull(field.name), description))
+            is_lost = F.isnull(field.name) & F.isnotnull(value)
+            defect = defect.when(is_lost, f"a malformed {field.header}")
     return (
-        text.withColumns(raw)
+        text.select(raw, SURPLUS)
         .withColumns(values)
-        .select(*values, F.lit(layout).alias("layout"), F.coalesce(*defects).alias("defect"))
+        .select(*values, F.lit(layout).alias("layout"), defect.alias("defect"))
     )

@@ -18,17 +18,27 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Defaults for sessions that the library starts itself. No result depends on them.
+SESSION_SETTINGS = {
+    # Split a hot key in a join even where that costs a later step its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash keys are slow to sort, so join by hash where the partitions are measured as small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM does not compile longer methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load or a report run generates several hundred classes, and iterative jobs reuse theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording each expression's call site triples the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _PARALLEL_JOBS = 8
 
 
 def build_session(app_name: str = "qavault") -> SparkSession:
-    """The session for command-line runs. Master and sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    """The active session, or a new one. Master and sizing come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -10,10 +10,12 @@ from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from qavault.errors import ExportError
+from qavault.functions.columns import ColumnOrName
 from qavault.functions.csv_fields import split_record, unquote
 from qavault.model.exports import Export
 from qavault.runtime import for_each
@@ -29,6 +31,8 @@ SPLIT_ABOVE_BYTES = 256 * 2**20
 SPLIT_COST = 4
 
 _MAX_HEADER_BYTES = 16 * 2**10
+# Where Spark puts the text of a record that has more or fewer fields than the header.
+_MISFIT = "_misfit_record"
 
 
 @dataclass(frozen=True)
@@ -87,28 +91,37 @@ def _bind(header: tuple[str, ...], export: Export, path: str) -> dict[str, int]:
 def _read_whole(
     spark: SparkSession, paths: list[str], layout: _Layout, positions: dict[str, int]
 ) -> DataFrame:
-    # The last column is never selected. That keeps the parser picking fields by position, where
-    # it would otherwise treat every record without a surplus field as malformed, which is slow.
-    schema = ", ".join(f"c{position} string" for position in range(len(layout.header) + 2))
+    width = len(layout.header)
+    # Spark warns of each file whose header differs from the schema, but refuses repeated names.
+    is_distinct = len({name.lower() for name in layout.header}) == width
+    numbered = [f"c{position}" for position in range(width)]
+    names = [*(layout.header if is_distinct else numbered), _MISFIT]
     # With the line end and both escapes spelled out, carriage returns and NULs in values survive.
     rows = spark.read.csv(
         paths,
-        schema=schema,
+        schema=StructType([StructField(name, StringType()) for name in names]),
         header=True,
         multiLine=True,
         escape='"',
         charToEscapeQuoteEscaping='"',
         lineSep=layout.line_end,
+        columnNameOfCorruptRecord=_MISFIT,
+    )
+    misfit_fields = split_record(F.btrim(_MISFIT, F.lit(layout.line_end)))
+    return (
+        rows.toDF(*numbered, _MISFIT)
+        .withColumn(f"c{width}", _value_at(misfit_fields, width))
+        .selectExpr(*(f"c{position} AS `{name}`" for name, position in positions.items()))
     )
-    return rows.selectExpr(*(f"c{position} AS `{name}`" for name, position in positions.items()))
 
 
 def _read_split(
     spark: SparkSession, paths: list[str], layout: _Layout, positions: dict[str, int]
 ) -> DataFrame:
-    values = [
-        F.nullif(unquote(F.get("fields", position)), F.lit("")).alias(name)
-        for name, position in positions.items()
-    ]
+    values = [_value_at("fields", position).alias(name) for name, position in positions.items()]
     records = read_records(spark, paths, layout.line_end)
     return records.select(split_record("record").alias("fields")).select(values)
+
+
+def _value_at(fields: ColumnOrName, position: int) -> Column:
+    return F.nullif(unquote(F.get(fields, position)), F.lit(""))

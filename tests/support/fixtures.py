@@ -41,6 +41,11 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def tiny_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir(data_root):
     return str(data_root / "sf0.01")

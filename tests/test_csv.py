@@ -79,9 +79,9 @@ def test_posts_take_either_spelling_and_lose_malformed_dates(warehouse, tmp_path
     [
         ("Id,Name\n1,a", "lacks the required columns Date, UserId"),
         ("id,UserId,Name,Date\n1,1,a,", "lacks the required columns Id"),
-        (BADGE_HEADER + "1,1,a,2024-02-30", "a malformed Date: 2024-02-30"),
-        (BADGE_HEADER + "1,12k,a,", "a malformed UserId: 12k"),
-        (BADGE_HEADER + "1,1,a,,extra", "a surplus field: extra"),
+        (BADGE_HEADER + "1,1,a,2024-02-30", "Id 1 has a malformed Date"),
+        (BADGE_HEADER + "1,12k,a,", "Id 1 has a malformed UserId"),
+        (BADGE_HEADER + "1,1,a,,extra", "Id 1 has a surplus field"),
         ("", "nothing to read"),
     ],
 )
