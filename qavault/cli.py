@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from qavault.errors import VaultError
-from qavault.model.site import LINK_USER_COMMENT, VAULT_TABLES
+from qavault.model.site import FEEDS, LINK_USER_COMMENT, VAULT_TABLES
 from qavault.model.vault import VaultTable
 from qavault.plans.access import sql
 from qavault.plans.access.publish import publish
@@ -45,6 +45,7 @@ _OPTIONS = {
     "save-to": {"help": "warehouse folder in which to store the result as a table"},
     "load-date": {"required": True, "type": datetime.fromisoformat, "help": "ISO date and time"},
     "limit": {"type": int, "default": DEFAULT_LIMIT, "help": "rows in each ranking"},
+    "only": {"nargs": "+", "choices": [feed.source for feed in FEEDS], "help": "load just these"},
     "authors": {"action": "store_true", "help": "also link comments to their authors"},
     "tag-links": {"action": "store_true", "help": "also link posts to their tags"},
     "restart": {"action": "store_true", "help": "load even what is loaded already"},
@@ -54,10 +55,22 @@ _OPTIONS = {
     "connection": {"required": True, "type": Path, "help": "JSON file with url and options"},
 }
 
+# The optional parameters of queries. ``run`` offers a query those that its signature has.
+_QUERY_OPTIONS = {
+    "location": {"help": "warehouse folder in which the job keeps its tables from run to run"},
+    "deliveries": {"type": int, "help": "commits in which to apply the updates"},
+    "interval": {"help": "keep running, with a batch every such interval, as in '1 minute'"},
+    "snapshots": {"type": datetime.fromisoformat, "nargs": "+", "help": "ISO dates"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "learn from posts before this ISO date"},
+    "model_path": {"help": "new folder for the trained model"},
+}
+
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Refresh the vault from the seven exports."""
-    refresh_vault(spark, args.source, args.vault, args.load_date, args.authors, not args.restart)
+    """Refresh the vault from the exports."""
+    feeds = [feed for feed in FEEDS if not args.only or feed.source in args.only]
+    options = {"feeds": feeds, "authors": args.authors, "resume": not args.restart}
+    refresh_vault(spark, args.source, args.vault, args.load_date, **options)
     if args.tag_links:
         link_posts_to_tags(Warehouse(spark, args.vault), args.load_date)
     return _tables(spark, args)
@@ -127,7 +140,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one query on a folder of Parquet tables."""
-    return _saved(args.query(spark, args.source), args.save_to, args.query.__name__)
+    options = {name: value for name, value in vars(args).items() if name in _QUERY_OPTIONS}
+    return _saved(args.query(spark, args.source, **options), args.save_to, args.query.__name__)
 
 
 def _saved(rows: DataFrame, location: str | None, name: str) -> DataFrame:
@@ -140,7 +154,7 @@ def _site_tables(vault: Snapshot) -> list[VaultTable]:
 
 
 _COMMANDS = {
-    "load": (_load, "source vault load-date authors tag-links restart"),
+    "load": (_load, "source vault load-date only authors tag-links restart"),
     "load-declared": (_load_declared, "source vault load-date declarations"),
     "create": (_create, "vault"),
     "reset": (_reset, "vault"),
@@ -182,7 +196,11 @@ def build_parser() -> argparse.ArgumentParser:
         add(commands, name, function, options).set_defaults(command=function)
     queries = add(commands, "run", _run, "").add_subparsers(required=True, metavar="QUERY")
     for name, query in all_queries().items():
-        add(queries, name, query, "source save-to").set_defaults(command=_run, query=query)
+        command = add(queries, name, query, "source save-to")
+        command.set_defaults(command=_run, query=query)
+        for option in sorted(_QUERY_OPTIONS.keys() & inspect.signature(query).parameters):
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, default=argparse.SUPPRESS, **_QUERY_OPTIONS[option])
     return parser
 
 

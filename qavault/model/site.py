@@ -64,5 +64,6 @@ AUTHORED_COMMENT_FEED = COMMENT_FEED.with_links(LINK_POST_COMMENT, LINK_USER_COM
 
 # Each feed comes after those whose hubs its links point to.
 FEEDS = (USER_FEED, POST_FEED, COMMENT_FEED, VOTE_FEED, BADGE_FEED, TAG_FEED, POST_LINK_FEED)
+UPDATED_FEEDS = tuple(feed for feed in FEEDS if feed.export.updates_table)
 
 VAULT_TABLES = (*(table for feed in FEEDS for table in feed.tables), LINK_POST_TAG)

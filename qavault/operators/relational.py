@@ -86,3 +86,8 @@ def aggregate_apart(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -
     """
     groups = rows.groupBy(F.struct(*keys).alias("group_key")).agg(*aggregates)
     return groups.select("group_key.*", *groups.columns[1:])
+
+
+def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``keys`` of ``rows`` for a join, kept apart as in :func:`aggregate_apart`."""
+    return rows.select(F.struct(*keys).alias("group_key")).distinct().select("group_key.*")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.functions.numbers import or_zero
-from qavault.model.site import FEEDS, LINK_POST_POST
+from qavault.model.site import FEEDS, LINK_POST_POST, UPDATED_FEEDS
 from qavault.model.vault import End, Feed, Hub, Link, Zero
 from qavault.operators.constraints import dangling_keys, repeated_keys, rows_per_key
 from qavault.operators.relational import labels, stack, top_per_group
@@ -22,10 +22,9 @@ SAMPLE_SIZE = 5
 def audit_unique(tables: SiteTables) -> DataFrame:
     """The keys that would repeat in a ``target`` table if deliveries were loaded as they came."""
     offers = {LINK_POST_POST.name: tables.post_links.select("postid", "relatedpostid").fillna(0)}
-    for feed in FEEDS:
-        if feed.export.updates_table:
-            delivered = stack(tables.export(feed.export), tables.updates(feed.export))
-            offers[feed.hub.name] = delivered.select(feed.key)
+    for feed in UPDATED_FEEDS:
+        delivered = stack(tables.export(feed.export), tables.updates(feed.export))
+        offers[feed.hub.name] = delivered.select(feed.key)
     findings = [
         repeated_keys(keys, keys.columns).select(
             F.lit(target).alias("target"),

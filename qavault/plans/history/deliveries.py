@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qavault.functions.dates import moment
-from qavault.model.exports import EXPORT_DATE, Export
+from qavault.model.exports import Export
 from qavault.operators.relational import latest, stack
 from qavault.sources.tables import SiteTables
 
@@ -21,15 +21,15 @@ UPDATES_SOURCE = "updates"
 VERSION_ORDER = ("exported_at", "update_id")
 
 
-def as_versions(export: DataFrame, export_date: datetime = EXPORT_DATE) -> DataFrame:
+def as_versions(export: DataFrame, export_date: datetime) -> DataFrame:
     """The rows of a full export as versions."""
     no_update = F.lit(None).cast("bigint")
     return export.withColumns({"exported_at": moment(export_date), "update_id": no_update})
 
 
-def all_versions(tables: SiteTables, export: Export) -> DataFrame:
+def all_versions(tables: SiteTables, export: Export, export_date: datetime) -> DataFrame:
     """An export's rows and all their updates, as delivered."""
-    return stack(as_versions(tables.export(export)), tables.updates(export))
+    return stack(as_versions(tables.export(export), export_date), tables.updates(export))
 
 
 def one_per_date(versions: DataFrame, *values: Column) -> DataFrame:

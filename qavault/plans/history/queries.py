@@ -1,7 +1,6 @@
 """The history jobs run on a folder of Parquet tables.
 
-Jobs that store tables start from the export, in a new warehouse in the shared scratch folder, and
-then catch up with the updates in ``deliveries`` steps.
+Tables go to the warehouse at ``location``, by default a new one in the shared scratch folder.
 """
 
 from collections.abc import Sequence
@@ -10,102 +9,81 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qavault.functions.dates import moment
 from qavault.model.exports import COMMENTS, EXPORT_DATE, POSTS, USERS
-from qavault.model.site import (
-    COMMENT_FEED,
-    HUB_COMMENT,
-    HUB_POST,
-    HUB_USER,
-    LINK_POST_COMMENT,
-    LINK_POST_USER,
-    POST_FEED,
-    USER_FEED,
-)
+from qavault.model.site import HUB_POST, HUB_USER, LINK_POST_COMMENT, LINK_POST_USER, UPDATED_FEEDS
 from qavault.operators.relational import stack
 from qavault.plans.history import posts, users
-from qavault.plans.history.deliveries import all_versions, delivery_ranges
-from qavault.plans.history.incremental import WAITING_TABLE, add_to_hubs, link_comments
+from qavault.plans.history.catch_up import (
+    catch_up_comment_links,
+    catch_up_hubs,
+    catch_up_posts,
+    catch_up_user_history,
+)
+from qavault.plans.history.deliveries import all_versions
+from qavault.plans.history.incremental import WAITING_TABLE
 from qavault.plans.loading.readback import link_view, with_hex_keys
-from qavault.plans.loading.refresh import scratch_vault
 from qavault.sources.tables import SiteTables
 from qavault.sources.warehouse import open_warehouse
 
 MONTH_STARTS = tuple(datetime(2024, month, 1) for month in range(1, 8))
 
 
-def hub_incremental_load(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def hub_incremental_load(
+    spark: SparkSession, data_dir: str, location: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """The user, post and comment hubs after each delivery has added its new keys."""
-    site, feeds = SiteTables(spark, data_dir), (USER_FEED, POST_FEED, COMMENT_FEED)
-    warehouse = scratch_vault(spark, data_dir, *(feed.hub_only() for feed in feeds))
-    backlog = {feed.hub: site.updates(feed.export) for feed in feeds}
-    for is_due in delivery_ranges("exported_at", deliveries, *backlog.values()):
-        with warehouse.transaction() as change:
-            add_to_hubs(change, {hub: updates.where(is_due) for hub, updates in backlog.items()})
-    vault = warehouse.snapshot()
+    warehouse = open_warehouse(spark, location)
+    catch_up_hubs(SiteTables(spark, data_dir), warehouse, EXPORT_DATE, deliveries)
     hubs = [
-        vault.read(hub.name).select(
-            F.lit(hub.name).alias("table_name"),
-            F.col(hub.business_key).alias("business_key"),
-            F.col(hub.hash_key).alias("hash_key"),
+        warehouse.read(feed.hub.name).select(
+            F.lit(feed.hub.name).alias("table_name"),
+            F.col(feed.hub.business_key).alias("business_key"),
+            F.col(feed.hub.hash_key).alias("hash_key"),
             "load_date",
             "source",
         )
-        for hub in backlog
+        for feed in UPDATED_FEEDS
     ]
     return with_hex_keys(stack(*hubs))
 
 
-def link_incremental_load(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def link_incremental_load(
+    spark: SparkSession, data_dir: str, location: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """The links from posts to comments after all deliveries, and whether each had to wait."""
-    site, warehouse = SiteTables(spark, data_dir), open_warehouse(spark)
-    feeds = (POST_FEED, COMMENT_FEED)
-    backlog = {feed.hub: site.updates(feed.export) for feed in feeds}
-    # Versions that are no later than the export belong to its delivery.
-    is_first = F.col("exported_at") <= moment(EXPORT_DATE)
-    first = {feed.hub: all_versions(site, feed.export).where(is_first) for feed in feeds}
-    with warehouse.transaction() as change:
-        add_to_hubs(change, first, {feed.hub: feed.source for feed in feeds})
-        link_comments(change, first[HUB_COMMENT], COMMENT_FEED.source)
-    for is_due in delivery_ranges("exported_at", deliveries, *backlog.values()):
-        delivery = {hub: updates.where(is_due) for hub, updates in backlog.items()}
-        with warehouse.transaction() as change:
-            add_to_hubs(change, delivery)
-            link_comments(change, delivery[HUB_COMMENT])
-    links = link_view(warehouse.snapshot(), LINK_POST_COMMENT)
+    warehouse = open_warehouse(spark, location)
+    catch_up_comment_links(SiteTables(spark, data_dir), warehouse, EXPORT_DATE, deliveries)
     waited = (F.col("source") == WAITING_TABLE).alias("waited")
-    return links.select(
+    return link_view(warehouse.snapshot(), LINK_POST_COMMENT).select(
         "post_business_key", "comment_business_key", "post_comment_hk", "load_date", waited
     )
 
 
-def user_satellite_history(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def user_satellite_history(
+    spark: SparkSession, data_dir: str, location: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Each period in which a user's reputation, name and location stayed the same."""
-    site, warehouse = SiteTables(spark, data_dir), open_warehouse(spark)
-    users.start_user_history(warehouse, site.users, EXPORT_DATE)
-    backlog = site.updates(USERS)
-    for is_due in delivery_ranges("update_id", deliveries, backlog):
-        users.merge_user_history(warehouse, backlog.where(is_due))
+    warehouse = open_warehouse(spark, location)
+    catch_up_user_history(SiteTables(spark, data_dir), warehouse, EXPORT_DATE, deliveries)
     return warehouse.read(users.HISTORY_TABLE).drop(HUB_USER.hash_key)
 
 
-def post_upsert(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def post_upsert(
+    spark: SparkSession, data_dir: str, location: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Each post as it is after all deliveries, and where that version came from."""
-    site, warehouse = SiteTables(spark, data_dir), open_warehouse(spark)
-    with warehouse.transaction() as change:
-        posts.start_current_posts(change, site.posts, EXPORT_DATE)
-    backlog = site.updates(POSTS)
-    for is_due in delivery_ranges("update_id", deliveries, backlog):
-        with warehouse.transaction() as change:
-            posts.upsert_posts(change, backlog.where(is_due))
+    warehouse = open_warehouse(spark, location)
+    catch_up_posts(SiteTables(spark, data_dir), warehouse, EXPORT_DATE, deliveries)
     current = warehouse.read(posts.CURRENT_TABLE)
     return current.select(HUB_POST.business_key, "load_date", "origin", *posts.CURRENT_COLUMNS)
 
 
-def post_owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_owner_history(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Who owned each post, and from when to when."""
-    owned = posts.owner_periods(all_versions(SiteTables(spark, data_dir), POSTS))
-    stored = open_warehouse(spark).replace(posts.OWNER_PERIODS_TABLE, owned)
+    owned = posts.owner_periods(all_versions(SiteTables(spark, data_dir), POSTS, EXPORT_DATE))
+    stored = open_warehouse(spark, location).replace(posts.OWNER_PERIODS_TABLE, owned)
     return stored.drop(LINK_POST_USER.hash_key)
 
 
@@ -116,14 +94,19 @@ def most_revised_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_point_in_time(
-    spark: SparkSession, data_dir: str, snapshots: Sequence[datetime] = MONTH_STARTS
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    snapshots: Sequence[datetime] = MONTH_STARTS,
 ) -> DataFrame:
-    """Each user's version and reputation at each of ``snapshots``."""
-    held = users.user_point_in_time(all_versions(SiteTables(spark, data_dir), USERS), snapshots)
-    return open_warehouse(spark).replace(users.POINT_IN_TIME_TABLE, held)
+    """Each user's version and reputation at each snapshot."""
+    versions = all_versions(SiteTables(spark, data_dir), USERS, EXPORT_DATE)
+    held = users.user_point_in_time(versions, snapshots)
+    return open_warehouse(spark, location).replace(users.POINT_IN_TIME_TABLE, held)
 
 
 def comment_reputation_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newly delivered comment with its author's reputation at the time of writing."""
     site = SiteTables(spark, data_dir)
-    return users.comment_reputation_as_of(site.updates(COMMENTS), all_versions(site, USERS))
+    authors = all_versions(site, USERS, EXPORT_DATE)
+    return users.comment_reputation_as_of(site.updates(COMMENTS), authors)

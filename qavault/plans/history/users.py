@@ -10,11 +10,11 @@ from qavault.functions.keys import hash_key
 from qavault.model.exports import USERS
 from qavault.model.site import HUB_USER
 from qavault.operators.cleaning import cleaned
-from qavault.operators.relational import keep_known, latest, stack
+from qavault.operators.relational import distinct_keys, keep_known, latest, stack
 from qavault.operators.timeline import as_of_join, at_snapshots, periods
 from qavault.plans.history.deliveries import VERSION_ORDER, as_versions, newer_than_stored
 from qavault.runtime import run_together
-from qavault.sources.warehouse import Warehouse
+from qavault.sources.warehouse import Transaction
 
 TRACKED = ("reputation", "displayname", "location")
 
@@ -24,37 +24,35 @@ VERSIONS_TABLE = "user_versions"
 POINT_IN_TIME_TABLE = "pit_user"
 
 
-def start_user_history(warehouse: Warehouse, users: DataFrame, export_date: datetime) -> None:
+def start_user_history(change: Transaction, users: DataFrame, export_date: datetime) -> None:
     """Begin the history afresh, with one open period for each user of the full export."""
     versions = _tracked(as_versions(users, export_date))
     opened = versions.withColumns(
         {"valid_from": F.col("exported_at"), "valid_to": F.lit(None).cast("timestamp_ntz")}
     )
-    with warehouse.transaction() as change:
-        run_together(
-            warehouse.spark,
-            lambda: change.replace(VERSIONS_TABLE, versions),
-            lambda: change.replace(HISTORY_TABLE, _history_rows(opened)),
-        )
+    run_together(
+        change.spark,
+        lambda: change.replace(VERSIONS_TABLE, versions),
+        lambda: change.replace(HISTORY_TABLE, _history_rows(opened)),
+    )
 
 
-def merge_user_history(warehouse: Warehouse, delivery: DataFrame) -> None:
+def merge_user_history(change: Transaction, delivery: DataFrame) -> None:
     """Work a delivery into the history, putting late versions in their place by date.
 
     Only the delivered users' periods are computed again.
     """
     dated = ["id", "exported_at"]
-    with warehouse.transaction() as change:
-        known, delivered = change.read(VERSIONS_TABLE), _tracked(delivery)
-        new = newer_than_stored(delivered, known.select(*dated, "update_id"), dated, ["update_id"])
-        earlier = keep_known(known, "id", delivery.select("id").distinct())
-        versions = latest(stack(earlier, delivered), dated, ["update_id"])
-        history = _history_rows(periods(versions, "id", "exported_at", TRACKED))
-        run_together(
-            warehouse.spark,
-            lambda: change.append(VERSIONS_TABLE, new.drop("replaced")),
-            lambda: change.upsert(HISTORY_TABLE, history, [HUB_USER.business_key]),
-        )
+    known, delivered = change.read(VERSIONS_TABLE), _tracked(delivery)
+    new = newer_than_stored(delivered, known.select(*dated, "update_id"), dated, ["update_id"])
+    earlier = keep_known(known, "id", distinct_keys(delivery, ["id"]))
+    versions = latest(stack(earlier, delivered), dated, ["update_id"])
+    history = _history_rows(periods(versions, "id", "exported_at", TRACKED))
+    run_together(
+        change.spark,
+        lambda: change.append(VERSIONS_TABLE, new.drop("replaced")),
+        lambda: change.upsert(HISTORY_TABLE, history, [HUB_USER.business_key]),
+    )
 
 
 def user_point_in_time(versions: DataFrame, snapshots: Sequence[datetime]) -> DataFrame:

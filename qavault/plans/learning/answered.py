@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from qavault.functions.keys import nonzero
 from qavault.operators.relational import stack
-from qavault.plans.learning.features import with_features
+from qavault.plans.learning.features import fit, with_features
 from qavault.plans.selections import post_tag_names
 
 REGULARIZATION = 0.002
@@ -20,7 +20,7 @@ def train_answer_model(questions: DataFrame) -> LogisticRegressionModel:
     examples = _featurized(stack(questions, blanks))
     # Without standardization the penalty is hardest on rare tags, whose evidence is weakest.
     learner = LogisticRegression(regParam=REGULARIZATION, standardization=False, tol=1e-4)
-    return learner.fit(examples.select("features", F.col("answered").cast("double").alias("label")))
+    return fit(learner, examples, F.col("answered").cast("double"))
 
 
 def score_questions(model: LogisticRegressionModel, questions: DataFrame) -> DataFrame:

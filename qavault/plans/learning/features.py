@@ -3,11 +3,13 @@
 from collections.abc import Mapping
 from datetime import datetime
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qavault.functions.dates import moment
+from qavault.runtime import materialize
 
 # Models learn from what was written before this date and are applied to what came after.
 CUTOFF = datetime(2023, 1, 1)
@@ -36,3 +38,8 @@ def with_features(rows: DataFrame, numbers: Mapping[str, Column], tokens: Column
     # The assembler names every bucket in the column's metadata, which each task would be sent.
     features = F.col("features").alias("features", metadata={"hashed": True})
     return assembler.transform(hashing.transform(prepared)).select(*rows.columns, features)
+
+
+def fit(learner: Estimator, examples: DataFrame, label: Column) -> Model:
+    """Fit to a stored copy of the examples, so that a lost executor need not rebuild features."""
+    return learner.fit(materialize(examples.select("features", label.alias("label"))))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qavault.functions.dates import in_micros, micros_between, moment
-from qavault.plans.learning.features import with_features
+from qavault.plans.learning.features import fit, with_features
 from qavault.plans.selections import post_tag_names
 
 REGULARIZATION = 0.005
@@ -24,9 +24,9 @@ def expected_views(training: DataFrame, scored: DataFrame, counted_at: datetime)
         predicted = scored.withColumn("prediction", F.lit(0.0))
     else:
         learner = LinearRegression(
-            labelCol="log_views", regParam=REGULARIZATION, standardization=False, tol=1e-4
+            regParam=REGULARIZATION, standardization=False, solver="l-bfgs", tol=1e-4
         )
-        predicted = learner.fit(examples.select("features", "log_views")).transform(scored)
+        predicted = fit(learner, examples, F.col("log_views")).transform(scored)
     return predicted.selectExpr("id AS post_id", "log_views", "prediction AS predicted_log_views")
 
 

@@ -45,21 +45,23 @@ def refresh_vault(
     source_folder: str,
     vault_location: str,
     load_date: datetime,
+    feeds: Sequence[Feed] = FEEDS,
     authors: bool = False,
     resume: bool = True,
 ) -> DataFrame:
-    """Replace the vault's contents by the seven exports and return each table's ``row_count``.
+    """Replace the tables of ``feeds`` by their exports and return each table's ``row_count``.
 
     ``authors`` adds ``link_user_comment``; a vault that has it keeps it current anyway.
-    ``link_post_tag`` is left empty, because it would describe the earlier posts.
+    ``link_post_tag`` is emptied with a load of posts or tags, as it describes the earlier ones.
     """
     warehouse = Warehouse(spark, vault_location)
-    sources = locate_exports(spark, source_folder, site_feeds(warehouse, FEEDS, authors))
+    sources = locate_exports(spark, source_folder, site_feeds(warehouse, feeds, authors))
     create_vault(warehouse)
     verify_vault(warehouse.snapshot())
     load_exports(warehouse, sources, load_date, resume)
-    reset_vault(warehouse, [LINK_POST_TAG])
-    return row_counts(warehouse.snapshot(), [table.name for feed in FEEDS for table in feed.tables])
+    if any(feed.hub in LINK_POST_TAG.foreign_keys.values() for feed in feeds):
+        reset_vault(warehouse, [LINK_POST_TAG])
+    return row_counts(warehouse.snapshot(), [table.name for feed in feeds for table in feed.tables])
 
 
 def scratch_vault(spark: SparkSession, source_folder: str, *feeds: Feed) -> Warehouse:

@@ -27,6 +27,7 @@ from qavault.errors import (
     DeclarationError,
     MissingTableError,
 )
+from qavault.operators.relational import distinct_keys
 from qavault.runtime import for_each, scratch_path
 from qavault.sources.files import Files, OwnFolder, literal_path
 
@@ -137,7 +138,7 @@ class Transaction(Snapshot):
             return
         keys = list(keys)
         added = self._write(name, self._conform(name, rows))
-        new_keys = self._scan(name, [added]).select(*keys)
+        new_keys = distinct_keys(self._scan(name, [added]), keys)
         stored = self.read(name)
         files = outdated = {_within_table(file) for file in stored.inputFiles()}
         if len(files) > FEW_FILES:

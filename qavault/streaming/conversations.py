@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from qavault.functions.dates import in_micros, micros_between, to_seconds
-from qavault.operators.relational import keep_known, stack
+from qavault.operators.relational import distinct_keys, keep_known, stack
 from qavault.operators.timeline import merge_sessions
 from qavault.runtime import run_together
 from qavault.sources.warehouse import Transaction, Warehouse
@@ -80,7 +80,7 @@ def track_comment_sessions(
     warehouse.create(SESSIONS_TABLE, singles.schema.toDDL())
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        users = batch.select("userid").distinct()
+        users = distinct_keys(batch, ["userid"])
         pieces = stack(keep_known(change.read(SESSIONS_TABLE), "userid", users), batch)
         sessions = merge_sessions(pieces, "userid", "comment_count", gap)
         change.upsert(SESSIONS_TABLE, sessions, ["userid"])

@@ -2,6 +2,7 @@
 
 Each returns its stored result. Called again with the same ``location``, it resumes and reads only
 the files that have arrived since; without one, it starts afresh in the shared scratch folder.
+With an ``interval`` such as ``"1 minute"``, it goes on waiting for files until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,65 +14,69 @@ from qavault.streaming import conversations, counts, loads
 
 
 def stream_load_comments(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Every delivered version of a comment, as loaded into the vault."""
     site, warehouse = SiteTables(spark, data_dir), open_warehouse(spark, location)
     versions = site.stream(COMMENTS, updates=True)
-    loads.load_comments(versions, site.posts.select("id"), warehouse).awaitTermination()
+    loads.load_comments(versions, site.posts.select("id"), warehouse, interval).awaitTermination()
     return loads.loaded_comment_versions(warehouse.snapshot())
 
 
 def stream_user_upsert(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The newest delivered profile of each user."""
     site, warehouse = SiteTables(spark, data_dir), open_warehouse(spark, location)
-    loads.upsert_users(site.stream(USERS, updates=True), warehouse).awaitTermination()
+    loads.upsert_users(site.stream(USERS, updates=True), warehouse, interval).awaitTermination()
     return warehouse.read(loads.CURRENT_USERS_TABLE)
 
 
-def stream_kpis(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_kpis(
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The dashboard's post figures over each post's newest version."""
     site, warehouse = SiteTables(spark, data_dir), open_warehouse(spark, location)
     versions = site.stream(POSTS, updates=True)
-    loads.track_post_kpis(versions, site.posts, EXPORT_DATE, warehouse).awaitTermination()
+    query = loads.track_post_kpis(versions, site.posts, EXPORT_DATE, warehouse, interval)
+    query.awaitTermination()
     return warehouse.read(loads.POST_KPIS_TABLE)
 
 
 def stream_daily_votes(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Votes and bounties for each day and vote type."""
     site, warehouse = SiteTables(spark, data_dir), open_warehouse(spark, location)
-    counts.count_daily_votes(site.stream(VOTES), warehouse).awaitTermination()
+    counts.count_daily_votes(site.stream(VOTES), warehouse, interval).awaitTermination()
     return warehouse.read(counts.DAILY_VOTES_TABLE)
 
 
 def stream_tag_engagement(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Comments and their scores for each tag and week."""
     site, warehouse = SiteTables(spark, data_dir), open_warehouse(spark, location)
     comments = site.stream(COMMENTS)
-    counts.count_weekly_tag_comments(comments, site.posts, warehouse).awaitTermination()
+    counts.count_weekly_tag_comments(comments, site.posts, warehouse, interval).awaitTermination()
     return warehouse.read(counts.WEEKLY_TAG_COMMENTS_TABLE)
 
 
 def stream_quick_comments(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The comments that followed their post within an hour."""
     site, warehouse = SiteTables(spark, data_dir), open_warehouse(spark, location)
     posts, comments = site.stream(POSTS), site.stream(COMMENTS)
-    conversations.match_quick_comments(posts, comments, warehouse).awaitTermination()
+    conversations.match_quick_comments(posts, comments, warehouse, interval).awaitTermination()
     return warehouse.read(conversations.QUICK_COMMENTS_TABLE)
 
 
 def stream_comment_sessions(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each user's commenting sessions, which end after half an hour of silence."""
     site, warehouse = SiteTables(spark, data_dir), open_warehouse(spark, location)
-    conversations.track_comment_sessions(site.stream(COMMENTS), warehouse).awaitTermination()
+    comments = site.stream(COMMENTS)
+    conversations.track_comment_sessions(comments, warehouse, interval).awaitTermination()
     return warehouse.read(conversations.SESSIONS_TABLE)

@@ -69,6 +69,19 @@ def test_a_database_table_takes_appends_by_column_name(spark, database):
     assert rows_of(database.read(spark, "pairs", "a", range(10))) == [(1, 2), (300, 4)]
 
 
+def test_rows_doubled_by_a_repeated_task_are_written_anew(spark, database, monkeypatch):
+    write, repeats = Database._write, [spark.range(1)]
+
+    def write_and_repeat_a_task(self, table, *arguments, **options):
+        write(self, table, *arguments, **options)
+        if repeats:
+            write(self, table, repeats.pop(), "append")
+
+    monkeypatch.setattr(Database, "_write", write_and_repeat_a_task)
+    database.replace("numbers", spark.range(3))
+    assert rows_of(database.read(spark, "numbers", "id", range(3))) == [(0,), (1,), (2,)]
+
+
 def test_connection_settings_are_not_printed():
     # A made-up password.
     assert "made-up" not in repr(Database("jdbc:x:made-up", {"password": "made-up"}))

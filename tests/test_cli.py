@@ -43,6 +43,14 @@ def test_dashboard_metrics_and_single_queries(spark, run, small_exports, odd_dir
     assert len(rows_of(Warehouse(spark, output).read("most_edited_posts"))) == 10
 
 
+def test_single_exports_and_the_options_of_queries(spark, run, odd_dir, tmp_path):
+    vault = tmp_path / "vault"
+    loaded = run("load", only="tags.csv", source=odd_dir, vault=vault, load_date="2024-01-01")
+    assert "|hub_tag|25|" in loaded and "|hub_user|0|" in loaded
+    run("run", "post_upsert", source=odd_dir, location=vault, deliveries=1)
+    assert "|current_posts|88|" in run("tables", vault=vault)
+
+
 def test_declared_entities_come_from_a_json_file(run, odd_dir, tmp_path):
     declarations = tmp_path / "entities.json"
     declarations.write_text('[{"entity": "customer", "source": "customer", "key": "c_custkey"}]')

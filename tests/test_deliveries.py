@@ -22,15 +22,19 @@ SHUFFLED_AND_REPEATED = [f"pmod(update_id, 3) = {part}" for part in (2, 0, 2, 1)
     ],
     ids=["hubs", "links"],
 )
-def test_more_deliveries_give_the_same_vault(spark, odd_dir, query, statement):
-    assert_matches_sql(query(spark, odd_dir, deliveries=7), odd_dir, statement)
+def test_other_cuts_and_a_second_run_give_the_same(spark, odd_dir, warehouse, query, statement):
+    for deliveries in (7, 1):
+        result = query(spark, odd_dir, warehouse.location, deliveries)
+        assert_matches_sql(result, odd_dir, statement)
 
 
 def test_user_history_takes_deliveries_in_any_order(spark, odd_dir, warehouse):
     site = SiteTables(spark, odd_dir)
-    users.start_user_history(warehouse, site.users, EXPORT_DATE)
+    with warehouse.transaction() as change:
+        users.start_user_history(change, site.users, EXPORT_DATE)
     for part in SHUFFLED_AND_REPEATED:
-        users.merge_user_history(warehouse, site.updates(USERS).where(part))
+        with warehouse.transaction() as change:
+            users.merge_user_history(change, site.updates(USERS).where(part))
     history = warehouse.read(users.HISTORY_TABLE).drop("user_hk")
     assert_matches_sql(history, odd_dir, queries_sql.USER_HISTORY)
 
