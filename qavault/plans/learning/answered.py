@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from qavault.functions.keys import nonzero
 from qavault.operators.relational import stack
-from qavault.plans.learning.features import fit, with_features
+from qavault.plans.learning.features import fit_ridge, with_features
 from qavault.plans.selections import post_tag_names
 
-REGULARIZATION = 0.002
+PRIOR = 15
 
 
 def train_answer_model(questions: DataFrame) -> LogisticRegressionModel:
@@ -18,9 +18,7 @@ def train_answer_model(questions: DataFrame) -> LogisticRegressionModel:
     # Laplace smoothing: a blank question of each outcome keeps the fit defined on any data.
     blanks = questions.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS answered")
     examples = _featurized(stack(questions, blanks))
-    # Without standardization the penalty is hardest on rare tags, whose evidence is weakest.
-    learner = LogisticRegression(regParam=REGULARIZATION, standardization=False, tol=1e-4)
-    return fit(learner, examples, F.col("answered").cast("double"))
+    return fit_ridge(LogisticRegression(), examples, F.col("answered").cast("double"), PRIOR)
 
 
 def score_questions(model: LogisticRegressionModel, questions: DataFrame) -> DataFrame:

@@ -40,6 +40,15 @@ def with_features(rows: DataFrame, numbers: Mapping[str, Column], tokens: Column
     return assembler.transform(hashing.transform(prepared)).select(*rows.columns, features)
 
 
-def fit(learner: Estimator, examples: DataFrame, label: Column) -> Model:
-    """Fit to a stored copy of the examples, so that a lost executor need not rebuild features."""
-    return learner.fit(materialize(examples.select("features", label.alias("label"))))
+def fit_ridge(learner: Estimator, examples: DataFrame, label: Column, prior: float) -> Model | None:
+    """Fit a linear ``learner``; None if there are no examples.
+
+    ``prior`` is the penalty on the weights against the summed loss, so that it matters less the
+    more data there is. It applies to unscaled features, and so most to rare tokens. The examples
+    are stored first, so that losing an executor does not mean building their features again.
+    """
+    stored = materialize(examples.select("features", label.alias("label")))
+    count = stored.count()
+    if not count:
+        return None
+    return learner.setParams(regParam=prior / count, standardization=False, tol=1e-4).fit(stored)

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qavault.functions.dates import in_micros, micros_between, moment
-from qavault.plans.learning.features import fit, with_features
+from qavault.plans.learning.features import fit_ridge, with_features
 from qavault.plans.selections import post_tag_names
 
-REGULARIZATION = 0.005
+PRIOR = 20
 
 
 def expected_views(training: DataFrame, scored: DataFrame, counted_at: datetime) -> DataFrame:
@@ -20,13 +20,8 @@ def expected_views(training: DataFrame, scored: DataFrame, counted_at: datetime)
     were counted. Questions without a valid count take no part.
     """
     examples, scored = _featurized(training, counted_at), _featurized(scored, counted_at)
-    if examples.isEmpty():
-        predicted = scored.withColumn("prediction", F.lit(0.0))
-    else:
-        learner = LinearRegression(
-            regParam=REGULARIZATION, standardization=False, solver="l-bfgs", tol=1e-4
-        )
-        predicted = fit(learner, examples, F.col("log_views")).transform(scored)
+    model = fit_ridge(LinearRegression(solver="l-bfgs"), examples, F.col("log_views"), PRIOR)
+    predicted = model.transform(scored) if model else scored.withColumn("prediction", F.lit(0.0))
     return predicted.selectExpr("id AS post_id", "log_views", "prediction AS predicted_log_views")
 
 

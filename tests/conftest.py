@@ -1 +1,117 @@
-pytest_plugins = ["tests.support.fixtures"]
+"""The Spark session and the data sets that tests share."""
+
+import os
+import shutil
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from qavault.plans.loading.refresh import refresh_vault
+from qavault.sources.warehouse import Warehouse
+from tests.support.odd_site import odd_site
+from tests.support.sites import write_csv_site, write_site
+from tests.support.small_site import LOAD_DATE, SMALL_SITE
+
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("spark")
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        # These three shorten a run of many tiny jobs, and change no plan.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
+        # A zone with daylight saving time, to show that no result depends on it.
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .getOrCreate()
+    )
+    session.sparkContext.setSystemProperty("derby.stream.error.file", str(scratch / "derby.log"))
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_site(tmp_path_factory.mktemp("odd"), **odd_site(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_site(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def small_exports(tmp_path_factory):
+    return write_csv_site(tmp_path_factory.mktemp("exports"), **SMALL_SITE)
+
+
+@pytest.fixture(scope="session")
+def small_vault(spark, small_exports, tmp_path_factory):
+    """The small site loaded from CSV, with author links. Tests must not change it."""
+    location = str(tmp_path_factory.mktemp("vault"))
+    refresh_vault(spark, small_exports, location, LOAD_DATE, authors=True)
+    return Warehouse(spark, location).snapshot()
+
+
+@pytest.fixture
+def vault_copy(spark, small_vault, tmp_path):
+    """A copy of the small vault for a test to change."""
+    return Warehouse(spark, shutil.copytree(small_vault.location, tmp_path / "vault"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
