@@ -8,13 +8,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from qavault.plans.loading.refresh import refresh_vault
+from qavault.runtime import JobPool
 from qavault.sources.warehouse import Warehouse
 from tests.support.odd_site import odd_site
 from tests.support.sites import write_csv_site, write_site
 from tests.support.small_site import LOAD_DATE, SMALL_SITE
 
-_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,7 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # These three shorten a run of many tiny jobs, and change no plan.
-        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
@@ -40,6 +39,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def pool(spark):
+    """For starting a module's slow jobs side by side. On small data each leaves most cores idle."""
+    with JobPool(spark) as jobs:
+        yield jobs
+        jobs.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -70,7 +77,7 @@ def empty_dir(tmp_path_factory):
     return write_site(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -21,8 +21,12 @@ def rows_of(frame) -> list[tuple]:
 
 
 def assert_rows(frame, expected) -> None:
-    """The frame has these rows in any order. Only floats may differ, in their last digits."""
-    actual, expected = rows_of(frame), in_order(expected)
+    assert_same_rows(frame.collect(), expected)
+
+
+def assert_same_rows(actual, expected) -> None:
+    """The same rows in any order. Only floats may differ, in their last digits."""
+    actual, expected = in_order(actual), in_order(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
         if got != wanted:

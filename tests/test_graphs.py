@@ -16,6 +16,9 @@ from qavault.plans.network.posts import post_edges
 from qavault.sources.tables import SiteTables
 from tests.support.compare import assert_rows, duckdb_rows
 
+TOLERANCES = (0.01, 0.0005)
+GOAL_SPACINGS = (7, 90)
+
 
 def frame(spark, edges):
     return spark.createDataFrame(list(edges), "source bigint, target bigint")
@@ -38,6 +41,40 @@ def awkward_graph():
     return sorted(set(edges))
 
 
+def goals_in_awkward_graph(spacing):
+    return [1999, 3000, 3198, -698, 5007, 5003, *range(0, 300, spacing)]
+
+
+def planted_graph():
+    """Six groups of twenty nodes, and one node that knows everyone."""
+    chance, edges = random.Random(5), [(-1, node) for node in range(120)]
+    for a, b in itertools.combinations(range(120), 2):
+        if chance.random() < (0.6 if a // 20 == b // 20 else 0.01):
+            edges.append((a, b))
+    return edges
+
+
+@pytest.fixture(scope="module")
+def runs(spark, pool, sample_dir, odd_dir, empty_dir):
+    """The future result of each algorithm, or of each (algorithm, setting)."""
+    edges = frame(spark, awkward_graph())
+    planted = frame(spark, planted_graph()).selectExpr("*", "1L AS weight")
+    started = {
+        connected_components: pool.submit(connected_components, edges),
+        chain_ends: pool.submit(chain_ends, frame(spark, dict(awkward_graph()).items())),
+        communities: pool.submit(communities, planted),
+    }
+    for tolerance in TOLERANCES:
+        started[pagerank, tolerance] = pool.submit(pagerank, edges, tolerance=tolerance)
+    for spacing in GOAL_SPACINGS:
+        goals = spark.createDataFrame(goals_in_awkward_graph(spacing), "bigint")
+        started[nearest_goals, spacing] = pool.submit(nearest_goals, edges, goals)
+    for query in (queries.post_link_rank, queries.user_communities):
+        for data_dir in (sample_dir, odd_dir, empty_dir):
+            started[query, data_dir] = pool.submit(query, spark, data_dir)
+    return started
+
+
 def exact_ranks(edges):
     nodes = sorted({node for edge in edges for node in edge})
     index, size = {node: number for number, node in enumerate(nodes)}, len(nodes)
@@ -56,28 +93,27 @@ def assert_ranks(result, edges, tolerance):
     assert all(count == in_degree[node] for node, count, _ in rows)
 
 
-def test_connected_components(spark):
+def test_connected_components(runs):
     edges, groups = awkward_graph(), {}
     for source, target in edges:
         merged = groups.get(source, {source}) | groups.get(target, {target})
         groups.update(dict.fromkeys(merged, merged))
     expected = [(node, min(group), len(group)) for node, group in groups.items()]
-    assert_rows(connected_components(frame(spark, edges)), expected)
+    assert_rows(runs[connected_components].result(), expected)
 
 
-@pytest.mark.parametrize("tolerance", [0.01, 0.0005])
-def test_pagerank_keeps_its_tolerance(spark, tolerance):
-    edges = awkward_graph()
-    assert_ranks(pagerank(frame(spark, edges), tolerance=tolerance), edges, tolerance)
+@pytest.mark.parametrize("tolerance", TOLERANCES)
+def test_pagerank_keeps_its_tolerance(runs, tolerance):
+    assert_ranks(runs[pagerank, tolerance].result(), awkward_graph(), tolerance)
 
 
-def test_post_link_rank(spark, any_dir):
+def test_post_link_rank(spark, runs, any_dir):
     site = SiteTables(spark, any_dir)
     edges = post_edges(site.post_links, site.posts).collect()
-    assert_ranks(queries.post_link_rank(spark, any_dir), edges, 0.01)
+    assert_ranks(runs[queries.post_link_rank, any_dir].result(), edges, 0.01)
 
 
-def test_chain_ends(spark):
+def test_chain_ends(runs):
     successor, expected = dict(awkward_graph()), []
     for source, target in successor.items():
         node, seen = source, set()
@@ -85,12 +121,12 @@ def test_chain_ends(spark):
             seen.add(node)
             node = successor[node]
         expected.append((source, target, *((None, None) if node in seen else (node, len(seen)))))
-    assert_rows(chain_ends(frame(spark, successor.items())), expected)
+    assert_rows(runs[chain_ends].result(), expected)
 
 
-@pytest.mark.parametrize("spacing", [7, 90])
-def test_nearest_goals(spark, spacing):
-    edges, goals = awkward_graph(), [1999, 3000, 3198, -698, 5007, 5003, *range(0, 300, spacing)]
+@pytest.mark.parametrize("spacing", GOAL_SPACINGS)
+def test_nearest_goals(runs, spacing):
+    edges, goals = awkward_graph(), goals_in_awkward_graph(spacing)
     frontier, seen, expected = {goal: goal for goal in goals}, set(goals), []
     for hops in itertools.count(1):
         reached = defaultdict(list)
@@ -102,18 +138,12 @@ def test_nearest_goals(spark, spacing):
         frontier = {node: min(found) for node, found in reached.items()}
         seen.update(frontier)
         expected += [(node, hops, goal) for node, goal in frontier.items()]
-    goal_frame = spark.createDataFrame([(goal,) for goal in goals], "id bigint")
-    assert_rows(nearest_goals(frame(spark, edges), goal_frame), expected)
+    assert_rows(runs[nearest_goals, spacing].result(), expected)
 
 
-def test_planted_communities_are_found_despite_a_node_that_knows_everyone(spark):
-    chance, edges = random.Random(5), [(-1, node, 1) for node in range(120)]
-    for a, b in itertools.combinations(range(120), 2):
-        if chance.random() < (0.6 if a // 20 == b // 20 else 0.01):
-            edges.append((a, b, 1))
+def test_planted_communities_are_found_despite_a_node_that_knows_everyone(runs):
     found = defaultdict(set)
-    weighted = spark.createDataFrame(edges, "source bigint, target bigint, weight bigint")
-    for node, community in communities(weighted).where("node >= 0").collect():
+    for node, community in runs[communities].result().where("node >= 0").collect():
         found[community].add(node)
     assert sorted(found.values(), key=min) == [set(range(n, n + 20)) for n in range(0, 120, 20)]
 
@@ -129,8 +159,8 @@ WHERE a <> b AND 0 NOT IN (a, b)
 """
 
 
-def test_user_communities_describe_the_interactions(spark, any_dir, sample_dir):
-    users = {row.user_id: row for row in queries.user_communities(spark, any_dir).collect()}
+def test_user_communities_describe_the_interactions(runs, any_dir, sample_dir):
+    users = {row.user_id: row for row in runs[queries.user_communities, any_dir].result().collect()}
     ends = [pair[::way] for pair in duckdb_rows(any_dir, INTERACTIONS) for way in (1, -1)]
     total = Counter(user for user, _ in ends)
     assert set(users) == set(total)

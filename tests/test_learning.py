@@ -1,5 +1,6 @@
 """Models: accuracy on held-out posts, no leaks from those, and sound output on any input."""
 
+import itertools
 import math
 from collections import Counter, defaultdict
 
@@ -44,6 +45,20 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def runs(spark, pool, large_dir, odd_dir, empty_dir):
+    """The future result of each (model, data set)."""
+    models = (
+        queries.predict_answered,
+        queries.predict_views,
+        queries.suggest_tags,
+        queries.recommend_tags_to_answerers,
+        queries.segment_users,
+    )
+    cases = itertools.product(models, (large_dir, odd_dir, empty_dir))
+    return {(model, folder): pool.submit(model, spark, folder) for model, folder in cases}
+
+
 def questions_in(data_dir):
     """The training questions and the held-out ones, each as id: (views, answered, tags)."""
     rows = duckdb_rows(data_dir, QUESTIONS)
@@ -58,8 +73,9 @@ def ranked_lists(frame):
     return lists
 
 
-def test_predict_answered(spark, data_dir, large_dir):
-    rows, (_, later) = rows_of(queries.predict_answered(spark, data_dir)), questions_in(data_dir)
+def test_predict_answered(runs, data_dir, large_dir):
+    rows = rows_of(runs[queries.predict_answered, data_dir].result())
+    _, later = questions_in(data_dir)
     assert [row[:2] for row in rows] == sorted((key, known[1]) for key, known in later.items())
     assert all(0 <= chance <= 1 for _, _, chance in rows)
     if data_dir == large_dir:
@@ -76,12 +92,12 @@ def test_the_saved_model_scores_later_questions(spark, odd_dir, tmp_path):
     assert_rows(again, scored.collect())
 
 
-def test_predict_views(spark, data_dir, large_dir):
+def test_predict_views(runs, data_dir, large_dir):
     earlier, later = (
         {key: math.log1p(views) for key, (views, _, _) in part.items() if views >= 0}
         for part in questions_in(data_dir)
     )
-    rows = rows_of(queries.predict_views(spark, data_dir))
+    rows = rows_of(runs[queries.predict_views, data_dir].result())
     assert {key: actual for key, actual, _ in rows} == pytest.approx(later)
     assert all(math.isfinite(predicted) for _, _, predicted in rows)
     if data_dir == large_dir:
@@ -99,14 +115,16 @@ def test_predict_views(spark, data_dir, large_dir):
     ],
     ids=["answered", "views", "tags"],
 )
-def test_what_is_predicted_does_not_leak_into_the_prediction(spark, tmp_path, query, hidden):
+def test_what_is_predicted_does_not_leak_into_the_prediction(spark, pool, tmp_path, query, hidden):
     posts = odd_site(seed=3)["qa_posts"] + table("id posttypeid parentid", (5001, 2, 777))
     asked = dict(id=5000, posttypeid=1, creationdate=CUTOFF, title="word", viewcount=0, tags="<a>")
-    predictions = []
-    for name, question in (("plain", asked), ("changed", asked | hidden)):
+
+    def predict(name, question):
         result = query(spark, write_site(tmp_path / name, qa_posts=[*posts, question]))
-        predictions.append([row[-1] for row in rows_of(result) if row[0] == question["id"]])
-    assert predictions[0] and predictions[0] == pytest.approx(predictions[1])
+        return [row[-1] for row in rows_of(result) if row[0] == question["id"]]
+
+    plain, changed = pool.map(predict, ("plain", "changed"), (asked, asked | hidden))
+    assert plain and plain == pytest.approx(changed)
 
 
 @pytest.mark.parametrize("training_rows", [0, 1])
@@ -121,10 +139,10 @@ def test_models_cope_with_next_to_no_training(spark, tmp_path, training_rows):
     assert [row.segment for row in queries.segment_users(spark, folder).collect()] == [0, 0]
 
 
-def test_suggest_tags(spark, data_dir, large_dir):
+def test_suggest_tags(runs, data_dir, large_dir):
     earlier, later = questions_in(data_dir)
     known = Counter(tag for _, _, tags in earlier.values() for tag in tags)
-    suggested = ranked_lists(queries.suggest_tags(spark, data_dir))
+    suggested = ranked_lists(runs[queries.suggest_tags, data_dir].result())
     assert set(suggested) == set(later)
     assert all(len(tags) == 3 and set(tags) <= set(known) for tags in suggested.values())
     if data_dir == large_dir:
@@ -133,13 +151,13 @@ def test_suggest_tags(spark, data_dir, large_dir):
         assert hits > 3 * sum(not commonest.isdisjoint(own[2]) for own in later.values())
 
 
-def test_recommend_tags(spark, data_dir, large_dir):
+def test_recommend_tags(runs, data_dir, large_dir):
     earlier, later = defaultdict(set), defaultdict(set)
     for user, tag, trains in duckdb_rows(data_dir, ANSWERED_TAGS):
         (earlier if trains else later)[user].add(tag)
     users_per_tag = Counter(tag for tags in earlier.values() for tag in tags)
     popular = sorted(users_per_tag, key=lambda tag: (-users_per_tag[tag], tag))
-    recommended = ranked_lists(queries.recommend_tags_to_answerers(spark, data_dir))
+    recommended = ranked_lists(runs[queries.recommend_tags_to_answerers, data_dir].result())
     assert set(recommended) <= set(earlier)
     hits = baseline = 0
     for user, own in earlier.items():
@@ -152,8 +170,8 @@ def test_recommend_tags(spark, data_dir, large_dir):
         assert hits > 1.6 * baseline
 
 
-def test_segment_users(spark, data_dir, large_dir):
-    rows = rows_of(queries.segment_users(spark, data_dir))
+def test_segment_users(runs, data_dir, large_dir):
+    rows = rows_of(runs[queries.segment_users, data_dir].result())
     assert [row[:5] for row in rows] == sorted(duckdb_rows(data_dir, USER_COUNTS))
     assert len({row[1:] for row in rows}) == len({row[1:5] for row in rows})
     if data_dir == large_dir:

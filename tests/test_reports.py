@@ -1,5 +1,6 @@
 """Reports on the stored vault, against results worked out by hand."""
 
+import itertools
 from functools import partial
 
 import pytest
@@ -11,7 +12,7 @@ from qavault.plans.reports import activity, batch, comments, figures
 from qavault.plans.reports.mart import ExportMart, VaultMart
 from qavault.plans.reports.options import Clock, Credit
 from qavault.sources.tables import SiteTables
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, assert_same_rows, rows_of
 from tests.support.sites import write_site
 from tests.support.small_site import LOAD_DATE, SMALL_SITE
 
@@ -64,22 +65,31 @@ EXPECTED = IN_ORDER | UNORDERED
 
 
 @pytest.fixture(scope="module")
-def odd_vault(spark, odd_dir):
+def runs(spark, pool, small_vault, odd_dir):
+    """The future rows of each (source, report), with limits that cut off nothing."""
     feeds = (site.USER_FEED, site.POST_FEED, site.AUTHORED_COMMENT_FEED, site.TAG_FEED)
-    return scratch_vault(spark, odd_dir, *feeds).snapshot()
+    marts = {
+        "small vault": VaultMart(small_vault),
+        "odd vault": VaultMart(scratch_vault(spark, odd_dir, *feeds).snapshot()),
+        "odd exports": ExportMart(SiteTables(spark, odd_dir)),
+    }
+    reports = all_reports(limit=1000)
+
+    def rows(source, name):
+        return reports[name](marts[source]).collect()
+
+    return {case: pool.submit(rows, *case) for case in itertools.product(marts, reports)}
 
 
 @pytest.mark.parametrize("name", all_reports())
-def test_report_on_the_small_site(small_vault, name):
-    rows = all_reports()[name](VaultMart(small_vault)).collect()
+def test_report_on_the_small_site(runs, name):
+    rows = runs["small vault", name].result()
     assert (rows if name in IN_ORDER else sorted(rows)) == EXPECTED[name]
 
 
 @pytest.mark.parametrize("name", all_reports())
-def test_vault_and_exports_give_the_same_report(spark, odd_dir, odd_vault, name):
-    report = all_reports(limit=1000)[name]
-    from_exports = report(ExportMart(SiteTables(spark, odd_dir))).collect()
-    assert_rows(report(VaultMart(odd_vault)), from_exports)
+def test_vault_and_exports_give_the_same_report(runs, name):
+    assert_same_rows(runs["odd vault", name].result(), runs["odd exports", name].result())
 
 
 def test_by_load_time_no_comment_of_one_load_is_later_than_its_post(small_vault):
