@@ -5,71 +5,88 @@ nodes, and the smaller graph is treated in the same way. Unlike plain label prop
 not let one very well connected node pull the whole graph into its community.
 """
 
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qavault.operators.graph.components import both_ways, relabel
+from qavault.operators.graph.edges import both_ways, relabel
 from qavault.operators.relational import aggregate_apart, stack
-from qavault.runtime import materialize, measure, run_together, temporary_path
+from qavault.runtime import materialize, temporary_path
 
 SWEEPS_PER_LEVEL = 3
 FINAL_SWEEPS = 2
 
 
-def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
-    """A ``community`` label for each ``node`` of undirected edges that have a ``weight``.
+@dataclass(frozen=True)
+class _Level:
+    """A graph whose nodes stand for communities, and the modularity of those.
 
-    Levels end with the first that raises modularity by less than ``min_gain``. The result is the
-    same in every run.
+    ``edges`` run both ways. A node's ``strength`` is the weight of all edges of its members,
+    and ``total`` is the sum of all strengths.
     """
-    spark = edges.sparkSession
-    with temporary_path(spark, "communities") as folder:
 
-        def store_and_sum(rows: DataFrame, term: Column) -> tuple[DataFrame, float]:
-            stored = materialize(rows, folder)
-            return stored, measure(stored, F.sum(term)) or 0
+    nodes: DataFrame
+    edges: DataFrame
+    total: int
+    modularity: float
+
+
+def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
+    """A ``community`` label for each ``node`` of undirected edges that have a ``weight``.
 
-        edges, total = store_and_sum(both_ways(edges), F.col("weight"))
+    Levels end with the first that raises modularity by no more than ``min_gain``. The result is
+    the same in every run.
+    """
+    with temporary_path(edges.sparkSession, "communities") as folder:
+        edges = both_ways(edges)
         nodes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
-        if not total:
-            return materialize(nodes.selectExpr("node", "node AS community"))
-        expected_inside = F.pow(F.col("strength") / total, 2)
-        nodes, expected = store_and_sum(nodes, expected_inside)
-
-        original_edges, labels = edges, nodes.withColumn("community", F.col("node"))
-        modularity, gain = -expected, min_gain
-        while gain >= min_gain:
-            members = nodes.withColumn("community", F.col("node"))
-            for sweep in range(SWEEPS_PER_LEVEL):
-                members = materialize(_move(members, edges, total, sweep), folder)
-            assignment = members.select("node", "community")
-            merged_edges = relabel(edges, assignment).groupBy("source", "target")
-            merged_edges = merged_edges.agg(F.sum("weight").alias("weight"))
-            merged_nodes = _volumes(members).toDF("node", "strength")
-            (edges, outside), (nodes, expected) = run_together(
-                spark,
-                partial(store_and_sum, merged_edges, F.col("weight")),
-                partial(store_and_sum, merged_nodes, expected_inside),
-            )
-            gain = 1 - outside / total - expected - modularity
+        level = graph = _store_level(nodes, edges, folder)
+        labels, gain = _on_their_own(graph), float("inf")
+        if not graph.total:
+            return materialize(labels.drop("strength"))
+        while gain > min_gain:
+            members = _sweep(_on_their_own(level), level, range(SWEEPS_PER_LEVEL), folder)
+            merged = _merge(members, level, folder)
+            level, gain = merged, merged.modularity - level.modularity
             if gain > 0:
-                modularity += gain
-                moved = labels.join(assignment.toDF("community", "merged"), "community")
+                moves = members.selectExpr("node AS community", "community AS merged")
+                moved = labels.join(moves, "community")
                 labels = moved.selectExpr("node", "strength", "merged AS community")
-
         # Merged nodes could only move together. Those that were merged wrongly now get to leave.
-        for sweep in range(1, 1 + FINAL_SWEEPS):
-            labels = _move(materialize(labels, folder), original_edges, total, sweep)
+        labels = _sweep(materialize(labels, folder), graph, range(1, 1 + FINAL_SWEEPS), folder)
         return materialize(labels.drop("strength"))
 
 
+def _on_their_own(level: _Level) -> DataFrame:
+    return level.nodes.withColumn("community", F.col("node"))
+
+
+def _store_level(nodes: DataFrame, edges: DataFrame, folder: str) -> _Level:
+    nodes, edges = materialize(nodes, folder), materialize(edges, folder)
+    sums = (F.sum("strength"), F.sum(F.pow("strength", 2)), F.sum("weight"))
+    total, squares, between = stack(nodes, edges).agg(*sums).first()
+    modularity = 1 - (between or 0) / total - squares / total**2 if total else 0
+    return _Level(nodes, edges, total, modularity)
+
+
+def _merge(members: DataFrame, level: _Level, folder: str) -> _Level:
+    between = relabel(level.edges, members.select("node", "community"))
+    edges = between.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    return _store_level(_volumes(members).toDF("node", "strength"), edges, folder)
+
+
+def _sweep(members: DataFrame, level: _Level, sweeps: range, folder: str) -> DataFrame:
+    for sweep in sweeps:
+        members = materialize(_move(members, level.edges, level.total, sweep), folder)
+    return members
+
+
 def _volumes(members: DataFrame) -> DataFrame:
     return aggregate_apart(members, ["community"], F.sum("strength").alias("volume"))
 
 
-def _move(members: DataFrame, edges: DataFrame, total: float, sweep: int) -> DataFrame:
+def _move(members: DataFrame, edges: DataFrame, total: int, sweep: int) -> DataFrame:
     """Move nodes, all at once, to the community where they add most to modularity."""
     neighbours = edges.join(members.selectExpr("node AS target", "community"), "target")
     own = members.withColumn("weight", F.lit(0))

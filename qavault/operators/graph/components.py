@@ -8,24 +8,11 @@ and ever cheaper, where spreading labels would take as many passes as the longes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qavault.operators.graph.edges import both_ways, relabel
 from qavault.operators.relational import aggregate_apart
 from qavault.runtime import materialize, temporary_path
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Every edge together with its reverse."""
-    others = edges.drop("source", "target").columns
-    return edges.unionByName(edges.selectExpr("target AS source", "source AS target", *others))
-
-
-def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The edges with both ends mapped through a frame of (node, label), without self loops."""
-    for end in ("source", "target"):
-        joined = edges.join(labels.toDF(end, "label"), end)
-        edges = joined.drop(end).withColumnRenamed("label", end)
-    return edges.where("source != target")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge: its ``component``, named by its smallest id, and ``size``."""
     with temporary_path(edges.sparkSession, "components") as folder:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from qavault.model.site import FEEDS
-from qavault.plans.audits import keys, stored, values
+from qavault.plans.audits import consistency, keys, stored, values
 from qavault.plans.loading.lifecycle import create_vault
 from qavault.plans.loading.refresh import scratch_vault
 from qavault.sources.tables import SiteTables
@@ -35,6 +35,23 @@ def audit_post_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.audit_post_counters(tables.posts, tables.comments, tables.votes)
 
 
+def audit_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers and comments that are older than their post."""
+    tables = SiteTables(spark, data_dir)
+    return consistency.audit_chronology(tables.posts, tables.comments)
+
+
+def audit_resent_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments that were sent more than once, under different ids."""
+    return consistency.audit_resent_comments(SiteTables(spark, data_dir).comments)
+
+
+def audit_tag_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names on posts that do not lead to exactly one tag."""
+    tables = SiteTables(spark, data_dir)
+    return consistency.audit_tag_names(tables.posts, tables.tags)
+
+
 def audit_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all exports into a new vault and check every constraint of its stored tables."""
     warehouse = scratch_vault(spark, data_dir, *FEEDS)

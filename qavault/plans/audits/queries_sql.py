@@ -1,6 +1,6 @@
 """The results of the audits in ``queries``, in DuckDB SQL."""
 
-from qavault.functions.duckdb_sql import present, stripped
+from qavault.functions.duckdb_sql import TAG_NAMES, clean, micros, present, stripped
 
 REPEATED_KEYS = """
 SELECT target, business_key, count(*) AS row_count
@@ -90,3 +90,26 @@ SELECT * FROM (
         FROM (SELECT *, nullif(id, 0) AS ref FROM qa_posts) p))
 WHERE exported_value <> counted_value
 """
+
+EARLY_RESPONSES = f"""
+SELECT kind, r.id, p.id AS post_id, {micros("r.created", "p.creaiondate")} / 1e6 AS seconds_early
+FROM (SELECT 'comment' AS kind, id, postid, creationdate AS created FROM qa_comments
+      UNION ALL SELECT 'answer', id, parentid, creaiondate FROM qa_posts WHERE posttypeid = 2) r
+JOIN qa_posts p ON p.id = nullif(r.postid, 0)
+WHERE seconds_early > 0
+"""
+
+RESENT_COMMENTS = f"""
+SELECT postid AS post_id, userid AS user_id, min(id) AS first_comment_id, count(*) AS copy_count
+FROM (SELECT *, {clean("text", 600)} AS stored FROM qa_comments)
+WHERE postid <> 0 AND userid <> 0 AND stored <> ''
+GROUP BY postid, userid, stored HAVING count(*) > 1
+"""
+
+UNMATCHED_TAG_NAMES = f"""
+WITH names AS (SELECT {clean("tagname", 35)} AS tag_name, count(*) AS tags FROM qa_tags GROUP BY 1)
+SELECT tag_name, coalesce(tags, 0) AS tag_count, count(*) AS post_count,
+       min(post_id) AS first_post_id
+FROM {TAG_NAMES} LEFT JOIN names USING (tag_name)
+WHERE tag_count <> 1 GROUP BY 1, 2
+"""

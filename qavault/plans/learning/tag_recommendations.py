@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from qavault.operators.graph.components import both_ways
+from qavault.operators.graph.edges import both_ways
 from qavault.operators.relational import aggregate_apart, stack, top_per_group
 from qavault.plans.selections import answers, each_tag_name, tagged_posts
 from qavault.plans.trends.tags import co_occurrences

@@ -16,9 +16,8 @@ def user_activity(mart: Mart, credit: Credit = Credit.POST_OWNER) -> DataFrame:
     comment keys against user keys, so its ``comment_count`` is 1 if a linked comment happens to
     have the user's id, and 0 otherwise. It is the default so that published figures stay the same.
     """
-    users = _classified(mart, credit, "user_business_key", "displayname")
     busiest = (F.col("post_count") + F.col("comment_count")).desc()
-    return users.orderBy(busiest, "user_business_key")
+    return _classified(mart, credit).orderBy(busiest, "user_business_key")
 
 
 def activity_distribution(mart: Mart, credit: Credit = Credit.POST_OWNER) -> DataFrame:
@@ -42,30 +41,26 @@ def activity_post_quartiles(mart: Mart, credit: Credit = Credit.POST_OWNER) -> D
     )
 
 
-def _classified(mart: Mart, credit: Credit, *user_columns: str) -> DataFrame:
-    counts = (
-        stack(
-            mart.posts("user_key").withColumn("post", F.lit(True)),
-            _credited_comments(mart, credit).withColumn("comment", F.lit(True)),
-        )
-        .groupBy("user_key")
-        .agg(F.count("post").alias("post_count"), F.count("comment").alias("comment_count"))
-    )
-    users = (
-        mart.users("user_key", *user_columns)
-        .join(counts, "user_key", "left")
-        .fillna(0, ["post_count", "comment_count"])
-    )
-    means = F.struct(
-        F.avg("post_count").alias("average_posts"), F.avg("comment_count").alias("average_comments")
-    )
-    is_active = (F.col("post_count") > F.col("means.average_posts")) | (
-        F.col("comment_count") > F.col("means.average_comments")
-    )
+def _classified(mart: Mart, credit: Credit) -> DataFrame:
+    users = mart.shared(("activity", credit), lambda: _counts_per_user(mart, credit))
+    posts, comments = F.col("post_count"), F.col("comment_count")
+    means = F.struct(F.avg(posts).alias("average_posts"), F.avg(comments).alias("average_comments"))
+    is_active = F.expr("post_count > means.average_posts OR comment_count > means.average_comments")
     status = F.when(is_active, "Active").otherwise("Non-Active").alias("activity_status")
-    return users.withColumn("means", users.agg(means).scalar()).select(
-        *user_columns, "post_count", "comment_count", status, "means.*"
+    with_means = users.withColumn("means", users.agg(means).scalar())
+    return with_means.select(*users.columns, status, "means.*")
+
+
+def _counts_per_user(mart: Mart, credit: Credit) -> DataFrame:
+    contributions = stack(
+        mart.posts("user_key").withColumn("post", F.lit(True)),
+        _credited_comments(mart, credit).withColumn("comment", F.lit(True)),
+    )
+    counts = contributions.groupBy("user_key").agg(
+        F.count("post").alias("post_count"), F.count("comment").alias("comment_count")
     )
+    users = mart.users("user_key", "user_business_key", "displayname")
+    return users.join(counts, "user_key", "left").drop("user_key").fillna(0)
 
 
 def _credited_comments(mart: Mart, credit: Credit) -> DataFrame:

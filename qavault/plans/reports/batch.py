@@ -14,9 +14,9 @@ from qavault.model.site import COMMENT_FEED, POST_FEED, USER_FEED
 from qavault.plans.loading.lifecycle import row_counts
 from qavault.plans.loading.refresh import load_exports, locate_exports, site_feeds
 from qavault.plans.reports import activity, comments, figures, tags
-from qavault.plans.reports.mart import Mart, VaultMart
+from qavault.plans.reports.mart import BatchMart, Mart
 from qavault.plans.reports.options import DEFAULT_LIMIT
-from qavault.runtime import for_each
+from qavault.runtime import for_each, temporary_path
 from qavault.sources.warehouse import Snapshot, Warehouse
 
 Report = Callable[[Mart], DataFrame]
@@ -53,9 +53,10 @@ def standard_reports(limit: int = DEFAULT_LIMIT) -> dict[str, Report]:
     }
 
 
-def store_reports(mart: Mart, target: Warehouse, reports: dict[str, Report]) -> Snapshot:
+def store_reports(vault: Snapshot, target: Warehouse, reports: dict[str, Report]) -> Snapshot:
     """Replace one table per report, all or none, and return the stored tables."""
-    with target.transaction() as change:
+    with temporary_path(target.spark, "reports") as folder, target.transaction() as change:
+        mart = BatchMart(vault, folder)
         for_each(target.spark, lambda name: change.replace(name, reports[name](mart)), reports)
     return change
 
@@ -64,8 +65,8 @@ def materialize_reports(
     spark: SparkSession, vault_location: str, report_location: str, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """Store every standard report of a vault, and return each ``report`` with its ``row_count``."""
-    mart, reports = VaultMart(Warehouse(spark, vault_location).snapshot()), standard_reports(limit)
-    stored = store_reports(mart, Warehouse(spark, report_location), reports)
+    vault, reports = Warehouse(spark, vault_location).snapshot(), standard_reports(limit)
+    stored = store_reports(vault, Warehouse(spark, report_location), reports)
     return row_counts(stored, list(reports)).withColumnRenamed("table_name", "report")
 
 
@@ -85,4 +86,4 @@ def refresh_dashboard(
     reports = {name: standard[name] for name in DASHBOARD_REPORTS}
     reports[KPI_TABLE] = figures.kpi_summary
     dashboard = Warehouse(spark, dashboard_location)
-    return store_reports(VaultMart(vault.snapshot()), dashboard, reports).read(KPI_TABLE)
+    return store_reports(vault.snapshot(), dashboard, reports).read(KPI_TABLE)

@@ -16,11 +16,12 @@ def longest_comments(
     mart: Mart, limit: int = DEFAULT_LIMIT, credit: Credit = Credit.POST_OWNER
 ) -> DataFrame:
     """The users credited with the longest non-empty comments on average."""
-    key = "user_key" if credit is Credit.AUTHOR else "post_key"
+    if credit is Credit.AUTHOR:
+        key, comments = "user_key", mart.comments("user_key", "text_length")
+    else:
+        key, comments = "post_key", mart.linked_comments(Clock.CREATED.value)
     # Empty comments are nulled, not filtered: a filter would be pushed down and clean text twice.
-    lengths = mart.comments(key, "text_length").select(
-        key, F.when(F.col("text_length") > 0, F.col("text_length")).alias("length")
-    )
+    lengths = comments.select(key, F.nullif("text_length", F.lit(0)).alias("length"))
     totals = lengths.groupBy(key).agg(
         F.count("length").alias("total_comments"),
         F.max("length").alias("longest_comment"),
@@ -59,14 +60,15 @@ def fastest_commenters(
 
     Only comments strictly later than their post count.
     """
-    plain, credited = ("post_key", clock.value), ("post_key", clock.value, "user_key")
-    by_author = credit is Credit.AUTHOR
-    comments = mart.comments(*(credited if by_author else plain))
-    posts = mart.posts(*(plain if by_author else credited)).withColumnRenamed(clock.value, "posted")
+    time = clock.value
+    if credit is Credit.AUTHOR:
+        comments, posts = mart.comments("post_key", time, "user_key"), mart.posts("post_key", time)
+    else:
+        comments, posts = mart.linked_comments(time), mart.posts("post_key", time, "user_key")
     delays = (
-        comments.join(posts, "post_key")
-        .where(F.col(clock.value) > F.col("posted"))
-        .select("user_key", micros_between("posted", clock.value).alias("delay"))
+        comments.join(posts.withColumnRenamed(time, "posted"), "post_key")
+        .where(F.col(time) > F.col("posted"))
+        .select("user_key", micros_between("posted", time).alias("delay"))
     )
     mean_seconds = rounded_mean(F.sum(wide("delay")), F.count("*"), MICROS_PER_SECOND)
     ranked = delays.groupBy("user_key").agg(

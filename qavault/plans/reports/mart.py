@@ -13,9 +13,10 @@ a satellite's attributes and ``load_date``, the columns are:
     The number of characters in a comment's stored text.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -29,6 +30,7 @@ from qavault.model.vault import End, Feed, Hub, Link
 from qavault.operators.cleaning import cleaned
 from qavault.operators.relational import keep_known, latest
 from qavault.plans.loading.refresh import is_fully_loaded
+from qavault.runtime import materialize
 from qavault.sources.tables import SiteTables
 from qavault.sources.warehouse import Snapshot
 
@@ -48,6 +50,15 @@ class Mart(ABC):
     def tags(self, *columns: str) -> DataFrame:
         return self._rows(TAG_FEED, columns)
 
+    def linked_comments(self, time: str) -> DataFrame:
+        """The ``post_key``, ``text_length`` and ``time`` of each comment that points to a post."""
+        columns = ("post_key", "text_length", time)
+        return self.shared(columns, lambda: self.comments(*columns))
+
+    def shared(self, label: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        """The rows that ``build`` gives. Several reports ask for them under the same ``label``."""
+        return build()
+
     @abstractmethod
     def without_dangling(self, rows: DataFrame, pointer: str) -> DataFrame:
         """The rows whose ``user_key`` or ``post_key`` exists. A join to its target does as well."""
@@ -101,6 +112,22 @@ class VaultMart(Mart):
         return latest(versions, [key], versions.columns[1:]).drop("version")
 
 
+class BatchMart(VaultMart):
+    """For a run of many reports: what they share is computed once and stored in ``folder``."""
+
+    def __init__(self, vault: Snapshot, folder: str):
+        super().__init__(vault)
+        self._folder = folder
+        self._locks: dict[Hashable, threading.Lock] = {}
+        self._stored: dict[Hashable, DataFrame] = {}
+
+    def shared(self, label: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(label, threading.Lock()):
+            if label not in self._stored:
+                self._stored[label] = materialize(build(), self._folder)
+        return self._stored[label]
+
+
 class ExportMart(Mart):
     """Cleans the exports on the fly, for a report that is wanted without a load.
 

@@ -55,7 +55,7 @@ def tag_engagement(
     time = clock.value
     # Summed times give summed delays, so comments shrink to a row per post before any join.
     comments = (
-        mart.comments("post_key", time)
+        mart.linked_comments(time)
         .groupBy("post_key")
         .agg(
             F.count("*").alias("comments"),

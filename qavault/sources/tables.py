@@ -5,8 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from qavault.model.exports import BADGES, COMMENTS, POST_LINKS, POSTS, TAGS, USERS, VOTES, Export
 from qavault.sources.files import literal_path
 
-# A backlog is worked off in batches of this size, so that a restart repeats little of it.
-MAX_BATCH_BYTES = 256 * 2**30
+STREAM_OPTIONS = {
+    # A backlog is worked off in batches of this size, so that a restart repeats little of it.
+    "maxBytesPerTrigger": 256 * 2**30,
+    # By default Spark ignores a file that is dated a week before the newest one it has seen.
+    "maxFileAge": "36500d",
+}
 
 _VERSION_COLUMNS = "update_id bigint, exported_at timestamp_ntz"
 _CSV_RECORD_COLUMNS = (
@@ -55,8 +59,7 @@ class SiteTables:
         # A file stream wants a folder or a pattern; as a pattern, the table may be one file too.
         pattern = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.schema(delivered_schema(export, updates))
-        rows = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
-        return repair_names(rows, export)
+        return repair_names(reader.options(**STREAM_OPTIONS).parquet(pattern), export)
 
     @property
     def users(self) -> DataFrame:

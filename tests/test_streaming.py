@@ -1,5 +1,6 @@
 """Streams end with the batch answer, whatever the order of arrival and wherever they crash."""
 
+import os
 import random
 from pathlib import Path
 
@@ -80,6 +81,15 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
         query.stop()
 
 
+def test_a_file_with_an_old_date_is_not_ignored(spark, warehouse, tmp_path):
+    vote = {"id": 1, "creationdate": START}
+    folder = write_site(tmp_path / "site", qa_votes=[vote])
+    queries.stream_daily_votes(spark, folder, warehouse.location)
+    deliver(folder, "qa_votes", [vote | {"id": 2}])
+    os.utime(f"{folder}/qa_votes.parquet/part-2.parquet", (START.timestamp(), START.timestamp()))
+    assert queries.stream_daily_votes(spark, folder, warehouse.location).first().vote_count == 2
+
+
 def test_reports_see_the_newest_streamed_version_of_a_comment(spark, vault_copy, tmp_path):
     later = LOAD_DATE.replace(month=6)
     versions = table(
