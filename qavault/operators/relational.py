@@ -1,8 +1,4 @@
-"""Grouping and ranking steps that stay spread out when one key holds much of the data.
-
-Joins are left to adaptive execution, which broadcasts a side that it has measured as small and
-splits a hot key's partition otherwise. Windows and aggregates get no such help.
-"""
+"""Stacking, filtering, grouping and ranking steps that cope with one key holding many rows."""
 
 from collections.abc import Callable, Sequence
 from functools import reduce

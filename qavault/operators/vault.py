@@ -13,7 +13,7 @@ from qavault.functions.keys import hash_key
 from qavault.functions.numbers import or_zero
 from qavault.model.vault import Feed, Hub, Link, Zero
 from qavault.operators.cleaning import attribute_values, infer_fields
-from qavault.operators.relational import keep_known
+from qavault.operators.skew import join_parent
 
 
 def hub_rows(hub: Hub, rows: DataFrame, key: str, load_date: Column, source: Column) -> DataFrame:
@@ -72,5 +72,6 @@ def linkable_pairs(
     if len(foreign_ends) == len(link.ends):
         pairs = pairs.distinct()
     for end in foreign_ends:
-        pairs = keep_known(pairs, end.column, read_hub(end.hub.name).select(end.hub.business_key))
+        known = read_hub(end.hub.name).select(F.col(end.hub.business_key).alias(end.column))
+        pairs = join_parent(pairs, known, end.column, "left_semi")
     return pairs

@@ -8,6 +8,7 @@ from qavault.functions.keys import hash_key
 from qavault.model.exports import COMMENTS, TAGS
 from qavault.operators.cleaning import cleaned
 from qavault.operators.relational import stack
+from qavault.operators.skew import join_parent
 from qavault.plans.selections import answers, each_tag_name
 
 
@@ -22,7 +23,7 @@ def audit_chronology(posts: DataFrame, comments: DataFrame) -> DataFrame:
     ).where("postid != 0")
     early = to_seconds(micros_between("creationdate", "posted")).alias("seconds_early")
     return (
-        responses.join(posts.selectExpr("id AS postid", "creationdate AS posted"), "postid")
+        join_parent(responses, posts.selectExpr("id AS postid", "creationdate AS posted"), "postid")
         .where("creationdate < posted")
         .select("kind", "id", F.col("postid").alias("post_id"), early)
     )

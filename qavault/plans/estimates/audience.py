@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from qavault.functions.dates import day_of, month_of
 from qavault.functions.keys import nonzero
 from qavault.operators.relational import stack
+from qavault.operators.skew import join_parent
 from qavault.plans.selections import actions, answers, each_tag_name, tagged_posts
 
 # 2**13 registers: at most 8 KB a sketch, for a standard error of about 1.2%.
@@ -27,7 +28,7 @@ def monthly_tag_audiences(posts: DataFrame, comments: DataFrame) -> DataFrame:
     )
     activity = stack(
         tagged_posts(posts, owner, "creationdate"),
-        responses.where("userid != 0").join(tagged_posts(posts), "postid"),
+        join_parent(responses.where("userid != 0"), tagged_posts(posts), "postid"),
     )
     return (
         activity.select(each_tag_name(), month_of("creationdate").alias("month_start"), "userid")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.functions.dates import micros_between, to_seconds
+from qavault.operators.skew import join_parent
 from qavault.plans.selections import each_tag_name, tagged_posts
 
 # An estimate is off by at most one in this many ranks.
@@ -13,9 +14,9 @@ PERCENTILES = (50, 90, 99)
 
 def response_percentiles(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """For each tag: the comments strictly later than their post, and percentiles of their delay."""
+    tagged = tagged_posts(posts, F.col("creationdate").alias("posted"))
     delays = (
-        comments.where("postid != 0")
-        .join(tagged_posts(posts, F.col("creationdate").alias("posted")), "postid")
+        join_parent(comments.where("postid != 0"), tagged, "postid")
         .where("creationdate > posted")
         .select("tags", micros_between("posted", "creationdate").alias("delay"))
         .select(each_tag_name(), "delay")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from qavault.model.site import HUB_POST, LINK_POST_COMMENT
 from qavault.model.vault import Hub, Link
 from qavault.operators.relational import stack, unseen
+from qavault.operators.skew import join_parent
 from qavault.operators.vault import hub_rows, link_rows
 from qavault.plans.history.deliveries import UPDATES_SOURCE
 from qavault.runtime import for_each, run_together
@@ -63,16 +64,17 @@ def link_comments(change: Transaction, comments: DataFrame, source: str = UPDATE
         .agg(F.min("exported_at").alias("exported_at"))
     )
     posts = change.read(HUB_POST.name).select(HUB_POST.business_key, "load_date")
-    posts = posts.toDF("postid", "post_seen")
+    dated = join_parent(pairs, posts.toDF("postid", "post_seen"), "postid", "left")
+    waiting = dated.where("post_seen IS NULL").drop("post_seen")
     waited = F.col("post_seen") > F.col("exported_at")
     links = link_rows(
         LINK_POST_COMMENT,
-        pairs.join(posts, "postid"),
+        dated.where("post_seen IS NOT NULL"),
         F.greatest("exported_at", "post_seen"),
         F.when(waited, WAITING_TABLE).otherwise(source),
     )
     run_together(
         change.spark,
         lambda: add_new_links(change, LINK_POST_COMMENT, links),
-        lambda: change.replace(WAITING_TABLE, pairs.join(posts, "postid", "left_anti")),
+        lambda: change.replace(WAITING_TABLE, waiting),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qavault.functions.dates import moment
-from qavault.runtime import materialize
+from qavault.runtime import materialize, temporary_path
 
 # Models learn from what was written before this date and are applied to what came after.
 CUTOFF = datetime(2023, 1, 1)
@@ -47,8 +47,10 @@ def fit_ridge(learner: Estimator, examples: DataFrame, label: Column, prior: flo
     more data there is. It applies to unscaled features, and so most to rare tokens. The examples
     are stored first, so that losing an executor does not mean building their features again.
     """
-    stored = materialize(examples.select("features", label.alias("label")))
-    count = stored.count()
-    if not count:
-        return None
-    return learner.setParams(regParam=prior / count, standardization=False, tol=1e-4).fit(stored)
+    with temporary_path(examples.sparkSession, "examples") as folder:
+        stored = materialize(examples.select("features", label.alias("label")), folder)
+        count = stored.count()
+        if not count:
+            return None
+        learner.setParams(regParam=prior / count, standardization=False, tol=1e-4)
+        return learner.fit(stored)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from qavault.operators.graph.edges import both_ways
 from qavault.operators.relational import aggregate_apart, stack, top_per_group
-from qavault.plans.selections import answers, each_tag_name, tagged_posts
+from qavault.plans.selections import answers_by_tag
 from qavault.plans.trends.tags import co_occurrences
 from qavault.runtime import materialize, run_together
 
@@ -17,15 +17,8 @@ _SHARDS = 4
 
 def answered_tags(replies: DataFrame, posts: DataFrame) -> DataFrame:
     """How many ``answers`` among ``replies`` each user gave in each tag of the answered posts."""
-    return (
-        answers(replies)
-        .where("owneruserid != 0")
-        .selectExpr("parentid AS postid", "owneruserid AS user_id")
-        .join(tagged_posts(posts), "postid")
-        .select("user_id", each_tag_name())
-        .groupBy("user_id", "tag_name")
-        .agg(F.count("*").alias("answers"))
-    )
+    pairs = answers_by_tag(replies, posts).groupBy("user_id", "tag_name")
+    return pairs.agg(F.count("*").alias("answers"))
 
 
 def recommend_tags(history: DataFrame, posts: DataFrame, places: int = 5) -> DataFrame:

@@ -17,6 +17,7 @@ from qavault.model.site import (
     SAT_TAG,
 )
 from qavault.model.vault import Feed
+from qavault.operators.skew import join_parent
 from qavault.operators.vault import link_rows
 from qavault.plans.loading.readback import business_keys
 from qavault.plans.loading.refresh import load_feeds
@@ -34,7 +35,7 @@ def link_posts_to_tags(warehouse: Warehouse, load_date: datetime) -> None:
             HUB_POST.business_key, F.explode(tag_names("tags")).alias("tagname")
         )
         tags = change.read(SAT_TAG.name).join(business_keys(change, HUB_TAG), HUB_TAG.hash_key)
-        pairs = names.join(tags.select("tagname", HUB_TAG.business_key), "tagname")
+        pairs = join_parent(names, tags.select("tagname", HUB_TAG.business_key), "tagname")
         links = link_rows(LINK_POST_TAG, pairs, moment(load_date), F.lit(POSTS.file_name))
         change.replace(LINK_POST_TAG.name, links)
 

@@ -8,14 +8,16 @@ from qavault.model.exports import DUPLICATE_LINK
 from qavault.operators.graph.components import connected_components
 from qavault.operators.graph.pagerank import pagerank
 from qavault.operators.graph.paths import chain_ends, nearest_goals
-from qavault.operators.relational import keep_known
+from qavault.operators.skew import join_parent
 
 
 def post_edges(links: DataFrame, posts: DataFrame) -> DataFrame:
     """The distinct links from one known post to another. As in the vault, a null end means 0."""
     ends = (or_zero("postid").alias("source"), or_zero("relatedpostid").alias("target"))
-    edges, ids = links.select(*ends).where("source != target").distinct(), posts.select("id")
-    return keep_known(keep_known(edges, "source", ids), "target", ids)
+    edges = links.select(*ends).where("source != target").distinct()
+    for end in ("target", "source"):
+        edges = join_parent(edges, posts.select(F.col("id").alias(end)), end, "left_semi")
+    return edges.select("source", "target")
 
 
 def post_link_components(links: DataFrame, posts: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.operators.graph.communities import communities
-from qavault.operators.graph.components import both_ways
+from qavault.operators.graph.edges import both_ways
 from qavault.operators.relational import aggregate_apart, keep_known, stack
+from qavault.operators.skew import join_parent
 from qavault.plans.selections import answers
 from qavault.runtime import materialize
 
@@ -17,7 +18,7 @@ def user_interactions(users: DataFrame, posts: DataFrame, comments: DataFrame) -
         comments.where("postid != 0").selectExpr("postid AS id", "userid"),
     )
     pairs = (
-        responses.join(posts.select("id", "owneruserid"), "id")
+        join_parent(responses, posts.select("id", "owneruserid"), "id")
         .where("userid != 0 AND owneruserid != 0 AND userid != owneruserid")
         .groupBy(
             F.least("userid", "owneruserid").alias("source"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from qavault.functions.dates import MICROS_PER_SECOND, micros_between, to_seconds
 from qavault.functions.numbers import rounded_mean, wide
+from qavault.operators.skew import join_parent
 from qavault.plans.reports.mart import Mart
 from qavault.plans.reports.options import DEFAULT_LIMIT, Clock, Credit
 
@@ -66,7 +67,7 @@ def fastest_commenters(
     else:
         comments, posts = mart.linked_comments(time), mart.posts("post_key", time, "user_key")
     delays = (
-        comments.join(posts.withColumnRenamed(time, "posted"), "post_key")
+        join_parent(comments, posts.withColumnRenamed(time, "posted"), "post_key")
         .where(F.col(time) > F.col("posted"))
         .select("user_key", micros_between("posted", time).alias("delay"))
     )

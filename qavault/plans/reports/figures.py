@@ -84,23 +84,18 @@ def relationship_counts(mart: Mart) -> DataFrame:
     equals both ``post_comment_links`` and ``actual_comments_with_links``, which counts the
     comments found in hub, satellite and link alike.
     """
-    links = mart.without_dangling(mart.comments("comment_key", "post_key"), "post_key")
+    pair = ("comment_key", "post_key")
+    per_comment = rows_per_key(mart.comments(*pair), pair)
     complete = mart.comments("comment_business_key", "load_date", "post_key")
+    rows, links = F.count("*"), F.sum("row_count")
     counts = side_by_side(
-        mart.users("user_key").agg(F.count("*").alias("user_count")),
+        mart.users("user_key").agg(rows.alias("user_count")),
         _comment_count(mart),
-        mart.posts("post_key").agg(F.count("*").alias("post_count")),
-        links.agg(
-            F.count("*").alias("post_comment_links"),
-            F.count_distinct("comment_key").alias("users_with_comments"),
-        ),
-        mart.comments("text_length").agg(
-            F.count_if(F.col("text_length") > 0).alias("comments_with_text")
-        ),
+        mart.posts("post_key").agg(rows.alias("post_count")),
+        mart.comments("text_length").selectExpr("count_if(text_length > 0) AS comments_with_text"),
+        _linked(mart, per_comment, "post_key", post_comment_links=links, users_with_comments=rows),
         _edit_count(mart).toDF("post_user_links"),
-        mart.without_dangling(complete, "post_key").agg(
-            F.count("*").alias("actual_comments_with_links")
-        ),
+        _linked(mart, complete, "post_key", actual_comments_with_links=rows),
     )
     return counts.select(
         "user_count",
@@ -119,8 +114,14 @@ def _comment_count(mart: Mart) -> DataFrame:
 
 
 def _edit_count(mart: Mart) -> DataFrame:
-    owners = mart.without_dangling(rows_per_key(mart.posts("user_key"), ["user_key"]), "user_key")
-    return owners.agg(or_zero(F.sum("row_count")).alias("total_edits"))
+    return _linked(mart, mart.posts("user_key"), "user_key", total_edits=F.count("*"))
+
+
+def _linked(mart: Mart, rows: DataFrame, pointer: str, **counts: Column) -> DataFrame:
+    """``counts`` over the rows whose pointer does not dangle. Each target is looked up once."""
+    per_target = rows.groupBy(pointer).agg(*(count.alias(name) for name, count in counts.items()))
+    known = mart.without_dangling(per_target, pointer, grouped=True)
+    return known.agg(*(or_zero(F.sum(name)).alias(name) for name in counts))
 
 
 def _score_per(count: str) -> Column:

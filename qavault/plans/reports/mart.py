@@ -29,6 +29,7 @@ from qavault.model.site import AUTHORED_COMMENT_FEED, POST_FEED, TAG_FEED, USER_
 from qavault.model.vault import End, Feed, Hub, Link
 from qavault.operators.cleaning import cleaned
 from qavault.operators.relational import keep_known, latest
+from qavault.operators.skew import join_parent
 from qavault.plans.loading.refresh import is_fully_loaded
 from qavault.runtime import materialize
 from qavault.sources.tables import SiteTables
@@ -60,8 +61,11 @@ class Mart(ABC):
         return build()
 
     @abstractmethod
-    def without_dangling(self, rows: DataFrame, pointer: str) -> DataFrame:
-        """The rows whose ``user_key`` or ``post_key`` exists. A join to its target does as well."""
+    def without_dangling(self, rows: DataFrame, pointer: str, grouped: bool = False) -> DataFrame:
+        """The rows whose ``user_key`` or ``post_key`` exists. A join to its target does as well.
+
+        Say ``grouped`` if no two rows share the pointer, to spare the search for hot keys.
+        """
 
     @abstractmethod
     def _rows(self, feed: Feed, columns: Sequence[str]) -> DataFrame:
@@ -83,7 +87,7 @@ class VaultMart(Mart):
     def __init__(self, vault: Snapshot):
         self.vault = vault
 
-    def without_dangling(self, rows: DataFrame, pointer: str) -> DataFrame:
+    def without_dangling(self, rows: DataFrame, pointer: str, grouped: bool = False) -> DataFrame:
         return rows
 
     def _rows(self, feed: Feed, columns: Sequence[str]) -> DataFrame:
@@ -138,9 +142,11 @@ class ExportMart(Mart):
         self.tables = tables
         self.load_date = load_date
 
-    def without_dangling(self, rows: DataFrame, pointer: str) -> DataFrame:
+    def without_dangling(self, rows: DataFrame, pointer: str, grouped: bool = False) -> DataFrame:
         targets = {"user_key": self.users, "post_key": self.posts}[pointer]
-        return keep_known(rows, pointer, targets(pointer))
+        if grouped:
+            return keep_known(rows, pointer, targets(pointer))
+        return join_parent(rows, targets(pointer), pointer, "left_semi")
 
     def _rows(self, feed: Feed, columns: Sequence[str]) -> DataFrame:
         rows, pointers = self.tables.export(feed.export), _pointers(feed)

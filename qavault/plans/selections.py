@@ -8,6 +8,7 @@ from qavault.functions.tags import tag_names
 from qavault.model.exports import ANSWER, POSTS, QUESTION
 from qavault.operators.cleaning import cleaned
 from qavault.operators.relational import stack
+from qavault.operators.skew import join_parent
 
 
 def questions(posts: DataFrame) -> DataFrame:
@@ -48,6 +49,14 @@ def tagged_posts(posts: DataFrame, *columns: str | Column) -> DataFrame:
     return posts.where("tags != ''").select(F.col("id").alias("postid"), "tags", *columns)
 
 
+def answers_by_tag(replies: DataFrame, posts: DataFrame) -> DataFrame:
+    """The ``user_id`` and ``score`` of each owned answer, once per ``tag_name`` of its parent."""
+    owned = answers(replies).where("owneruserid != 0")
+    rows = owned.selectExpr("parentid AS postid", "owneruserid AS user_id", "score")
+    tagged = join_parent(rows, tagged_posts(posts), "postid")
+    return tagged.select(each_tag_name(), "user_id", "score")
+
+
 def actions(posts: DataFrame, *others: DataFrame) -> DataFrame:
     """The ``userid`` and ``creationdate`` of every post, comment or vote that has both."""
     sources = (posts.withColumnRenamed("owneruserid", "userid"), *others)

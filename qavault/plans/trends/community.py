@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from qavault.functions.dates import in_micros, micros_between, month_number, to_seconds
 from qavault.operators.quantiles import exact_quantiles
-from qavault.operators.relational import aggregate_apart, stack
+from qavault.operators.relational import stack
+from qavault.operators.skew import join_parent
 from qavault.plans.selections import actions, answers, by_month, questions
 from qavault.runtime import materialize
 
@@ -23,8 +24,8 @@ def answer_response_times(posts: DataFrame) -> DataFrame:
     replies = answers(posts).select("parentid", "creationdate").toDF("id", "answered_at")
     delay = micros_between("creationdate", "answered_at")
     first_answer = F.min(F.when(F.col("answered_at") > F.col("creationdate"), delay)).alias("wait")
-    threads = asked.join(replies, "id")
-    waits = materialize(aggregate_apart(threads, ["id", "month_start"], first_answer).drop("id"))
+    threads = join_parent(replies, asked, "id")
+    waits = materialize(threads.groupBy("id", "month_start").agg(first_answer).drop("id"))
 
     counts = (
         stack(asked, waits)

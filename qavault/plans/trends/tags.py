@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from qavault.functions.numbers import or_zero
 from qavault.operators.relational import keep_known, top_per_group
-from qavault.plans.selections import (
-    answers,
-    by_month,
-    each_tag_name,
-    post_tag_names,
-    questions,
-    tagged_posts,
-)
+from qavault.plans.selections import answers_by_tag, by_month, post_tag_names, questions
 
 
 def tag_monthly_trends(posts: DataFrame) -> DataFrame:
@@ -73,11 +66,8 @@ def co_occurrences(posts: DataFrame) -> DataFrame:
 
 def tag_top_answerers(posts: DataFrame, users: DataFrame, places: int = 3) -> DataFrame:
     """Each tag's known users with the best total score for answers, then with the most answers."""
-    replies = answers(posts).where("owneruserid != 0")
     totals = (
-        replies.select(F.col("parentid").alias("postid"), "owneruserid", "score")
-        .join(tagged_posts(questions(posts)), "postid")
-        .select(each_tag_name(), F.col("owneruserid").alias("user_id"), "score")
+        answers_by_tag(posts, questions(posts))
         .groupBy("tag_name", "user_id")
         .agg(F.count("*").alias("answer_count"), F.sum(or_zero("score")).alias("total_score"))
     )

@@ -18,10 +18,12 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Defaults for sessions that the library starts itself. No result depends on them.
+# For the sessions that the library starts, and recommended for others. No result depends on them.
 SESSION_SETTINGS = {
     # Split a hot key in a join even where that costs a later step its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With over 2,000 shuffle partitions Spark records only average block sizes, which hides skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash keys are slow to sort, so join by hash where the partitions are measured as small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM does not compile longer methods.
@@ -92,6 +94,13 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's estimate for ``rows`` is within the session's broadcast limit."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(size) <= settings.autoBroadcastJoinThreshold()
+
+
 class JobPool(ThreadPoolExecutor):
     """Threads that start independent Spark jobs, so that one job's tail leaves no cores idle.
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from qavault.errors import ExportError
 from qavault.functions.columns import ColumnOrName
 from qavault.functions.csv_fields import split_record, unquote
+from qavault.functions.text import present
 from qavault.model.exports import Export
 from qavault.runtime import for_each
 from qavault.sources.csv_splitting import read_records
@@ -107,10 +108,10 @@ def _read_whole(
         lineSep=layout.line_end,
         columnNameOfCorruptRecord=_MISFIT,
     )
-    misfit_fields = split_record(F.btrim(_MISFIT, F.lit(layout.line_end)))
+    misfit_values = _values(F.btrim(_MISFIT, F.lit(layout.line_end)))
     return (
         rows.toDF(*numbered, _MISFIT)
-        .withColumn(f"c{width}", _value_at(misfit_fields, width))
+        .withColumn(f"c{width}", F.get(misfit_values, width))
         .selectExpr(*(f"c{position} AS `{name}`" for name, position in positions.items()))
     )
 
@@ -118,10 +119,11 @@ def _read_whole(
 def _read_split(
     spark: SparkSession, paths: list[str], layout: _Layout, positions: dict[str, int]
 ) -> DataFrame:
-    values = [_value_at("fields", position).alias(name) for name, position in positions.items()]
+    values = [F.get("values", position).alias(name) for name, position in positions.items()]
     records = read_records(spark, paths, layout.line_end)
-    return records.select(split_record("record").alias("fields")).select(values)
+    return records.select(_values("record").alias("values")).select(values)
 
 
-def _value_at(fields: ColumnOrName, position: int) -> Column:
-    return F.nullif(unquote(F.get(fields, position)), F.lit(""))
+def _values(record: ColumnOrName) -> Column:
+    unquoted = F.transform(split_record(record), unquote)
+    return F.transform(unquoted, lambda value: present(value, markers=()))

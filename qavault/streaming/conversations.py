@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from qavault.functions.dates import in_micros, micros_between, to_seconds
 from qavault.operators.relational import distinct_keys, keep_known, stack
+from qavault.operators.skew import join_parent
 from qavault.operators.timeline import merge_sessions
 from qavault.runtime import run_together
 from qavault.sources.warehouse import Transaction, Warehouse
@@ -41,13 +42,12 @@ def match_quick_comments(
         new_comments = batch.where("comment_id IS NOT NULL").drop("posted")
         post_times = stack(change.read(POST_TIMES_TABLE), new_posts)
         undecided = stack(change.read(WAITING_TABLE), new_comments)
+        timed = join_parent(undecided, post_times.selectExpr("*", "true known"), "post_id", "left")
         delay = micros_between("posted", "creationdate")
-        quick = (
-            undecided.join(post_times, "post_id")
-            .where(delay.between(1, in_micros(within)))
-            .select("comment_id", "post_id", "userid", to_seconds(delay).alias("response_seconds"))
+        quick = timed.where(delay.between(1, in_micros(within))).select(
+            "comment_id", "post_id", "userid", to_seconds(delay).alias("response_seconds")
         )
-        waiting = undecided.join(post_times, "post_id", "left_anti")
+        waiting = timed.where("known IS NULL").select(undecided.columns)
         run_together(
             change.spark,
             lambda: change.append(QUICK_COMMENTS_TABLE, quick),

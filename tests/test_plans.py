@@ -1,6 +1,7 @@
 """The shape of physical plans: what would hurt on a cluster although it passes on a laptop."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from qavault.cli import all_queries
 from qavault.model.site import LINK_POST_VOTE, VOTE_FEED
 from qavault.operators.relational import aggregate_apart
+from qavault.operators.skew import join_parent
 from qavault.operators.vault import linkable_pairs
 from qavault.plans.reports.batch import standard_reports
 from qavault.plans.reports.mart import VaultMart
@@ -39,7 +41,10 @@ def columns_read(plan):
 def test_plans_stay_distributed_and_in_the_jvm(spark, tiny_dir, configure, plan_of, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(all_queries()[name](spark, tiny_dir))
-    assert not re.search("Cartesian|Broadcast|Python|InPandas|ExistingRDD", plan)
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas|ExistingRDD", plan)
+    # Nothing but the bounded list of hot keys is broadcast whatever its size.
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput.*", plan)
+    assert all("pieces" in broadcast for broadcast in broadcasts)
     unpartitioned_window = r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
     assert not re.search(unpartitioned_window, plan)
     assert "body" not in columns_read(plan)
@@ -71,14 +76,27 @@ def hot_votes(spark, configure):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    return spark.range(90_000).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 1, id) AS postid")
+    numbers = spark.range(90_000, numPartitions=24)
+    return numbers.selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 1, id) AS postid")
 
 
-def test_a_hot_post_is_split_when_links_are_loaded(spark, hot_votes, plan_of):
-    hub = spark.range(50_000).toDF("post_business_key")
+def test_a_hot_post_is_split_when_links_are_loaded(spark, hot_votes, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    hub = spark.range(90_000).toDF("post_business_key")
     pairs = linkable_pairs(VOTE_FEED, LINK_POST_VOTE, hot_votes, lambda name: hub)
-    pairs.collect()
-    assert "skew=true" in plan_of(pairs)
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 9_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, hot_votes, how):
+    null_or_dangling = "CASE pmod(id, 9) WHEN 0 THEN NULL WHEN 1 THEN -5 ELSE postid END"
+    votes = hot_votes.withColumn("postid", F.expr(null_or_dangling))
+    posts = spark.range(50_000).selectExpr("id AS postid", "-id AS score")
+    salted, plain = join_parent(votes, posts, "postid", how), votes.join(posts, "postid", how)
+    assert salted.columns == plain.columns
+    assert Counter(salted.collect()) == Counter(plain.collect())
 
 
 def test_an_aggregate_next_to_a_join_does_not_keep_a_hot_key_whole(hot_votes, plan_of):
