@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from qavault.operators.graph.edges import both_ways, relabel
 from qavault.operators.relational import aggregate_apart
+from qavault.operators.skew import join_parent
 from qavault.runtime import materialize, temporary_path
 
 
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             labels = onward.select("node", F.coalesce("final", "leader").alias("leader"))
         labels = materialize(labels)
     totals = (F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(aggregate_apart(labels, ["leader"], *totals), "leader").drop("leader")
+    return join_parent(labels, labels.groupBy("leader").agg(*totals), "leader").drop("leader")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """The scheduled runs that store reports as tables for dashboards.
 
-A run reads one snapshot of the vault and publishes all of its tables in one step, so a dashboard
-never mixes two loads, and a report that fails leaves all earlier reports in place.
+A run reads one snapshot of the vault and publishes all of its tables in one step. So the reports
+agree with each other, and one that fails leaves all earlier reports in place.
 """
 
 from collections.abc import Callable
