@@ -25,7 +25,7 @@ from qavault.plans.loading.refresh import refresh_vault
 from qavault.plans.metrics.batch import store_metrics
 from qavault.plans.reports.batch import materialize_reports, refresh_dashboard
 from qavault.plans.reports.options import DEFAULT_LIMIT
-from qavault.runtime import build_session
+from qavault.runtime import build_session, for_each
 from qavault.sources.database import Database
 from qavault.sources.tables import SiteTables
 from qavault.sources.warehouse import Snapshot, Warehouse
@@ -100,6 +100,15 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return row_counts(Warehouse(spark, args.vault).snapshot()).orderBy("table_name")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the tables' small files, and print the files that are no longer in use."""
+    warehouse = Warehouse(spark, args.vault)
+    with warehouse.transaction() as change:
+        for_each(spark, change.compact, change.tables())
+    for path in warehouse.unused_files():
+        print(path)
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the stored vault's constraints, and fail if any is violated."""
     vault = Warehouse(spark, args.vault).snapshot()
@@ -159,6 +168,7 @@ _COMMANDS = {
     "create": (_create, "vault"),
     "reset": (_reset, "vault"),
     "tables": (_tables, "vault"),
+    "compact": (_compact, "vault"),
     "audit": (_audit, "vault"),
     "reports": (_reports, "vault output limit"),
     "dashboard": (_dashboard, "source vault output load-date limit"),

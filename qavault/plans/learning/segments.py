@@ -53,8 +53,9 @@ def segment_users(counts: DataFrame, segments: int = 4) -> DataFrame:
             return learner.fit(points)
 
         model = min(for_each(spark, fit, SEEDS), key=lambda fitted: fitted.summary.trainingCost)
-    levels = [center.sum() for center in model.clusterCenters()]
-    by_level = sorted(range(len(levels)), key=levels.__getitem__)
+        level = F.sum(sum(map(F.log1p, COUNTS)) * F.col("users")) / F.sum("users")
+        clusters = model.transform(points).groupBy("prediction").agg(level.alias("level")).collect()
+    by_level = [row.prediction for row in sorted(clusters, key=lambda row: row.level)]
     segment = (F.array_position(F.lit(by_level), F.col("prediction")) - 1).cast("int")
     return model.transform(_with_point(counts)).select(*counts.columns, segment.alias("segment"))
 

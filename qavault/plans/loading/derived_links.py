@@ -21,6 +21,7 @@ from qavault.operators.skew import join_parent
 from qavault.operators.vault import link_rows
 from qavault.plans.loading.readback import business_keys
 from qavault.plans.loading.refresh import load_feeds
+from qavault.runtime import materialize, temporary_path
 from qavault.sources.warehouse import Warehouse
 
 
@@ -29,13 +30,15 @@ def link_posts_to_tags(warehouse: Warehouse, load_date: datetime) -> None:
 
     A name that no stored tag has gives no link; one that two tags share gives two.
     """
-    with warehouse.transaction() as change:
+    with temporary_path(warehouse.spark, "tags") as folder, warehouse.transaction() as change:
         posts = change.read(SAT_POST.name).where("tags != ''").select(HUB_POST.hash_key, "tags")
         names = posts.join(business_keys(change, HUB_POST), HUB_POST.hash_key).select(
             HUB_POST.business_key, F.explode(tag_names("tags")).alias("tagname")
         )
         tags = change.read(SAT_TAG.name).join(business_keys(change, HUB_TAG), HUB_TAG.hash_key)
-        pairs = join_parent(names, tags.select("tagname", HUB_TAG.business_key), "tagname")
+        # Stored, because the planner takes any join's result for huge and would not broadcast it.
+        tags = materialize(tags.select("tagname", HUB_TAG.business_key), folder)
+        pairs = join_parent(names, tags, "tagname")
         links = link_rows(LINK_POST_TAG, pairs, moment(load_date), F.lit(POSTS.file_name))
         change.replace(LINK_POST_TAG.name, links)
 

@@ -48,6 +48,7 @@ def test_single_exports_and_the_options_of_queries(spark, run, odd_dir, tmp_path
     loaded = run("load", only="tags.csv", source=odd_dir, vault=vault, load_date="2024-01-01")
     assert "|hub_tag|25|" in loaded and "|hub_user|0|" in loaded
     run("run", "post_upsert", source=odd_dir, location=vault, deliveries=1)
+    assert "/current_posts/" in run("compact", vault=vault)
     assert "|current_posts|88|" in run("tables", vault=vault)
 
 

@@ -10,11 +10,12 @@ from qavault.cli import all_queries
 from qavault.model.site import LINK_POST_VOTE, VOTE_FEED
 from qavault.operators.relational import aggregate_apart
 from qavault.operators.skew import join_parent
+from qavault.operators.timeline import periods
 from qavault.operators.vault import linkable_pairs
 from qavault.plans.reports.batch import standard_reports
 from qavault.plans.reports.mart import VaultMart
 
-# Queries that are one lazy plan from their tables to their result.
+# Queries whose result is one plan over their tables.
 LAZY = [
     *standard_reports(),
     "audit_unique", "audit_references", "audit_link_coverage", "audit_columns",
@@ -33,6 +34,10 @@ def plan_of(capsys):
     return explain
 
 
+def partition_sizes(frame):
+    return [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def columns_read(plan):
     return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
 
@@ -84,7 +89,7 @@ def test_a_hot_post_is_split_when_links_are_loaded(spark, hot_votes, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     hub = spark.range(90_000).toDF("post_business_key")
     pairs = linkable_pairs(VOTE_FEED, LINK_POST_VOTE, hot_votes, lambda name: hub)
-    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = partition_sizes(pairs)
     assert sum(sizes) == 90_000
     assert max(sizes) < 9_000
 
@@ -99,6 +104,18 @@ def test_salting_changes_no_result(spark, hot_votes, how):
     assert Counter(salted.collect()) == Counter(plain.collect())
 
 
+def test_no_task_gets_all_versions_of_a_hot_key(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"})
+    versions = spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, -1, id) AS key",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL '2' MINUTE AS time",
+        "id AS value",
+    )
+    sizes = partition_sizes(periods(versions, "key", "time", ["value"]))
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 4_500
+
+
 def test_an_aggregate_next_to_a_join_does_not_keep_a_hot_key_whole(hot_votes, plan_of):
     totals = aggregate_apart(hot_votes, ["postid"], F.count("*").alias("votes"))
     again = aggregate_apart(hot_votes.join(totals, "postid"), ["postid"], F.max("id").alias("id"))
