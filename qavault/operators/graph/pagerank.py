@@ -54,6 +54,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
             if block.where(F.abs("residual") > allowed_residual).isEmpty():
                 break
             if len(blocks) == 2:
+                # Only nodes that long paths lead to are left, and no other will ever come back.
                 shares = materialize(keep_known(shares, "source", block.select("node")), folder)
             for _ in range(BLOCK):
                 block = _pass_on(block, shares)

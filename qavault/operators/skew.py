@@ -16,10 +16,10 @@ PROBE_FRACTION = 0.01
 def join_parent(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``rows.join(parents, key, how)`` for an inner, left, semi or anti join.
 
-    Unless ``parents`` is small enough to be broadcast, the rows of each hot key are dealt out to
+    Unless either side is small enough to be broadcast, the rows of each hot key are dealt out to
     several partitions, and only their parent is copied to each of those.
     """
-    if will_be_broadcast(parents):
+    if will_be_broadcast(parents) or will_be_broadcast(rows):
         return rows.join(parents, key, how)
     # Stored, so that both sides are sure to agree on it.
     hot = F.broadcast(materialize(_hot_keys(rows, key)))

@@ -30,7 +30,7 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load or a report run generates several hundred classes, and iterative jobs reuse theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording each expression's call site triples the time that building a plan takes.
+    # Recording each expression's call site takes several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

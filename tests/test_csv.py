@@ -14,7 +14,7 @@ from qavault.sources import csv_files
 from tests.support.compare import in_order, rows_of
 from tests.support.sites import write_csv
 
-AWKWARD = ["a", '"', ",", "\\", "\n", "\r", "\r\n", " ", "\0", "﻿", "#", "\U0001f600", "\x85"]
+AWKWARD = ["a", '"', ",", "\\", "\n", "\r", "\r\n", " ", "\0", "\ufeff", "#", "\U0001f600", "\x85"]
 BADGE_HEADER = "Id,UserId,Name,Date\n"
 
 
@@ -50,7 +50,7 @@ def test_any_text_survives_character_for_character(warehouse, tmp_path, reader,
 def test_each_file_is_bound_by_its_own_header(warehouse, tmp_path, reader):
     folder = tmp_path / "badges.csv"
     (folder / "later").mkdir(parents=True)
-    (folder / "a.csv").write_text("﻿" + BADGE_HEADER + "1,7.0,NA,2024-01-02\n\n2,8")
+    (folder / "a.csv").write_text("\ufeff" + BADGE_HEADER + "1,7.0,NA,2024-01-02\n\n2,8")
     (folder / "b [1].csv").write_bytes(b'"Date",Note,Name,UserId,Id\r\n,x,Gold,9,3\r\n')
     (folder / "later/c.csv.gz").write_bytes(gzip.compress(f"{BADGE_HEADER}4,,Tin,".encode()))
     (folder / "only-header.csv").write_text(BADGE_HEADER)
@@ -91,6 +91,21 @@ def test_a_faulty_export_is_refused(warehouse, tmp_path, reader, text, complaint
     assert warehouse.snapshot().tables() == []
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_every_surplus_field_is_found_in_long_records(warehouse, tmp_path, reader, line_end):
+    long_name = '"' + 'a ""b"", c\n' * 300 + '"'
+    endings = [",,extra", ",", ""] * 10
+    lines = [BADGE_HEADER.strip(), *(f"1,1,{long_name}{ending}" for ending in endings)]
+    with pytest.raises(ExportError, match="has 10 bad records"):
+        stage_text(warehouse, tmp_path, BADGES, line_end.join(lines))
+
+
+def test_unknown_columns_may_have_any_name(warehouse, tmp_path, reader):
+    for extra in ("a.b,`c`", ",", "name,NAME"):
+        staged = stage_text(warehouse, tmp_path, BADGES, f"{extra},{BADGE_HEADER}x,y,1,2,Gold,")
+        assert rows_of(staged) == [(1, 2, "Gold", None)]
+
+
 def test_a_stray_quote_never_merges_records(warehouse, tmp_path, reader):
     text = BADGE_HEADER + '1,1,5" disk,\n2,1,8" disk,\n'
     if reader == "whole":

@@ -50,7 +50,7 @@ def test_text_is_filled_then_stripped_then_cut_by_code_point(spark):
         WHITE_SPACE: "",
         "\t\xa0ab cd": "ab ",
         "ab\U0001f600\U0001f600": "ab\U0001f600",
-        "​x": "​x",
+        "\u200bx": "\u200bx",
     }
     assert_gives(spark, clean_text("a", 3, fill="0"), "a string", cases.items())
 
