@@ -15,6 +15,8 @@ from qavault.runtime import materialize, temporary_path
 CUTOFF = datetime(2023, 1, 1)
 
 HASH_BUCKETS = 2**12
+# Each iteration reads all examples, and later ones no longer improve held-out accuracy.
+MAX_ITERATIONS = 25
 
 
 def split_at(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -52,5 +54,5 @@ def fit_ridge(learner: Estimator, examples: DataFrame, label: Column, prior: flo
         count = stored.count()
         if not count:
             return None
-        learner.setParams(regParam=prior / count, standardization=False, tol=1e-4)
+        learner.setParams(regParam=prior / count, standardization=False, maxIter=MAX_ITERATIONS)
         return learner.fit(stored)

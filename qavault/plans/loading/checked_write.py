@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from qavault.errors import ConstraintError
 from qavault.model.vault import Hub, VaultTable
 from qavault.operators.constraints import column_violations
-from qavault.sources.warehouse import Transaction, Warehouse
+from qavault.sources.warehouse import Warehouse
 
 
 def replace_checked(warehouse: Warehouse, table: VaultTable, rows: DataFrame) -> int:
@@ -16,21 +16,18 @@ def replace_checked(warehouse: Warehouse, table: VaultTable, rows: DataFrame) ->
     and leaves the stored table as it was.
     """
     with warehouse.transaction() as change:
-        return write_checked(change, table, rows)
+        change.replace(table.name, rows)
+        # Checking the written files computes ``rows`` once, and what passes is what is kept.
+        return check_constraints(table, change.read(table.name))
 
 
-def write_checked(change: Transaction, table: VaultTable, rows: DataFrame) -> int:
-    """:func:`replace_checked` as part of a transaction, which the error must be left to end.
-
-    The check reads the written files, so ``rows`` is computed once and what passes is what stays.
-    """
-    change.replace(table.name, rows)
+def check_constraints(table: VaultTable, rows: DataFrame) -> int:
+    """The number of ``rows``. Raises :class:`ConstraintError` if they are not fit for ``table``."""
     # A hub's hash key follows from its business key, which is a quarter of the bytes to shuffle.
     key = [table.business_key] if isinstance(table, Hub) else table.primary_key
     is_invalid = F.expr(" OR ".join(column_violations(table.columns).values()))
     found = (
-        change.read(table.name)
-        .groupBy(*key)
+        rows.groupBy(*key)
         .agg(F.count("*").alias("rows"), F.count_if(is_invalid).alias("invalid"))
         .selectExpr("sum(rows) rows", "sum(invalid) invalid", "count_if(rows > 1) repeated")
         .first()

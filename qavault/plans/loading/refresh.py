@@ -1,8 +1,8 @@
 """The full refresh: exports in, hubs, links and satellites out.
 
-All hubs are written and checked first, then all satellites and links. Each feed's tables become
-visible together, after those of the feeds it points to. Attributes, which are most of the bytes,
-are never shuffled.
+All hubs are written first, then all satellites and links. Once every hub has passed its checks,
+each feed's tables become visible together, after those of the feeds it points to. Attributes,
+which are most of the bytes, are never shuffled.
 """
 
 import hashlib
@@ -27,7 +27,7 @@ from qavault.model.site import (
 from qavault.model.vault import Feed, Link, Satellite
 from qavault.operators.relational import stack
 from qavault.operators.vault import hub_rows, link_rows, linkable_pairs, satellite_rows
-from qavault.plans.loading.checked_write import write_checked
+from qavault.plans.loading.checked_write import check_constraints
 from qavault.plans.loading.lifecycle import create_vault, reset_vault, row_counts, verify_vault
 from qavault.plans.loading.staging import stage_csv
 from qavault.runtime import JobPool, for_each, temporary_path
@@ -132,7 +132,7 @@ def load_feeds(
 
         def write_hub(feed: Feed) -> None:
             rows = hub_rows(feed.hub, keys[feed], feed.key, loaded_at, F.lit(feed.source))
-            logger.info("%s: %d rows", feed.hub.name, write_checked(change, feed.hub, rows))
+            change.replace(feed.hub.name, rows)
 
         def write_dependent(feed: Feed, table: Satellite | Link) -> None:
             if isinstance(table, Satellite):
@@ -142,11 +142,15 @@ def load_feeds(
                 rows = link_rows(table, pairs, loaded_at, F.lit(feed.source))
             change.replace(table.name, rows)
 
-        list(pool.map(write_hub, [feed for feed in sources if feed.hub]))
+        hubs = {feed.hub: feed for feed in sources if feed.hub}
+        list(pool.map(write_hub, hubs.values()))
+        checks = {hub: pool.submit(check_constraints, hub, change.read(hub.name)) for hub in hubs}
         writes = {
             feed: [pool.submit(write_dependent, feed, table) for table in feed.dependents]
             for feed in sources
         }
+        for hub, check in checks.items():
+            logger.info("%s has %d rows", hub.name, check.result())
         for feed, pending in writes.items():
             for write in pending:
                 write.result()

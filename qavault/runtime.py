@@ -114,6 +114,10 @@ class JobPool(ThreadPoolExecutor):
     def submit(self, job: Callable[..., Result], /, *args: Any, **kwargs: Any) -> Future[Result]:
         return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)
 
+    def __exit__(self, error_type, error, traceback) -> None:
+        """Wait for the running jobs. After a failure, start no more."""
+        self.shutdown(cancel_futures=error is not None)
+
 
 def for_each(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]

@@ -63,6 +63,11 @@ def test_reports_on_the_vault_read_only_what_they_need(small_vault, plan_of):
     assert not {"body", "aboutme", "source"} & set().union(*read.values())
 
 
+def test_the_code_that_types_a_wide_record_is_short_enough_to_compile(spark, tiny_dir, plan_of):
+    code = plan_of(all_queries()["csv_coerce_post_values"](spark, tiny_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, tiny_dir, plan_of):
     queries = all_queries()
     assert "TakeOrderedAndProject" in plan_of(queries["tag_engagement"](spark, tiny_dir))
