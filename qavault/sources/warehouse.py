@@ -217,12 +217,14 @@ def _checked(name: str) -> str:
 class Warehouse:
     """A folder of tables for any number of readers and one writing application at a time."""
 
+    # Shared, since jobs of one application may each open the same folder for themselves.
+    _publishing = threading.Lock()
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.files = Files(spark)
         self._last_seen = 0
-        self._publishing = threading.Lock()
 
     def snapshot(self) -> Snapshot:
         """All tables as they are now."""

@@ -12,6 +12,7 @@ from qavault.errors import (
     DeclarationError,
     MissingTableError,
 )
+from qavault.runtime import for_each
 from qavault.sources.warehouse import FEW_FILES, Warehouse
 from tests.support.compare import rows_of
 
@@ -95,6 +96,12 @@ def test_the_slower_of_two_writers_to_one_table_fails(spark, warehouse):
     assert warehouse.read("mine").count() == 3
 
 
+def test_jobs_that_open_one_folder_separately_lose_no_commit(spark, warehouse):
+    names = [f"table_{number:02}" for number in range(24)]
+    for_each(spark, lambda name: Warehouse(spark, warehouse.location).create(name, "a int"), names)
+    assert warehouse.snapshot().tables() == names
+
+
 def test_the_newest_of_many_manifests_is_found(spark, warehouse):
     for count in range(1, 20):
         warehouse.create(f"table_{count}", "a int")
