@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.operators.graph.edges import both_ways, relabel
-from qavault.operators.relational import aggregate_apart, stack
+from qavault.operators.relational import stack
+from qavault.operators.skew import HotKeys, join_parent
 from qavault.runtime import materialize, temporary_path
 
 SWEEPS_PER_LEVEL = 3
@@ -28,6 +29,7 @@ class _Level:
 
     nodes: DataFrame
     edges: DataFrame
+    hubs: HotKeys
     total: int
     modularity: float
 
@@ -51,7 +53,7 @@ def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
             level, gain = merged, merged.modularity - level.modularity
             if gain > 0:
                 moves = members.selectExpr("node AS community", "community AS merged")
-                moved = labels.join(moves, "community")
+                moved = join_parent(labels, moves, "community")
                 labels = moved.selectExpr("node", "strength", "merged AS community")
         # Merged nodes could only move together. Those that were merged wrongly now get to leave.
         labels = _sweep(materialize(labels, folder), graph, range(1, 1 + FINAL_SWEEPS), folder)
@@ -67,40 +69,40 @@ def _store_level(nodes: DataFrame, edges: DataFrame, folder: str) -> _Level:
     sums = (F.sum("strength"), F.sum(F.pow("strength", 2)), F.sum("weight"))
     total, squares, between = stack(nodes, edges).agg(*sums).first()
     modularity = 1 - (between or 0) / total - squares / total**2 if total else 0
-    return _Level(nodes, edges, total, modularity)
+    return _Level(nodes, edges, HotKeys(edges, "source"), total, modularity)
 
 
 def _merge(members: DataFrame, level: _Level, folder: str) -> _Level:
-    between = relabel(level.edges, members.select("node", "community"))
+    between = relabel(level.edges, members.select("node", "community"), level.hubs)
     edges = between.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
     return _store_level(_volumes(members).toDF("node", "strength"), edges, folder)
 
 
 def _sweep(members: DataFrame, level: _Level, sweeps: range, folder: str) -> DataFrame:
     for sweep in sweeps:
-        members = materialize(_move(members, level.edges, level.total, sweep), folder)
+        members = materialize(_move(members, level, sweep), folder)
     return members
 
 
 def _volumes(members: DataFrame) -> DataFrame:
-    return aggregate_apart(members, ["community"], F.sum("strength").alias("volume"))
+    return members.groupBy("community").agg(F.sum("strength").alias("volume"))
 
 
-def _move(members: DataFrame, edges: DataFrame, total: int, sweep: int) -> DataFrame:
+def _move(members: DataFrame, level: _Level, sweep: int) -> DataFrame:
     """Move nodes, all at once, to the community where they add most to modularity."""
-    neighbours = edges.join(members.selectExpr("node AS target", "community"), "target")
+    targets = members.selectExpr("node AS target", "community")
+    neighbours = level.hubs.join(level.edges, targets, "target")
     own = members.withColumn("weight", F.lit(0))
     ties = (
         stack(neighbours.withColumnRenamed("source", "node"), own)
         .groupBy("node", "community")
         .agg(F.sum("weight").alias("weight"))
     )
-    options = ties.join(_volumes(members), "community").join(
-        members.withColumnRenamed("community", "current"), "node"
-    )
+    options = HotKeys(members, "community").join(ties, _volumes(members), "community")
+    options = level.hubs.join(options, members.withColumnRenamed("community", "current"), "node")
     strength, stays = F.col("strength"), F.col("community") == F.col("current")
     others_volume = F.col("volume") - F.when(stays, strength).otherwise(0)
-    gain = F.col("weight") - strength * (others_volume / total)
+    gain = F.col("weight") - strength * (others_volume / level.total)
     best = F.max(F.struct(gain, stays, "volume", "community")).alias("best")
     # Neighbours that move at once could swap places for ever. So at first a node moves only if its
     # choice is stronger than itself, and later a different quarter of the nodes sits out each time.
@@ -109,5 +111,5 @@ def _move(members: DataFrame, edges: DataFrame, total: int, sweep: int) -> DataF
     else:
         moves = F.pmod(F.xxhash64("node"), 4) != sweep % 4
     chosen = F.when(moves, F.col("best.community")).otherwise(F.col("current"))
-    choices = aggregate_apart(options, ["node", "strength", "current"], best)
+    choices = options.groupBy("node", "strength", "current").agg(best)
     return choices.select("node", "strength", chosen.alias("community"))

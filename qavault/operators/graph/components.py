@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.operators.graph.edges import both_ways, relabel
-from qavault.operators.relational import aggregate_apart
-from qavault.operators.skew import join_parent
+from qavault.operators.skew import HotKeys, join_parent
 from qavault.runtime import materialize, temporary_path
 
 
@@ -19,29 +18,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with temporary_path(edges.sparkSession, "components") as folder:
         edges, levels = materialize(edges, folder), []
         while not levels or not edges.isEmpty():
-            leaders = materialize(_leaders(both_ways(edges), seed=len(levels)), folder)
+            hubs = HotKeys(both_ways(edges), "target")
+            leaders = materialize(_leaders(both_ways(edges), hubs, seed=len(levels)), folder)
             levels.append(leaders)
             undirected = ("least(source, target) AS source", "greatest(source, target) AS target")
-            contracted = relabel(edges, leaders).selectExpr(*undirected).distinct()
+            contracted = relabel(edges, leaders, hubs).selectExpr(*undirected).distinct()
             edges = materialize(contracted, folder)
 
         # Smallest level first. A leader that is absent from the next level had no edges left.
         labels = levels.pop()
         for leaders in reversed(levels):
-            onward = leaders.join(labels.toDF("leader", "final"), "leader", "left")
+            onward = join_parent(leaders, labels.toDF("leader", "final"), "leader", "left")
             labels = onward.select("node", F.coalesce("final", "leader").alias("leader"))
         labels = materialize(labels)
     totals = (F.min("node").alias("component"), F.count("*").alias("size"))
     return join_parent(labels, labels.groupBy("leader").agg(*totals), "leader").drop("leader")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """For each node, the node within two edges of it that comes first in a random order."""
 
     def first_candidate(rows: DataFrame) -> DataFrame:
         first = F.min_by("candidate", F.xxhash64("candidate", F.lit(seed)))
-        return aggregate_apart(rows, ["source"], first.alias("first"))
+        return rows.groupBy("source").agg(first)
 
     adjacent = edges.select("source", F.explode(F.array("source", "target")).alias("candidate"))
     near = first_candidate(adjacent).toDF("target", "candidate")
-    return first_candidate(edges.join(near, "target")).toDF("node", "leader")
+    return first_candidate(hubs.join(edges, near, "target")).toDF("node", "leader")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from qavault.operators.skew import HotKeys
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge together with its reverse."""
@@ -9,9 +11,9 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.selectExpr("target AS source", "source AS target", *others))
 
 
-def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def relabel(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
     """The edges with both ends mapped through a frame of (node, label), without self loops."""
     for end in ("source", "target"):
-        joined = edges.join(labels.toDF(end, "label"), end)
+        joined = hubs.join(edges, labels.toDF(end, "label"), end)
         edges = joined.drop(end).withColumnRenamed("label", end)
     return edges.where("source != target")

@@ -15,7 +15,8 @@ fraction ``e`` of itself.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qavault.operators.relational import aggregate_apart, keep_known, stack
+from qavault.operators.relational import stack
+from qavault.operators.skew import HotKeys
 from qavault.runtime import materialize, temporary_path
 
 BLOCK = 6
@@ -34,7 +35,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
         ends = stack(*(edges.select(F.col(end).alias("node"), end) for end in ("source", "target")))
         degrees = (F.count("source").alias("out_degree"), F.count("target").alias("in_degree"))
         nodes = materialize(ends.groupBy("node").agg(*degrees), folder)
-        shares = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
+        hubs = HotKeys(edges, "source")
+        shares = hubs.join(edges, nodes.withColumnRenamed("node", "source"), "source").select(
             "source", "target", (F.lit(damping) / F.col("out_degree")).alias("share")
         )
         shares = materialize(shares, folder)
@@ -44,7 +46,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
         ones = nodes.selectExpr("node", "1d AS gain", "0d AS residual")
         block = nodes.selectExpr("node", "0d AS gain", "1d AS residual")
         for _ in range(BLOCK):
-            block = _pass_on(block, shares, ones)
+            block = _pass_on(block, shares, hubs, ones)
         block = block.withColumn("residual", (F.col("residual") - decay) / (1 - decay))
 
         blocks = []
@@ -55,9 +57,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
                 break
             if len(blocks) == 2:
                 # Only nodes that long paths lead to are left, and no other will ever come back.
-                shares = materialize(keep_known(shares, "source", block.select("node")), folder)
+                left = block.selectExpr("node AS source")
+                shares = materialize(hubs.join(shares, left, "source", "left_semi"), folder)
             for _ in range(BLOCK):
-                block = _pass_on(block, shares)
+                block = _pass_on(block, shares, hubs)
 
         rest = block.withColumn("gain", F.col("gain") * decay / (1 - decay))
         sums = (F.max("in_degree").alias("in_degree"), F.sum("gain").alias("rank"))
@@ -65,10 +68,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     return totals.withColumn("rank", F.col("rank") / totals.agg(F.avg("rank")).scalar())
 
 
-def _pass_on(block: DataFrame, shares: DataFrame, *additions: DataFrame) -> DataFrame:
-    """Multiply ``gain`` and ``residual`` by ``M``, and add any ``additions``."""
-    passed = shares.join(block.withColumnRenamed("node", "source"), "source").selectExpr(
+def _pass_on(block: DataFrame, shares: DataFrame, hubs: HotKeys, *extra: DataFrame) -> DataFrame:
+    """Multiply ``gain`` and ``residual`` by ``M``, and add any ``extra`` rows."""
+    passed = hubs.join(shares, block.withColumnRenamed("node", "source"), "source").selectExpr(
         "target AS node", "gain * share AS gain", "residual * share AS residual"
     )
     sums = (F.sum("gain").alias("gain"), F.sum("residual").alias("residual"))
-    return aggregate_apart(stack(passed, *additions), ["node"], *sums)
+    return stack(passed, *extra).groupBy("node").agg(*sums)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qavault.functions.numbers import or_zero, wide
-from qavault.operators.relational import aggregate_apart, stack
+from qavault.operators.relational import stack
+from qavault.operators.skew import HotKeys, join_parent
 from qavault.runtime import materialize, temporary_path
 
 
@@ -20,7 +21,7 @@ def chain_ends(edges: DataFrame) -> DataFrame:
         unfinished, progress = chains.count(), True
         while unfinished and progress:
             onward = chains.select(F.col("source").alias("end"), F.struct("*").alias("next"))
-            looked_up = chains.where("NOT done").join(onward, "end", "left")
+            looked_up = join_parent(chains.where("NOT done"), onward, "end", "left")
             jumped = looked_up.select(
                 "source",
                 "target",
@@ -77,19 +78,18 @@ def _extend(routes: DataFrame) -> DataFrame:
     beat their source's best arrival are dropped.
     """
     is_open, source = ~F.col("arrived"), F.col("source")
-    nodes = aggregate_apart(
-        routes,
-        ["source"],
+    summary = F.struct(
         F.min(F.when(~is_open, _way())).alias("best"),
         F.count_if(is_open).alias("ways"),
         F.min(F.when(is_open, _way())).alias("first"),
         F.max(F.when(is_open, _way())).alias("last"),
-    ).select("source", F.struct("best", "ways", "first", "last").alias("node"))
-    promising = (
-        routes.where(is_open)
-        .join(nodes.toDF("source", "here"), "source")
-        .where(F.isnull("here.best") | (F.col("hops") < F.col("here.best.hops")))
-        .join(nodes.toDF("target", "there"), "target")
+    )
+    nodes = routes.groupBy("source").agg(summary)
+    open_routes = routes.where(is_open)
+    started = join_parent(open_routes, nodes.toDF("source", "here"), "source")
+    shorter = started.where("here.best IS NULL OR hops < here.best.hops")
+    promising = HotKeys(open_routes, "target").join(
+        shorter, nodes.toDF("target", "there"), "target"
     )
     known_ways = F.array_distinct(F.array("there.first", "there.last"))
     onward = F.filter(known_ways, lambda way: way["target"] != source)

@@ -4,40 +4,63 @@ Adaptive execution splits a hot key only if it sees it, and by default it does n
 has more than 2,000 partitions. The largest joins therefore do not rely on it.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.runtime import materialize, will_be_broadcast
 
-# The share of rows that is looked at to find hot keys. It steers the join and never its result.
+# The share of rows that is looked at to find hot keys. It steers a join and never its result.
 PROBE_FRACTION = 0.01
 
 
-def join_parent(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """``rows.join(parents, key, how)`` for an inner, left, semi or anti join.
+class HotKeys:
+    """The values of one column that would overfill a shuffle partition.
 
-    Unless either side is small enough to be broadcast, the rows of each hot key are dealt out to
-    several partitions, and only their parent is copied to each of those.
-    """
-    if will_be_broadcast(parents) or will_be_broadcast(rows):
-        return rows.join(parents, key, how)
-    # Stored, so that both sides are sure to agree on it.
-    hot = F.broadcast(materialize(_hot_keys(rows, key)))
-    pieces = F.coalesce("pieces", F.lit(1))
-    # Unlike a random number, a row's partition is the same when a lost task is run again.
-    dealt = rows.join(hot, key, "left").withColumn("piece", F.spark_partition_id() % pieces)
-    each_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    copies = parents.join(hot, key, "left").withColumn("piece", each_piece)
-    return dealt.drop("pieces").join(copies.drop("pieces"), [key, "piece"], how).drop("piece")
-
-
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that would overfill a shuffle partition, with the ``pieces`` that each needs.
-
-    There cannot be more of them than there are partitions, whatever the size of the data.
+    They are looked for at most once, and only if a join needs them. So one instance can serve all
+    joins whose keys are spread like this column, such as those of an iteration over one graph.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    pieces = F.ceil(share * partitions).cast("int").alias("pieces")
-    return counts.select(key, pieces).where("pieces > 1")
+
+    def __init__(self, rows: DataFrame, column: str):
+        self._rows = rows
+        self._column = column
+
+    def join(self, rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """``rows.join(parents, key, how)`` for an inner, left, semi or anti join.
+
+        Unless either side is small enough to be broadcast, the rows of each hot key are dealt out
+        to several partitions, and only their parent is copied to each of those.
+        """
+        if self._rows_are_few or will_be_broadcast(parents):
+            return rows.join(parents, key, how)
+        hot = F.broadcast(self._pieces.toDF(key, "pieces"))
+        pieces = F.coalesce("pieces", F.lit(1))
+        # Unlike a random number, a row's partition is the same when a lost task is run again.
+        dealt = rows.join(hot, key, "left").withColumn("piece", F.spark_partition_id() % pieces)
+        each_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+        copies = parents.join(hot, key, "left").withColumn("piece", each_piece)
+        return dealt.drop("pieces").join(copies.drop("pieces"), [key, "piece"], how).drop("piece")
+
+    @cached_property
+    def _rows_are_few(self) -> bool:
+        return will_be_broadcast(self._rows)
+
+    @cached_property
+    def _pieces(self) -> DataFrame:
+        """Each hot key with the number of partitions that it needs.
+
+        There are fewer such keys than partitions, whatever the size of the data. They are stored,
+        so that both sides of a join are sure to agree on them.
+        """
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        probed = self._rows.select(self._column).sample(PROBE_FRACTION, seed=0)
+        counts = probed.groupBy(self._column).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        pieces = F.ceil(share * partitions).cast("int").alias("pieces")
+        return materialize(counts.select(self._column, pieces).where("pieces > 1"))
+
+
+def join_parent(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:meth:`HotKeys.join` for a single join."""
+    return HotKeys(rows, key).join(rows, parents, key, how)

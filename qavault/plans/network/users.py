@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from qavault.operators.graph.communities import communities
 from qavault.operators.graph.edges import both_ways
-from qavault.operators.relational import aggregate_apart, keep_known, stack
-from qavault.operators.skew import join_parent
+from qavault.operators.relational import stack
+from qavault.operators.skew import HotKeys, join_parent
 from qavault.plans.selections import answers
 from qavault.runtime import materialize
 
@@ -26,8 +26,10 @@ def user_interactions(users: DataFrame, posts: DataFrame, comments: DataFrame) -
         )
         .agg(F.count("*").alias("weight"))
     )
-    ids = users.select("id")
-    return keep_known(keep_known(pairs, "source", ids), "target", ids)
+    hubs = HotKeys(stack(responses, posts.selectExpr("owneruserid AS userid")), "userid")
+    for end in ("target", "source"):
+        pairs = hubs.join(pairs, users.select(F.col("id").alias(end)), end, "left_semi")
+    return pairs
 
 
 def user_communities(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -38,22 +40,18 @@ def user_communities(users: DataFrame, posts: DataFrame, comments: DataFrame) ->
     """
     edges = materialize(user_interactions(users, posts, comments))
     members = communities(edges)
-    names = aggregate_apart(
-        members,
-        ["community"],
-        F.min("node").alias("community_id"),
-        F.count("*").alias("community_size"),
-    )
-    ties = (
-        both_ways(edges)
-        .join(members.toDF("source", "community"), "source")
-        .join(members.toDF("target", "other"), "target")
+    names = members.groupBy("community").agg(
+        F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )
+    hubs = HotKeys(both_ways(edges), "source")
+    ties = hubs.join(both_ways(edges), members.toDF("source", "community"), "source")
+    ties = hubs.join(ties, members.toDF("target", "other"), "target")
     inside = F.when(F.col("other") == F.col("community"), F.col("weight")).otherwise(0)
     profiles = ties.groupBy(F.col("source").alias("user_id"), "community").agg(
         F.sum("weight").alias("interaction_count"),
         (F.sum(inside) / F.sum("weight")).alias("inside_share"),
     )
-    return profiles.join(names, "community").select(
+    named = HotKeys(members, "community").join(profiles, names, "community")
+    return named.select(
         "user_id", "community_id", "community_size", "interaction_count", "inside_share"
     )

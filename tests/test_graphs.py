@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import wait
 
 import numpy as np
 import pytest
@@ -172,3 +173,21 @@ def test_user_communities_describe_the_interactions(runs, any_dir, sample_dir):
         volumes = Counter(users[user].community_id for user, _ in ends)
         by_chance = sum((volume / len(ends)) ** 2 for volume in volumes.values())
         assert inside.total() / len(ends) - by_chance > 0.4
+
+
+def test_salted_joins_give_the_same_results(spark, runs, pool, configure):
+    """A graph with two hubs, first with its joins broadcast and then with them salted."""
+    wait(runs.values())
+    stars = [edge for leaf in range(2, 1500) for edge in ((leaf, 0), (1, -leaf))]
+    edges = frame(spark, [*stars, (0, 1), (5000, 5001)])
+    algorithms = (
+        connected_components,
+        pagerank,
+        lambda edges: chain_ends(edges.where("source != 1")),
+        lambda edges: nearest_goals(edges, spark.range(-9, -7)),
+        lambda edges: communities(edges.selectExpr("*", "1L AS weight")),
+    )
+    plain = list(pool.map(lambda run: run(edges).collect(), algorithms))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for salted, expected in zip(pool.map(lambda run: run(edges), algorithms), plain):
+        assert_rows(salted, expected)
