@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from qavault.functions.dates import day_of
 from qavault.functions.keys import nonzero
 from qavault.model.exports import ANSWER, DOWN_VOTE, FAVORITE_VOTE, QUESTION, UP_VOTE
-from qavault.operators.relational import keep_known, stack
+from qavault.operators.relational import stack
+from qavault.operators.skew import join_parent
 from qavault.plans.selections import answers
 
 
@@ -55,7 +56,7 @@ def post_metrics(
         answers(posts).select(F.col("parentid").alias("postid"), yes.alias("answer")),
         comments.select("postid", "userid", "creationdate", yes.alias("comment")),
         votes.where(vote_type.isin(UP_VOTE, DOWN_VOTE, FAVORITE_VOTE)).select("postid", vote_type),
-        keep_known(pairs, "postid", ids).select(
+        join_parent(pairs, ids.toDF("postid"), "postid", "left_semi").select(
             F.col("relatedpostid").alias("postid"), yes.alias("link")
         ),
     )

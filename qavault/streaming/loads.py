@@ -10,7 +10,7 @@ from qavault.functions.keys import hash_key
 from qavault.model.exports import USERS
 from qavault.model.site import COMMENT_FEED, HUB_COMMENT, HUB_USER, LINK_POST_COMMENT, SAT_COMMENT
 from qavault.operators.cleaning import cleaned
-from qavault.operators.relational import keep_known
+from qavault.operators.skew import join_parent
 from qavault.operators.vault import link_rows, satellite_rows
 from qavault.plans.history import posts as post_history
 from qavault.plans.history.deliveries import UPDATES_SOURCE, VERSION_ORDER, newer_than_stored
@@ -55,7 +55,7 @@ def load_comments(
             .groupBy("postid", "id")
             .agg(F.min("exported_at").alias("first_seen"))
         )
-        known = keep_known(pairs, "postid", post_ids)
+        known = join_parent(pairs, post_ids.toDF("postid"), "postid", "left_semi")
         links = link_rows(LINK_POST_COMMENT, known, F.col("first_seen"), F.lit(UPDATES_SOURCE))
         run_together(
             change.spark,
