@@ -1,5 +1,6 @@
 """The Spark session, scratch space on shared storage, and running Spark jobs side by side."""
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -94,6 +95,15 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now, before the next large shuffle.
+
+    It does so only after a garbage collection, which it otherwise starts every half hour.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's estimate for ``rows`` is within the session's broadcast limit."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
