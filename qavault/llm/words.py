@@ -1,5 +1,6 @@
 """The words of many texts at once, and hashes of words and of runs of words."""
 
+import string
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -13,6 +14,10 @@ from qavault.llm.batches import offsets_of, python_values
 # The odd number nearest to 2^64 divided by the golden ratio, as used in multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# Inverted marks, guillemets and Unicode's General Punctuation block.
+_OTHER_PUNCTUATION = "¡¿«»" + "".join(map(chr, range(0x2000, 0x2070)))
+
 
 @dataclass(frozen=True)
 class Words:
@@ -37,6 +42,18 @@ class Words:
         offsets -= np.searchsorted(empty, offsets)
         return cls(python_values(coded.dictionary), np.delete(codes, empty), offsets)
 
+    @classmethod
+    def plain(cls, texts: pa.Array) -> "Words":
+        """The words without case and punctuation. The vocabulary may then hold a word twice."""
+        raw = python_values(texts.cast(pa.binary()))
+        spaced = [text.translate(_PUNCTUATION_AS_SPACE).lower() for text in raw]
+        words = cls.of(pa.array(spaced, pa.binary()).view(pa.string()))
+        plain = [
+            word if word.isascii() else word.strip(_OTHER_PUNCTUATION).casefold()
+            for word in words.vocabulary
+        ]
+        return cls(plain, words.codes, words.offsets)
+
 
 def hash_strings(strings: Iterable[str]) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
