@@ -1,5 +1,6 @@
 """A byte-level byte-pair encoding, read from a ``tokenizer.json`` file."""
 
+import codecs
 import json
 from array import array
 from functools import lru_cache
@@ -38,6 +39,7 @@ _OTHER_BYTES = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
 # Vocabularies write a printable byte as that character, and the other bytes from U+0100 on.
 _CHARACTER_OF_BYTE = {byte: 0x100 + place for place, byte in enumerate(_OTHER_BYTES)}
 _BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.items()}
+_LETTERS = "".join(chr(_CHARACTER_OF_BYTE.get(byte, byte)) for byte in range(256))
 
 _split_word = regex.compile(WORD_PATTERN).findall
 _GONE = -1
@@ -101,9 +103,8 @@ class BytePairModel:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self._ranks[ids[left]][ids[right]] = rank
             self._results.append(ids[left + right])
-        letters = [chr(_CHARACTER_OF_BYTE.get(byte, byte)) for byte in range(256)]
-        self._inner_ids = [ids[letter] for letter in letters]
-        self._final_ids = [ids[letter + self._suffix] for letter in letters]
+        self._inner_ids = [ids[letter] for letter in _LETTERS]
+        self._final_ids = [ids[letter + self._suffix] for letter in _LETTERS]
 
         longest_first = sorted(self._added, key=len, reverse=True)
         alternatives = "|".join(map(regex.escape, longest_first)) or "(?!)"
@@ -149,6 +150,16 @@ class BytePairModel:
         joined = python_values(pc.binary_join(lists, b""))
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
+    def word_edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each id, whether its token must start a word, and whether it must end one."""
+        tokens = [token or "" for token in self.tokens]
+        if self._suffix:
+            ends = np.array([token.endswith(self._suffix) for token in tokens])
+            return np.zeros_like(ends), ends
+        firsts = [(token or b"")[:1] for token in self._token_bytes()]
+        starts = np.array([first.isascii() and not first.isalnum() for first in firsts])
+        return starts, np.zeros_like(starts)
+
     def _token_bytes(self) -> list[bytes | None]:
         return [
             token and (token.encode() if token in self._added else _bytes_of(token))
@@ -198,10 +209,22 @@ class BytePairModel:
         return array("i", merge_symbols(symbols, self._ranks, self._results)).tobytes()
 
 
+class CompiledMerges(BytePairModel):
+    """The same ids, with the library's faster merging for the words that are not in the cache."""
+
+    def __init__(self, definition: bytes):
+        super().__init__(definition)
+        self._tokenize = Tokenizer.from_buffer(definition).model.tokenize
+
+    def _merge(self, part: bytes) -> bytes:
+        tokens = self._tokenize(codecs.charmap_decode(part, "strict", _LETTERS)[0])
+        return array("i", [token.id for token in tokens]).tobytes()
+
+
 @lru_cache(maxsize=1)
-def load_model(definition: bytes) -> BytePairModel:
+def load_model(definition: bytes, kind: type[BytePairModel] = BytePairModel) -> BytePairModel:
     """The model of a file's content. A worker keeps it, and its cache, from task to task."""
-    return BytePairModel(definition)
+    return kind(definition)
 
 
 def _bytes_of(token: str) -> bytes:
