@@ -7,13 +7,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qavault.llm import bpe, chat
+from qavault.llm import bpe, chat, quality, toxicity
 from qavault.llm.batches import flat_lists, sliced_udf
 from qavault.llm.boilerplate import remove_boilerplate
 from qavault.llm.exact_search import exact_top_k
+from qavault.llm.near_duplicates import jaccard_components
 from qavault.llm.neighbours import build_index, nearest_neighbours
+from qavault.llm.packing import pack_documents
 from qavault.llm.tables import read_table, tokenizer_file
 from qavault.llm.token_counts import count_tokens
+from qavault.llm.training import held_out, learnable_labels
+from qavault.runtime import materialize
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -62,6 +66,43 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_boilerplate(docs, host="source")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its five-word shingles' number, and its group at a similarity of 0.8."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_components(docs, percent=80, width=5).drop("text_hash")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is to be of good quality, learned outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = learnable_labels(read_table(spark, data_dir, "labels"), "quality")
+    texts = docs.select("doc_id", held_out().alias("held_out"), "text")
+    return quality.score_quality(texts, quality.fit_quality(docs, labels), 0.3).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is to be toxic, and whether its language's threshold rejects it."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = learnable_labels(read_table(spark, data_dir, "labels"), "toxic")
+    texts = docs.select("doc_id", held_out().alias("held_out"), "lang", "text")
+    scores = toxicity.score_toxicity(texts, toxicity.fit_toxicity(docs, labels))
+    scores = materialize(scores.drop("text"))
+    thresholds = toxicity.language_thresholds(scores, labels)
+    return toxicity.apply_thresholds(scores, thresholds).drop("lang")
+
+
+def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("packed_ids")
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """``docs`` as pieces of sequences of 2,048 ids, each with its ids and their checksum."""
+    pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), window=2048, end_id=1)
+    checksum = F.crc32("packed_ids").alias("ids_crc32")
+    return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format plain ``conversations``, and digest what can be read back from the result.
 

@@ -1,6 +1,7 @@
 """Small inputs for the tests of the training-data operators."""
 
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -40,3 +41,21 @@ def prose(seed: int, words: int, vocabulary: int = 5000, prefix: str = "w") -> s
 
 def spell(number: int) -> str:
     return "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+
+def brute_force_components(texts: dict, percent: int = 80, width: int = 5) -> list[tuple]:
+    """Each document's id, number of shingles and component, from all pairs of sets of words."""
+    sets = {}
+    for doc_id, text in texts.items():
+        words = (text or "").encode().lower().split()
+        starts = range(max(len(words) - width + 1, 1) if words else 0)
+        sets[doc_id] = {b" ".join(words[start : start + width]) for start in starts}
+    component = {doc_id: doc_id for doc_id in texts}
+    for a, b in combinations(texts, 2):
+        small, large = sorted((len(sets[a]), len(sets[b])))
+        shared = len(sets[a] & sets[b]) if 100 * small >= percent * large else 0
+        if shared and 100 * shared >= percent * (small + large - shared):
+            low, high = sorted((component[a], component[b]))
+            if low != high:
+                component = {d: low if c == high else c for d, c in component.items()}
+    return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in texts]
