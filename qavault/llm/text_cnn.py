@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from qavault.llm.batches import offsets_of, slices
+from qavault.llm.shingles import shingle_sets
 from qavault.llm.training import sigmoid
 from qavault.llm.words import Words, count_terms, hash_strings, owners, scramble
 
@@ -78,9 +79,11 @@ class TextCnn:
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> "TextCnn":
         parts = [HashedWords.of(texts[part]) for part in slices(texts, 2**20)]
-        model = cls(*_first_guess(parts, labels, settings.min_texts), settings)
+        shares = _shares(texts)
+        model = cls(*_first_guess(parts, labels, shares, settings.min_texts), settings)
         if len(labels):
-            model._train([rows for part in parts for rows in model.rows_of(part)], labels, settings)
+            examples = [rows for part in parts for rows in model.rows_of(part)]
+            model._train(examples, labels, shares, settings)
         return model
 
     def predict(self, texts: pa.Array) -> np.ndarray:
@@ -130,12 +133,14 @@ class TextCnn:
         embedded = np.nonzero(windows != BLANK)
         return dense, (windows[embedded], by_word[embedded[:3]])
 
-    def _train(self, texts: list[np.ndarray], labels: np.ndarray, settings: CnnSettings) -> None:
+    def _train(
+        self, texts: list[np.ndarray], labels: np.ndarray, shares: np.ndarray, settings: CnnSettings
+    ) -> None:
         """RMSProp for the dense weights. Embeddings get plain steps, so rare words move little."""
         chance = np.random.default_rng(1)
         squares = [np.zeros(weights.shape) for weights in self.dense_weights]
-        for step in range(settings.steps):
-            batch = chance.integers(len(texts), size=settings.batch_size)
+        size = (settings.steps, settings.batch_size)
+        for step, batch in enumerate(chance.choice(len(texts), size, p=shares / shares.sum())):
             kept = [texts[n] * (chance.random(texts[n].shape) >= settings.dropout) for n in batch]
             dense, (rows, by_row) = self.gradients(kept, labels[batch])
             cooling = 1 - step / settings.steps
@@ -146,14 +151,21 @@ class TextCnn:
             np.subtract.at(self.embeddings, rows, change.astype(np.float32))
 
 
+def _shares(texts: pa.Array) -> np.ndarray:
+    """How much each text counts. Near copies mostly have one min-hash, and then count once."""
+    sets = (each for part in slices(texts, 2**20) for each in shingle_sets(texts[part], 3))
+    families = np.unique_all(np.array([each.min(initial=0) for each in sets], np.int64))
+    return 1 / families.counts[families.inverse_indices]
+
+
 def _first_guess(
-    parts: list[HashedWords], labels: np.ndarray, min_texts: int
+    parts: list[HashedWords], labels: np.ndarray, shares: np.ndarray, min_texts: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The hashes that get an embedding, and for each a guess from 0 to 1 that it causes label 1.
 
     Max pooling passes a gradient only to the words that win, so from a random start it would take
     very long to find a few words among thousands. One dimension therefore starts from Bayes' rule,
-    lowered where a word's texts hold many equally suspect words, as near copies do.
+    lowered where a word's texts hold many equally suspect words.
     """
     if not parts:
         return np.empty(0, np.uint64), np.empty(0)
@@ -162,13 +174,16 @@ def _first_guess(
     for first, part in zip(offsets_of([len(part.offsets) - 1 for part in parts]), parts):
         terms = known.searchsorted(part.hashes).take(part.codes, axis=0)
         texts, terms, _ = count_terms(first + owners(part.offsets)[:, None], terms, 32)
-        holders += np.bincount(terms, minlength=len(known))
+        holders += np.bincount(terms, shares[texts], len(known))
         marked_pairs.append(np.stack([texts, terms])[:, labels[texts] == 1])
     texts, terms = np.hstack(marked_pairs)
-    marked, usual = np.bincount(terms, minlength=len(known)), (labels.sum() + 1) / (len(labels) + 2)
+    marked = np.bincount(terms, shares[texts], len(known))
+    # Long texts hold more words, so the usual rate is taken over occurrences.
+    usual = (marked.sum() + 1) / (holders.sum() + 2)
     reliability = usual + _RELIABILITY * (1 - usual)
     support = marked * np.log(reliability / usual) + (holders - marked) * np.log(1 - _RELIABILITY)
     belief = sigmoid(np.log(_CAUSES) + support)
-    blame = np.bincount(terms, 1 / (1 + np.bincount(texts, belief[terms])[texts]), len(known))
+    suspects = np.bincount(texts, belief[terms], len(labels))
+    blame = np.bincount(terms, (shares / (1 + suspects))[texts], len(known))
     guess = belief * np.minimum(1, 8 * blame / np.maximum(marked, 1))
     return known[holders >= min_texts], guess[holders >= min_texts]
