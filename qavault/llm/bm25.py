@@ -72,7 +72,8 @@ class CorpusStatistics:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = 0
             for batch in batches:
-                total += flat_blobs(batch["counts"], np.int64)[0].reshape(len(batch), -1).sum(axis=0)
+                counts, _ = flat_blobs(batch["counts"], np.int64)
+                total += counts.reshape(len(batch), -1).sum(axis=0)
             yield pa.record_batch({"first": batch["first"][:1], "counts": [total.tobytes()]})
 
         schema = "first bigint, counts binary"

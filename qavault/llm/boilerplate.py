@@ -59,7 +59,8 @@ def _boilerplate_lines(pages: DataFrame, max_share: float, min_pages: int) -> Da
     blank = _line_key(F.lit(""))
     keys = F.array_union(F.transform(F.split(text, "\n"), _line_key), F.array(blank))
     distinct = pages.select("site", F.xxhash64(text), keys.alias("keys")).distinct()
-    counts = distinct.select("site", F.explode("keys").alias("line")).groupBy("site", "line").count()
+    lines = distinct.select("site", F.explode("keys").alias("line"))
+    counts = lines.groupBy("site", "line").count()
     with temporary_path(pages.sparkSession, "lines") as folder:
         frequent = materialize(counts.where(F.col("count") >= min_pages), folder)
         totals = frequent.where(F.col("line") == blank).selectExpr("site", "count AS total")

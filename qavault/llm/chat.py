@@ -96,14 +96,15 @@ def format_conversations(
         located(learned, "length").alias("loss_spans"),
         located(attached, "type", "uri", "tokens").alias("attachments"),
     )
-    segments = turns.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(turn)).alias("t"))
-    attachments = F.flatten("t.attachments")
+    in_order = F.sort_array(F.collect_list(turn)).alias("turns")
+    segments = turns.groupBy("conv_id", "segment").agg(in_order)
+    attachments = F.flatten("turns.attachments")
     total = F.aggregate(attachments["tokens"], F.lit(0).cast("bigint"), lambda a, b: a + b)
     return segments.select(
         "conv_id",
         "segment",
-        F.array_join("t.text", "").alias("text"),
-        F.flatten("t.loss_spans").alias("loss_spans"),
+        F.array_join("turns.text", "").alias("text"),
+        F.flatten("turns.loss_spans").alias("loss_spans"),
         attachments.alias("attachments"),
         total.alias("attachment_tokens"),
     )

@@ -80,9 +80,11 @@ def _count_unshared(texts: DataFrame, percent: int, width: int) -> DataFrame:
 
     probed = map_slices(texts, "text", probes, "doc_id bigint, probes array<bigint>")
     occurrences = probed.select("doc_id", F.explode("probes").alias("shingle"))
-    holders = occurrences.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("id"))
+    holders = occurrences.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")
+    )
     # The count of an id that stands on several rows belongs to none of them.
-    tallies = holders.where("n = 1").selectExpr("id AS doc_id", "false AS is_row")
+    tallies = holders.where("holders = 1").selectExpr("doc_id", "false AS is_row")
     tallies = tallies.unionByName(texts.selectExpr("doc_id", "true AS is_row"))
     counts = tallies.groupBy("doc_id").agg(
         F.count_if(~F.col("is_row")).alias("unshared"), F.count_if("is_row").alias("rows")

@@ -56,7 +56,8 @@ def pack_documents(
     def tokenise(batch: pa.RecordBatch) -> dict:
         ids, offsets = load_model(definition.value, CompiledMerges).encode(batch["text"])
         ended = np.insert(ids.astype(reader.id_type), offsets[1:], end_id)
-        return {"doc_id": batch["doc_id"], "ids": as_blobs(ended, offsets + np.arange(len(offsets)))}
+        offsets = offsets + np.arange(len(offsets))
+        return {"doc_id": batch["doc_id"], "ids": as_blobs(ended, offsets)}
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     tokenised = materialize(map_slices(texts, "text", tokenise, "doc_id bigint, ids binary"))

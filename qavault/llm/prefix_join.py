@@ -45,8 +45,8 @@ class GroupedPrefixJoin:
         for attempt in count():
             labels = self._connect(labels, self._pairs_with_leaders(labels, attempt))
             cells, crowds = self._cells(labels)
-            comparisons = F.sum((F.col("total") - F.col("main_total")).cast("double") * F.col("total"))
-            work = crowds.agg(comparisons / F.sum("total")).first()[0] or 0
+            per_posting = "sum(double(total - main_total) * total) / sum(total)"
+            work = crowds.selectExpr(per_posting).first()[0] or 0
             if work <= AFFORDABLE_COMPARISONS or work > work_before / 2:
                 break
             work_before = work
@@ -74,7 +74,7 @@ class GroupedPrefixJoin:
 
     @staticmethod
     def _group_postings(members: DataFrame) -> DataFrame:
-        """Each group's prefix tokens, with the ``rest`` of a set from there on, and one ``head``."""
+        """Each group's prefix tokens, with the ``rest`` of a set from there, and a ``head``."""
         groups = members.groupBy("group", "size", "prefix", F.size("shared").alias("shared"))
         groups = groups.agg(F.min("node").alias("head"))
         postings = groups.select("*", F.posexplode("prefix").alias("place", "token"))
@@ -113,7 +113,9 @@ class GroupedPrefixJoin:
         )
         return cells, self._store(crowds)
 
-    def _unconnected_pairs(self, labels: DataFrame, cells: DataFrame, crowds: DataFrame) -> DataFrame:
+    def _unconnected_pairs(
+        self, labels: DataFrame, cells: DataFrame, crowds: DataFrame
+    ) -> DataFrame:
         """All pairs of members with different labels whose groups pass the filters.
 
         One of the two lacks their common token's main label, so a crowd never meets itself.
@@ -143,4 +145,5 @@ class GroupedPrefixJoin:
             return labels
         merged = connected_components(links).selectExpr("node AS label", "component")
         labels = join_parent(labels, merged, "label", "left")
-        return self._store(labels.selectExpr("node", "group", "coalesce(component, label) AS label"))
+        labels = labels.selectExpr("node", "group", "coalesce(component, label) AS label")
+        return self._store(labels)

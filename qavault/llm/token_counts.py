@@ -61,7 +61,7 @@ def count_tokens(
 
 @dataclass(frozen=True)
 class Chunk:
-    """The characters from ``start`` to ``stop``, and where in the text each of their tokens starts."""
+    """The characters from ``start`` to ``stop``, and where in the text each token starts."""
 
     start: int
     stop: int

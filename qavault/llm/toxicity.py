@@ -52,7 +52,8 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, caution: float = 4
     tried = histogram.withColumn("option", F.explode(F.lit(list(range(1, THRESHOLD_STEPS)))))
     is_wrong = (F.col("step") >= F.col("option")) != (F.col("label") == 1)
     errors = F.sum(F.when(is_wrong, F.col("count")).otherwise(0)).alias("errors")
-    judged = tried.groupBy("lang", (F.col("option") / THRESHOLD_STEPS).alias("threshold")).agg(errors)
+    threshold = (F.col("option") / THRESHOLD_STEPS).alias("threshold")
+    judged = tried.groupBy("lang", threshold).agg(errors)
     cost = F.col("errors") + caution * F.abs(F.col("threshold") - NEUTRAL_THRESHOLD)
     best = F.min_by("threshold", F.struct(cost, "threshold")).alias("threshold")
     return materialize(judged.groupBy("lang").agg(best))

@@ -11,7 +11,7 @@ from tests.llm.support import with_columns
 from tests.support.compare import assert_matches_sql, assert_rows, sha256
 
 MESSAGES = f"conv_id bigint, turn bigint, role string, parts array<{PART_TYPE}>"
-FRAGMENTS = ["<", "\\", "/", ">", "turn>", "role>", "<image>", "</turn>\n", "\n", "$1", "\U0001f600"]
+FRAGMENTS = [*"<\\/>\n", "turn>", "role>", "<image>", "</turn>\n", "$1", "\U0001f600"]
 
 
 def digest_row(conv_id, turns):
@@ -75,7 +75,10 @@ def test_no_role_or_text_can_forge_a_tag(spark):
     def hostile():
         return "".join(chance.choices(FRAGMENTS, k=chance.randrange(9)))
 
-    turns = {c: [(chance.choice(["assistant", hostile()]), hostile()) for _ in range(6)] for c in range(300)}
+    turns = {
+        conv_id: [(chance.choice(["assistant", hostile()]), hostile()) for _ in range(6)]
+        for conv_id in range(300)
+    }
     rows = [(c, number, *turn) for c, said in turns.items() for number, turn in enumerate(said)]
     digests = queries.chat_digests(spark.createDataFrame(rows, SCHEMAS["conversations"]))
     assert_rows(digests.drop("formatted_chars"), [digest_row(*each) for each in turns.items()])

@@ -99,7 +99,8 @@ def test_one_phrase_is_found_anywhere_in_a_long_text():
 def test_the_gradients_of_the_network_match_finite_differences():
     texts, labels = pa.array([prose(n, 6, 12) for n in range(8)]), np.arange(8) % 2 * 1.0
     model = TextCnn.fit(texts, labels, CnnSettings(steps=0))
-    model.filters, model.embeddings = model.filters.astype(float), 30 * model.embeddings.astype(float)
+    model.filters = model.filters.astype(float)
+    model.embeddings = 30 * model.embeddings.astype(float)
     dense, (rows, by_row) = model.gradients(model.rows_of(HashedWords.of(texts)), labels)
     by_embedding = np.zeros_like(model.embeddings)
     np.add.at(by_embedding, rows, by_row)

@@ -33,7 +33,7 @@ def test_query_finds_the_components_of_all_pairs(spark, sample_dir, sample_texts
 def test_chains_near_misses_and_odd_texts(spark, configure, percent, width, broadcast_limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     long = prose(1, 60_000)
-    at_threshold = [prose(2, words) for words in (104, 84)] + [prose(3, words) for words in (104, 83)]
+    at_threshold = [prose(2, 104), prose(2, 84), prose(3, 104), prose(3, 83)]
     texts = [*drifting_copies(0, 500), *ODD_TEXTS, *ODD_TEXTS, *at_threshold, long, f"{long} more"]
     texts += ["Two  Words", "two\twords\n", "\xc9 a", "\xe9 a"]
     found = jaccard_components(documents(spark, texts, size=1, label="clash"), percent, width)

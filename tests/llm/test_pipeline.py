@@ -36,9 +36,12 @@ def test_all_stages_but_the_last_keep_the_columns(results):
 
 
 @pytest.mark.parametrize(
-    "before, stage, column, bad", [("input", "toxicity", "toxic", 1), ("toxicity", "quality", "quality", 0)]
+    "before, stage, column, bad",
+    [("input", "toxicity", "toxic", 1), ("toxicity", "quality", "quality", 0)],
 )
-def test_filters_drop_the_bad_and_keep_the_clean(spark, large_dir, results, before, stage, column, bad):
+def test_filters_drop_the_bad_and_keep_the_clean(
+    spark, large_dir, results, before, stage, column, bad
+):
     labels = dict(read_table(spark, large_dir, "labels").select("doc_id", column).collect())
     given, kept = texts_of(results[before]), texts_of(results[stage])
     assert np.mean([d in kept for d in given if labels.get(d) == bad]) < 0.05
