@@ -73,5 +73,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside(docs: DataFrame, *columns: str) -> DataFrame:
-    """The ``columns`` that an operator reads, and each whole row as ``doc``, safe from its output."""
+    """The ``columns`` that an operator reads, and each row as ``doc``, safe from its output."""
     return docs.select(*columns, F.struct("*").alias("doc"))
