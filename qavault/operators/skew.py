@@ -5,11 +5,12 @@ has more than 2,000 partitions. The largest joins therefore do not rely on it.
 """
 
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qavault.runtime import materialize, will_be_broadcast
+from qavault.runtime import will_be_broadcast
 
 # The share of rows that is looked at to find hot keys. It steers a join and never its result.
 PROBE_FRACTION = 0.01
@@ -32,33 +33,38 @@ class HotKeys:
         Unless either side is small enough to be broadcast, the rows of each hot key are dealt out
         to several partitions, and only their parent is copied to each of those.
         """
-        if self._rows_are_few or will_be_broadcast(parents):
+        if self._rows_are_few or will_be_broadcast(parents) or not self._pieces:
             return rows.join(parents, key, how)
-        hot = F.broadcast(self._pieces.toDF(key, "pieces"))
-        pieces = F.coalesce("pieces", F.lit(1))
+        # Equal numbers of different types have different hashes.
+        kind = self._rows.schema[self._column].dataType.simpleString()
+        digest = f"xxhash64(try_cast(`{key}` AS {kind}))"
+        hot = ", ".join(f"{value}L" for value in self._pieces)
+        entries = ", ".join(f"{value}L, {count}" for value, count in self._pieces.items())
+        pieces = F.expr(f"if({digest} IN ({hot}), map({entries})[{digest}], 1)")
         # Unlike a random number, a row's partition is the same when a lost task is run again.
-        dealt = rows.join(hot, key, "left").withColumn("piece", F.spark_partition_id() % pieces)
-        each_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-        copies = parents.join(hot, key, "left").withColumn("piece", each_piece)
-        return dealt.drop("pieces").join(copies.drop("pieces"), [key, "piece"], how).drop("piece")
+        dealt = rows.withColumn("piece", F.spark_partition_id() % pieces)
+        copies = parents.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return dealt.join(copies, [key, "piece"], how).drop("piece")
 
     @cached_property
     def _rows_are_few(self) -> bool:
         return will_be_broadcast(self._rows)
 
     @cached_property
-    def _pieces(self) -> DataFrame:
-        """Each hot key with the number of partitions that it needs.
+    def _pieces(self) -> dict[int, int]:
+        """The hash of each hot key with the number of partitions that it needs.
 
-        There are fewer such keys than partitions, whatever the size of the data. They are stored,
-        so that both sides of a join are sure to agree on them.
+        There are fewer such keys than partitions, whatever the size of the data.
         """
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         probed = self._rows.select(self._column).sample(PROBE_FRACTION, seed=0)
-        counts = probed.groupBy(self._column).count()
-        share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        pieces = F.ceil(share * partitions).cast("int").alias("pieces")
-        return materialize(counts.select(self._column, pieces).where("pieces > 1"))
+        # Every row is also counted under a null digest, which gives the total in the same pass.
+        digests = F.explode(F.array(F.xxhash64(self._column), F.lit(None))).alias("digest")
+        counts = probed.select(digests).groupBy("digest").count().where("count > 1")
+        largest = dict(counts.orderBy(F.desc("count"), "digest").limit(partitions).collect())
+        total = largest.pop(None, 0)
+        pieces = {digest: ceil(count * partitions / total) for digest, count in largest.items()}
+        return {digest: count for digest, count in pieces.items() if count > 1}
 
 
 def join_parent(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
