@@ -31,3 +31,11 @@ class MissingTableError(VaultError):
 
 class ConcurrentWriteError(VaultError):
     """Another writer changed a table first; nothing of this change was published."""
+
+
+class StaleProgressError(VaultError):
+    """A stream's record of its progress no longer fits the tables that it writes."""
+
+
+class ConvergenceError(VaultError):
+    """An iterative method reached its safety limit before it had settled."""

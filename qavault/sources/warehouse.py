@@ -14,9 +14,10 @@ leaves nothing to repair. Replaced files stay for readers that still use them; s
 import json
 import re
 import threading
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,22 +28,30 @@ from qavault.errors import (
     DeclarationError,
     MissingTableError,
 )
-from qavault.operators.relational import distinct_keys
 from qavault.runtime import for_each, scratch_path
+from qavault.sources import changes
 from qavault.sources.files import Files, OwnFolder, literal_path
 
-# Up to this many files are quicker to rewrite than to search for the keys of an upsert.
-FEW_FILES = 16
 SMALL_FILE_BYTES = 8 * 2**20
+# A table is rewritten only once its changes have grown to this part of it, so that all rewrites
+# together cost a fixed multiple of what was delivered.
+FOLD_AT_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
 class _Entry:
-    """A table in the manifest. ``paths`` are folders or files below the table's own folder."""
+    """A table in the manifest.
+
+    ``paths`` are folders or files below the table's own folder, and ``changes`` the folders that
+    were written from its first upsert by ``keys`` on. See :meth:`Transaction.claim` for ``claims``.
+    """
 
     column_types: dict[str, str]
     paths: list[str]
     stamp: str | None = None
+    changes: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+    claims: dict[str, str] = field(default_factory=dict)
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
@@ -70,19 +79,38 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
-        return self._scan(name, self._entry(name).paths)
+        entry = self._entry(name)
+        base = self._scan(name, entry.paths)
+        return changes.applied(base, self._changes(name), entry.keys) if entry.changes else base
+
+    def columns(self, name: str) -> list[str]:
+        """The names of a table's columns."""
+        return list(self._entry(name).column_types)
+
+    def has_files(self, name: str) -> bool:
+        """False for a table that was only created, or emptied."""
+        return bool(self._entry(name).paths or self._entry(name).changes)
 
     def stamp(self, name: str) -> str | None:
         """The label that the table's last writer left, to recognise work that is already done."""
         return self._entries[name].stamp if name in self else None
 
+    def claim_of(self, job: str, names: Iterable[str]) -> str | None:
+        """The token of the job's :meth:`Transaction.claim`, if that still holds for all tables."""
+        tokens = {self._entries[name].claims.get(job) if name in self else None for name in names}
+        return tokens.pop() if len(tokens) == 1 else None
+
     def _entry(self, name: str) -> _Entry:
         if name not in self:
             raise MissingTableError(name)
         return self._entries[name]
 
-    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
-        columns = self._entry(name).column_types.items()
+    def _changes(self, name: str) -> DataFrame:
+        folders = self._entry(name).changes
+        return changes.numbered(self._scan(name, folders, **{changes.EFFECT: "string"}), folders)
+
+    def _scan(self, name: str, paths: Sequence[str], **further_columns: str) -> DataFrame:
+        columns = (self._entry(name).column_types | further_columns).items()
         if not paths:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns)
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
@@ -110,7 +138,7 @@ class Transaction(Snapshot):
 
     def truncate(self, name: str) -> None:
         """Remove a table's rows and keep its schema."""
-        self._set_paths(name, [])
+        self._entries[name] = _Entry(self._entry(name).column_types, [])
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -121,38 +149,66 @@ class Transaction(Snapshot):
         if name not in self:
             self.replace(name, rows)
             return
-        added = self._write(name, self._conform(name, rows))
-        self._set_paths(name, [*self._entry(name).paths, added])
+        entry, added = self._entry(name), self._write(name, self._conform(name, rows))
+        if entry.changes:
+            self._entries[name] = replace(entry, changes=[*entry.changes, added], stamp=None)
+        else:
+            self._entries[name] = replace(entry, paths=[*entry.paths, added], stamp=None)
 
     def append_all(self, additions: Mapping[str, DataFrame]) -> None:
         """:meth:`append` to several tables side by side."""
         for_each(self.spark, lambda name: self.append(name, additions[name]), additions)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], remove: DataFrame | None = None
+    ) -> None:
         """Add rows in place of all stored rows with the same ``keys``, which must not be null.
 
-        In a large table only the files that hold one of the keys are rewritten.
+        Stored rows with the keys of ``remove`` go too. Only what is given is written, however
+        large the table is; readers pass over the rows that it replaces.
         """
-        if name not in self:
-            self.replace(name, rows)
-            return
-        keys = list(keys)
-        added = self._write(name, self._conform(name, rows))
-        new_keys = distinct_keys(self._scan(name, [added]), keys)
-        stored = self.read(name)
-        files = outdated = {_within_table(file) for file in stored.inputFiles()}
-        if len(files) > FEW_FILES:
-            holders = stored.select(*keys, "_metadata.file_path").join(new_keys, keys, "left_semi")
-            found = holders.select("file_path").distinct().collect()
-            outdated = {_within_table(row.file_path) for row in found}
-        paths = [*sorted(files - outdated), added]
-        if outdated:
-            others = self._scan(name, sorted(outdated)).join(new_keys, keys, "left_anti")
-            paths.append(self._write(name, others))
-        self._set_paths(name, paths)
+        self.create(name, rows.schema.toDDL())
+        if self._entry(name).changes and self._entry(name).keys != list(keys):
+            self._fold_changes(name)
+        entry = self._entry(name)
+        added = self._write(name, changes.recorded(self._conform(name, rows), keys, remove))
+        folders = [*entry.changes, added]
+        self._entries[name] = replace(entry, changes=folders, keys=list(keys), stamp=None)
+
+    def claim(self, job: str, names: Sequence[str]) -> bool:
+        """Note that ``job`` keeps records about these tables; True if it must start them afresh.
+
+        A claim lasts through appends and upserts, and ends when a table is emptied or replaced.
+        So a job's records of what it has loaded never outlive the rows that they describe.
+        """
+        if self.claim_of(job, names):
+            return False
+        claim = {job: uuid.uuid4().hex}
+        for name in names:
+            entry = self._entry(name)
+            self._entries[name] = replace(entry, claims=entry.claims | claim)
+        return True
 
     def compact(self, name: str) -> None:
         """Merge the small files that frequent appends and upserts leave. No row changes."""
+        entry = self._entry(name)
+
+        def size(paths: list[str]) -> int:
+            return sum(self._warehouse.files.size(f"{self.location}/{name}/{p}") for p in paths)
+
+        if not entry.changes:
+            self._merge_small_files(name)
+        elif size(entry.changes) >= FOLD_AT_SHARE * size(entry.paths):
+            self._fold_changes(name)
+        elif len(entry.changes) > 1:
+            merged = changes.standing(self._changes(name), entry.keys).hint("rebalance")
+            self._entries[name] = replace(entry, changes=[self._write(name, merged)])
+
+    def _fold_changes(self, name: str) -> None:
+        folded = self._write(name, self.read(name))
+        self._entries[name] = replace(self._entry(name), paths=[folded], changes=[])
+
+    def _merge_small_files(self, name: str) -> None:
         folder, entry = f"{self.location}/{name}", self._entry(name)
         sizes = {
             _within_table(file.path): file.size
@@ -164,30 +220,32 @@ class Transaction(Snapshot):
             merged = self._write(name, self._scan(name, sorted(small)).hint("rebalance"))
             self._entries[name] = replace(entry, paths=[*sorted(sizes.keys() - small), merged])
 
+    def label(self, names: Iterable[str], stamp: str) -> None:
+        """Give these tables a stamp of their own, for a commit that names none."""
+        for name in names:
+            self._entries[name] = replace(self._entry(name), stamp=stamp)
+
     def commit(self, names: Iterable[str] | None = None, stamp: str | None = None) -> None:
         """Publish the changes to ``names`` (by default, all) in one step, labelled ``stamp``."""
-        changes = {
+        altered = {
             name: replace(self._entries[name], stamp=stamp or self._entries[name].stamp)
             for name in (list(self._entries) if names is None else names)
             if self._entries[name] != self._committed.get(name)
         }
-        if not changes:
+        if not altered:
             return
         # A commit that reports an error may still have happened, so its files are kept from here.
-        for name in changes:
+        for name in altered:
             self._drafts.pop(name, None)
-        self._warehouse._publish(changes, self._committed)
-        self._entries.update(changes)
-        self._committed.update(changes)
+        self._warehouse._publish(altered, self._committed)
+        self._entries.update(altered)
+        self._committed.update(altered)
 
     def _roll_back(self) -> None:
         for folders in self._drafts.values():
             for folder in folders:
                 folder.remove()
 
-    def _set_paths(self, name: str, paths: list[str]) -> None:
-        self._entries[name] = _Entry(self._entry(name).column_types, paths)
-
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._warehouse.files.new_folder(f"{self.location}/{_checked(name)}")
         self._drafts.setdefault(name, []).append(folder)
@@ -267,7 +325,7 @@ class Warehouse:
         """
         unused = []
         for name, entry in self._latest()[1].items():
-            folder, used = f"{self.location}/{name}", set(entry.paths)
+            folder, used = f"{self.location}/{name}", {*entry.paths, *entry.changes}
             for file in self.files.data_files(folder) if self.files.exists(folder) else ():
                 path = _within_table(file.path)
                 if used.isdisjoint((path, path.partition("/")[0])):
@@ -289,14 +347,14 @@ class Warehouse:
         manifest = json.loads(self.files.read(self._manifest(number))) if number else {}
         return number, {name: _Entry(**entry) for name, entry in manifest.items()}
 
-    def _publish(self, changes: dict[str, _Entry], expected: dict[str, _Entry]) -> None:
+    def _publish(self, altered: dict[str, _Entry], expected: dict[str, _Entry]) -> None:
         with self._publishing:
             number, entries = self._latest()
-            manifest = {name: asdict(entry) for name, entry in (entries | changes).items()}
+            manifest = {name: asdict(entry) for name, entry in (entries | altered).items()}
             path = self._manifest(number + 1)
-            overtaken = any(entries.get(name) != expected.get(name) for name in changes)
+            overtaken = any(entries.get(name) != expected.get(name) for name in altered)
             if overtaken or not self.files.create(path, json.dumps(manifest).encode()):
-                raise ConcurrentWriteError(f"another writer came first: {', '.join(changes)}")
+                raise ConcurrentWriteError(f"another writer came first: {', '.join(altered)}")
 
 
 def open_warehouse(spark: SparkSession, location: str | None = None) -> Warehouse:

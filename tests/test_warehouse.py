@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from qavault.errors import (
     MissingTableError,
 )
 from qavault.runtime import for_each
-from qavault.sources.warehouse import FEW_FILES, Warehouse
+from qavault.sources.warehouse import Warehouse
 from tests.support.compare import rows_of
 
 
@@ -51,17 +52,54 @@ def test_append_binds_columns_by_name(spark, warehouse):
     assert rows_of(warehouse.read("pairs")) == [(1, "x"), (2, None)]
 
 
-def test_upsert_rewrites_only_the_files_that_hold_a_key(spark, warehouse):
-    file_count = FEW_FILES + 4
-    stored = spark.range(0, 200, numPartitions=file_count).withColumn("v", F.lit("old"))
-    before = set(warehouse.replace("items", stored).inputFiles())
+def test_an_upsert_of_scattered_keys_writes_only_the_delivery(spark, warehouse):
+    stored = spark.range(0, 24_000, numPartitions=32).selectExpr("id", "sha2(string(id), 0) AS v")
+    warehouse.replace("items", stored)
+    files = data_files(warehouse)
+    delivery = stored.sample(0.02, seed=0).withColumn("v", F.lit("new"))
+    with warehouse.transaction() as change:
+        change.upsert("items", delivery, ["id"])
+        change.compact("items")
+    written = sum(pq.read_metadata(file).num_rows for file in data_files(warehouse) - files)
+    assert written == delivery.count() == warehouse.read("items").where("v = 'new'").count()
+    assert warehouse.read("items").count() == 24_000
+    assert warehouse.unused_files() == []
+
+
+@pytest.mark.parametrize("fold_at", [0, 10**6], ids=["folded", "merged"])
+def test_upserts_removals_and_appends_take_effect_in_order(spark, warehouse, monkeypatch, fold_at):
+    def items(values):
+        return spark.sql(f"VALUES {values} t(id, v)")
+
+    monkeypatch.setattr("qavault.sources.warehouse.FOLD_AT_SHARE", fold_at)
+    warehouse.replace("items", spark.range(5).withColumn("v", F.lit("old")))
+    with warehouse.transaction() as change:
+        change.upsert("items", items("(1, 'a'), (1, 'b'), (2, 'a'), (7, 'a')"), ["id"])
+        change.append("items", items("(0, 'more'), (1, 'more'), (2, 'more')"))
+        change.upsert("items", items("(2, 'c')"), ["id"], remove=items("(2, ''), (3, ''), (7, '')"))
+    expected = [(0, "more"), (0, "old"), (1, "a"), (1, "b"), (1, "more"), (2, "c"), (4, "old")]
+    assert rows_of(warehouse.read("items")) == expected
+    with warehouse.transaction() as change:
+        change.compact("items")
+        assert rows_of(change.read("items")) == expected
+        change.upsert("items", items("(9, 'old')"), ["v"])
+    assert rows_of(warehouse.read("items")) == [*(r for r in expected if r[1] != "old"), (9, "old")]
+
+
+def test_a_claim_lasts_until_a_table_is_emptied_or_replaced(spark, warehouse):
+    def is_new():
+        with warehouse.transaction() as change:
+            return change.claim("job", ["numbers"])
+
+    warehouse.create("numbers", "id bigint")
+    assert is_new()
+    warehouse.append("numbers", spark.range(1))
+    assert not is_new()
+    warehouse.replace("numbers", spark.range(1))
+    assert is_new()
     with warehouse.transaction() as change:
-        change.upsert("items", spark.sql("VALUES (7, 'a'), (7, 'b'), (500, 'c') t(id, v)"), ["id"])
-    after = warehouse.read("items")
-    untouched = [(key, "old") for key in range(200) if key != 7]
-    assert rows_of(after) == sorted([*untouched, (7, "a"), (7, "b"), (500, "c")])
-    assert len(before & set(after.inputFiles())) == file_count - 1
-    assert len(warehouse.unused_files()) == 1
+        change.truncate("numbers")
+    assert is_new()
 
 
 def test_compaction_keeps_rows_and_stamp(spark, warehouse):
@@ -110,7 +148,7 @@ def test_the_newest_of_many_manifests_is_found(spark, warehouse):
 
 def test_locations_may_hold_spaces_and_pattern_characters(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "a [b] {c}*")
-    warehouse.replace("numbers", spark.range(0, 40, numPartitions=FEW_FILES + 1))
+    warehouse.replace("numbers", spark.range(0, 40, numPartitions=3))
     with warehouse.transaction() as change:
         change.upsert("numbers", spark.range(39, 41), ["id"])
     assert warehouse.read("numbers").count() == 41
