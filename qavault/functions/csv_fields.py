@@ -12,7 +12,6 @@ from qavault.functions.columns import ColumnOrName
 # The patterns are possessive, so that long fields need neither backtracking nor a deep stack.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf"({_QUOTED}|[^,]*+),"
-_WELL_QUOTED = rf'\A(?:(?:{_QUOTED}|[^,"]*+),)*+\z'
 
 
 def split_record(record: ColumnOrName) -> Column:
@@ -20,11 +19,6 @@ def split_record(record: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
 
 
-def is_well_quoted(record: ColumnOrName) -> Column:
-    """Whether the record's quotes all stand around fields, or doubled inside quoted fields."""
-    return F.concat(record, F.lit(",")).rlike(_WELL_QUOTED)
-
-
 def unquote(field: Column) -> Column:
     """The value of a field as written: outer quotes removed, doubled quotes made single."""
     inner = F.substring(field, F.lit(2), F.length(field) - 2)

@@ -9,7 +9,7 @@ from qavault.errors import ExportError
 from qavault.functions.text import present
 from qavault.model.exports import NUMBER, TIMESTAMP, Export
 from qavault.operators.cleaning import parsed
-from qavault.operators.relational import stack
+from qavault.runtime import temporary_path
 from qavault.sources.csv_files import SURPLUS, read_csv
 from qavault.sources.warehouse import Warehouse
 
@@ -46,36 +46,33 @@ def stage_csv(staging: Warehouse, export: Export, path: str) -> StagedExport:
     Every declared column is checked, also those that the vault never stores.
     """
     name = f"stg_{export.file_name.removesuffix('.csv').lower()}"
-    parts = read_csv(staging.spark, path, export)
-    typed = stack(*(_typed(part, export, number) for number, part in enumerate(parts)))
-    with staging.transaction() as change:
-        change.replace(name, typed)
+    with temporary_path(staging.spark, "files") as scratch, staging.transaction() as change:
+        text = read_csv(staging.spark, path, export, scratch)
+        change.replace(name, _typed(text.rows, export))
         bad = change.read(name).where("defect IS NOT NULL").select("id", "defect")
-        if count := bad.count():
-            key, defect = bad.first()
+        for key, defect in bad.orderBy("id").limit(1).collect():
+            count = bad.count()
             raise ExportError(f"{path} has {count} bad records; that with Id {key} has {defect}")
-    return StagedExport(change.read(name), [part.drop(SURPLUS).columns for part in parts])
+    return StagedExport(change.read(name), text.layouts)
 
 
-def _typed(text: DataFrame, export: Export, layout: int) -> DataFrame:
+def _typed(text: DataFrame, export: Export) -> DataFrame:
     """The declared columns, parsed, and a description of each record's first ``defect``."""
-    delivered = [field for field in export.fields if field.name in text.columns]
     strict_types = (NUMBER, TIMESTAMP) if export.strict_dates else (NUMBER,)
     # Markers are removed from all columns as one array. Column by column, the generated code for a
     # wide export grows too long for the JVM to compile, and runs three times slower.
-    texts = F.array(*(field.name for field in delivered))
+    texts = F.array(*(field.name for field in export.fields))
     raw = F.transform(texts, lambda value: present(value, export.markers)).alias("raw")
 
-    values = {field.name: F.expr(f"CAST(NULL AS {field.type})") for field in export.fields}
-    defect = F.when(F.isnotnull(SURPLUS), "a surplus field")
-    for position, field in enumerate(delivered):
+    values, defect = {}, F.when(F.col(SURPLUS) != "", "a surplus field")
+    for position, field in enumerate(export.fields):
         value = F.expr(f"get(raw, {position})")
         values[field.name] = parsed(value, field)
         if field.type in strict_types:
             is_lost = F.isnull(field.name) & F.isnotnull(value)
             defect = defect.when(is_lost, f"a malformed {field.header}")
     return (
-        text.select(raw, SURPLUS)
+        text.select(raw, SURPLUS, "layout")
         .withColumns(values)
-        .select(*values, F.lit(layout).alias("layout"), defect.alias("defect"))
+        .select(*values, "layout", defect.alias("defect"))
     )

@@ -1,85 +1,118 @@
 """Headed CSV exports, bound to their declared columns by name, file by file.
 
-Spark applies one file's header to all files of a folder. Deliveries differ in column order, so
-files are first grouped by their first line, and each group is read on its own.
+Spark's own reader gives a file with line breaks in its values to one task, applies one file's
+header to all others, and lets an unclosed quote swallow records. So files of every size are read
+as lines, in blocks: a first pass checks their quotes and finds their headers, and a second takes
+the records apart.
 """
 
 import csv
-import re
-from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from qavault.errors import ExportError
-from qavault.functions.columns import ColumnOrName
 from qavault.functions.csv_fields import split_record, unquote
-from qavault.functions.text import present
 from qavault.model.exports import Export
-from qavault.runtime import for_each
-from qavault.sources.csv_splitting import read_records
-from qavault.sources.files import DataFile, Files, literal_path
-
-# The column that holds a record's first field beyond its header; null in a sound record.
+from qavault.operators.skew import HotKeys
+from qavault.runtime import materialize
+from qavault.sources.csv_quoting import (
+    BROKEN,
+    INSIDE,
+    MAX_HEADER_LENGTH,
+    check_files,
+    read_lines,
+    without_return,
+)
+from qavault.sources.csv_splitting import join_lines
+from qavault.sources.files import Files
+
+# The column that holds a record's first field beyond its header; null or empty in a sound record.
 SURPLUS = "surplus_field"
 
-# Spark gives each multi-line file to one task. Splitting a file costs about four times the work,
-# so it pays for a large file that holds over four times a core's share of the export.
-SPLIT_ABOVE_BYTES = 256 * 2**20
-SPLIT_COST = 4
-
-_MAX_HEADER_BYTES = 16 * 2**10
-# Where Spark puts the text of a record that has more or fewer fields than the header.
-_MISFIT = "_misfit_record"
+_QUOTING_FAULTS = {
+    INSIDE: "has a quoted value that is never closed",
+    BROKEN: "has text after a closing quote, or an unclosed quote before that",
+}
+# More different first lines than this are no headers.
+_MAX_LAYOUTS = 1000
 
 
 @dataclass(frozen=True)
-class _Layout:
-    header: tuple[str, ...]
-    line_end: str
+class CsvExport:
+    """The records as text, and the declared columns that the files of each ``layout`` number have.
+
+    ``rows`` has every declared column, :data:`SURPLUS` and ``layout``. Values are exactly as
+    written, and null where the file lacks the column or the record ends before it.
+    """
+
+    rows: DataFrame
+    layouts: list[list[str]]
 
 
-def read_csv(spark: SparkSession, path: str, export: Export) -> list[DataFrame]:
-    """The file at ``path``, or the files below it, as one DataFrame of text per layout.
+def read_csv(spark: SparkSession, path: str, export: Export, scratch: str) -> CsvExport:
+    """The file at ``path``, or the files below it. The list of files is stored in ``scratch``.
 
-    Each has the declared columns that its header names, and :data:`SURPLUS`. Values are exactly
-    as written, and null where empty. Raises :class:`ExportError` if a required column is absent.
+    Raises :class:`ExportError` if a required column is absent or a file's quotes are faulty.
+    Blank lines and repetitions of the header are no records.
     """
-    files = Files(spark)
-    listed = [file for file in files.data_files(path) if file.size] if files.exists(path) else []
-    if not listed:
+    if not Files(spark).exists(path):
         raise ExportError(f"{export.file_name}: nothing to read at {path}")
-    groups = defaultdict(list)
-    for file, layout in zip(listed, for_each(spark, lambda file: _layout(files, file), listed)):
-        groups[layout].append(file)
-
-    share = sum(file.size for file in listed) / spark.sparkContext.defaultParallelism
-    too_large = max(SPLIT_ABOVE_BYTES, SPLIT_COST * share)
-    parts = []
-    for layout, group in groups.items():
-        positions = _bind(layout.header, export, group[0].path)
-        paths_by_reader = defaultdict(list)
-        for file in group:
-            split = file.size > too_large and not files.is_compressed(file.path)
-            paths_by_reader[_read_split if split else _read_whole].append(literal_path(file.path))
-        frames = [read(spark, paths, layout, positions) for read, paths in paths_by_reader.items()]
-        parts.append(reduce(DataFrame.unionByName, frames))
-    return parts
-
-
-def _layout(files: Files, file: DataFile) -> _Layout:
-    start = files.read(file.path, _MAX_HEADER_BYTES)
-    first_line, line_end = re.match(rb"([^\r\n]*)(\r\n|\n|\r|)", start).groups()
-    if len(first_line) == _MAX_HEADER_BYTES:
-        raise ExportError(f"{file.path} does not start with a header line")
-    header = next(csv.reader([first_line.decode("utf-8-sig", errors="replace")]))
-    return _Layout(tuple(header), line_end.decode() or "\n")
-
-
-def _bind(header: tuple[str, ...], export: Export, path: str) -> dict[str, int]:
+    lines = read_lines(spark, path)
+    files = materialize(check_files(lines), scratch)
+    kinds = _kinds_of_files(files, export, path)
+    positions = [_bind(_parse_header(kind.header, kind.file), export, kind.file) for kind in kinds]
+
+    records = join_lines(lines) if any(kind.spans_lines for kind in kinds) else lines
+    records = records.select("file", without_return("line").alias("record"))
+    headers = F.lit([kind.header for kind in kinds])
+    if len(kinds) == 1:
+        records = records.withColumn("layout", F.lit(0))
+    else:
+        layout = (F.array_position(headers, F.col("header")) - 1).cast("int").alias("layout")
+        records = HotKeys(lines, "file").join(records, files.select("file", layout), "file")
+
+    record = F.col("record")
+    unquoted = F.when(record.contains('"'), F.transform(split_record(record), unquote))
+    records = records.where((record != "") & (record != F.get(headers, "layout")))
+    records = records.select("layout", unquoted.otherwise(F.split(record, ",")).alias("fields"))
+
+    def value(name: str) -> str:
+        places = ", ".join(str(of_layout.get(name, -1)) for of_layout in positions)
+        return f"get(fields, get(array({places}), layout)) AS `{name}`"
+
+    names = [*(field.name for field in export.fields), SURPLUS]
+    layouts = [[name for name in of_layout if name != SURPLUS] for of_layout in positions]
+    return CsvExport(records.selectExpr(*map(value, names), "layout"), layouts)
+
+
+def _kinds_of_files(files: DataFrame, export: Export, path: str) -> list[Row]:
+    """Each distinct ``header``, with one ``file`` and whether any of them ``spans_lines``."""
+    kinds = files.groupBy("state", "header").agg(
+        F.min("file").alias("file"), F.bool_or("spans_lines").alias("spans_lines")
+    )
+    kinds = kinds.orderBy(F.desc("state"), "header").limit(_MAX_LAYOUTS + 1).collect()
+    if not kinds:
+        raise ExportError(f"{export.file_name}: nothing to read at {path}")
+    if fault := _QUOTING_FAULTS.get(kinds[0].state):
+        raise ExportError(f"{kinds[0].file} {fault}")
+    if len(kinds) > _MAX_LAYOUTS:
+        raise ExportError(f"the files in {path} start with over {_MAX_LAYOUTS} different lines")
+    return kinds
+
+
+def _parse_header(line: str, path: str) -> list[str]:
+    fault = ExportError(f"{path} does not start with a header line")
+    if len(line) >= MAX_HEADER_LENGTH:
+        raise fault
+    try:
+        return next(csv.reader([line.removeprefix("﻿")], strict=True))
+    except csv.Error as error:
+        raise fault from error
+
+
+def _bind(header: list[str], export: Export, path: str) -> dict[str, int]:
     """The position in ``header`` of each column to read."""
     names = [export.header_repairs.get(name, name) for name in header]
     absent = [name for name in export.required_headers if name not in names]
@@ -87,43 +120,3 @@ def _bind(header: tuple[str, ...], export: Export, path: str) -> dict[str, int]:
         raise ExportError(f"{path} lacks the required columns {', '.join(absent)}")
     fields = [field for field in export.fields if field.header in names]
     return {field.name: names.index(field.header) for field in fields} | {SURPLUS: len(names)}
-
-
-def _read_whole(
-    spark: SparkSession, paths: list[str], layout: _Layout, positions: dict[str, int]
-) -> DataFrame:
-    width = len(layout.header)
-    # Spark warns of each file whose header differs from the schema, but refuses repeated names.
-    is_distinct = len({name.lower() for name in layout.header}) == width
-    numbered = [f"c{position}" for position in range(width)]
-    names = [*(layout.header if is_distinct else numbered), _MISFIT]
-    # With the line end and both escapes spelled out, carriage returns and NULs in values survive.
-    rows = spark.read.csv(
-        paths,
-        schema=StructType([StructField(name, StringType()) for name in names]),
-        header=True,
-        multiLine=True,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        lineSep=layout.line_end,
-        columnNameOfCorruptRecord=_MISFIT,
-    )
-    misfit_values = _values(F.btrim(_MISFIT, F.lit(layout.line_end)))
-    return (
-        rows.toDF(*numbered, _MISFIT)
-        .withColumn(f"c{width}", F.get(misfit_values, width))
-        .selectExpr(*(f"c{position} AS `{name}`" for name, position in positions.items()))
-    )
-
-
-def _read_split(
-    spark: SparkSession, paths: list[str], layout: _Layout, positions: dict[str, int]
-) -> DataFrame:
-    values = [F.get("values", position).alias(name) for name, position in positions.items()]
-    records = read_records(spark, paths, layout.line_end)
-    return records.select(_values("record").alias("values")).select(values)
-
-
-def _values(record: ColumnOrName) -> Column:
-    unquoted = F.transform(split_record(record), unquote)
-    return F.transform(unquoted, lambda value: present(value, markers=()))

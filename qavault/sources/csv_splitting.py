@@ -1,75 +1,56 @@
-"""Reading one very large CSV file with many tasks, although its values hold line breaks.
+"""Putting CSV records together again whose values hold line breaks, with many tasks for one file.
 
-A task that starts in the middle of a file cannot see whether it is inside a quoted value. But a
-line break ends a record exactly when an even number of quotes precedes it. So a first pass counts
-the quotes of each block, and a second joins lines into records by their running count.
+The files must have passed :func:`check_files`.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from qavault.functions.csv_fields import is_well_quoted
-from qavault.functions.numbers import or_zero
+from qavault.sources.csv_quoting import BROKEN, INSIDE, OUTSIDE, summarize_blocks
 
 
-def read_records(spark: SparkSession, paths: list[str], line_end: str) -> DataFrame:
-    """The text of every ``record`` after the header line, in no particular order.
-
-    A quote inside an unquoted value would shift all later records, so it fails the read.
-    """
-    lines = spark.read.text(paths, lineSep=line_end).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
-    )
-    numbered = _number_records(lines.join(_block_states(lines), ["file", "block"]))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    records = numbered.groupBy("file", "first_block", "number").agg(
-        F.array_join(in_order["line"], line_end).alias("record")
+def join_lines(lines: DataFrame) -> DataFrame:
+    """Each record of :func:`read_lines` as one ``line`` with its ``file``, in no special order."""
+    in_block = Window.partitionBy("file", "block").orderBy("position")
+    lines = lines.join(_block_openings(lines), ["file", "block"])
+    lines = _with_states(lines, in_block, F.col("opening"))
+    pieces = (
+        lines.withColumn("number", F.count_if(F.col("before") == OUTSIDE).over(in_block))
+        .groupBy("file", "block", "opened_in", "number")
+        .agg(_joined("position"), F.max_by("after", "position").alias("after"))
     )
-    return records.select("record")
+    # Only the records that cross the end of a block are shuffled a second time.
+    is_whole = (F.col("number") > 0) & (F.col("after") == OUTSIDE)
+    first_block = F.when(F.col("number") > 0, F.col("block")).otherwise(F.col("opened_in"))
+    crossing = pieces.where(~is_whole).groupBy("file", first_block).agg(_joined("block"))
+    return pieces.where(is_whole).select("file", "line").union(crossing.select("file", "line"))
 
 
-def _block_states(lines: DataFrame) -> DataFrame:
-    """For each block: the quotes before it, and the block where its unfinished record began."""
-    blocks = lines.groupBy("file", "block").agg(
-        F.sum("quotes").alias("quotes"), F.bool_or(F.col("quotes") % 2 == 1).alias("has_odd_line")
-    )
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("quotes_before", or_zero(F.sum("quotes").over(earlier)))
-    has_boundary = (F.col("quotes_before") % 2 == 0) | F.col("has_odd_line")
-    opened_in = F.max(F.when(has_boundary, F.col("block"))).over(earlier)
-    return blocks.select("file", "block", "quotes_before", opened_in.alias("opened_in"))
+def _joined(order: str) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct(order, "line")))
+    return F.array_join(in_order["line"], "\n").alias("line")
+
 
+def _block_openings(lines: DataFrame) -> DataFrame:
+    """For each block: the state before it, and the block where its unfinished record began."""
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = _with_states(summarize_blocks(lines), in_file, F.lit(OUTSIDE))
+    has_boundary = (F.col("before") == OUTSIDE) | F.col("ends_a_record")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opened_in = F.max(F.when(has_boundary, F.col("block"))).over(earlier).alias("opened_in")
+    return blocks.select("file", "block", F.col("before").alias("opening"), opened_in)
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give the lines of one record the same ``first_block`` and ``number``.
 
-    The number is null for the record that runs past the end of its first block.
+def _with_states(rows: DataFrame, in_order: WindowSpec, opening: Column) -> DataFrame:
+    """Lines or blocks of sound files, with the states ``before`` and ``after`` each.
+
+    A row keeps the state, swaps it, or leads to one state only. So the state follows from the last
+    row of the third kind and the number of swaps since.
     """
-    block = Window.partitionBy("file", "block").orderBy("position")
-    quotes_after = F.col("quotes_before") + F.sum("quotes").over(block)
-    lines = lines.withColumns(
-        {
-            "starts": (quotes_after - F.col("quotes")) % 2 == 0,
-            "ends": quotes_after % 2 == 0,
-            "is_header": (F.col("block") == 0) & (F.row_number().over(block) == 1),
-        }
-    )
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    start = F.max(F.when(F.col("starts"), F.col("position"))).over(block)
-    last_end = F.max(F.when(F.col("ends"), F.col("position"))).over(whole_block)
-    completed = F.concat_ws("", F.when(~F.col("starts"), '"'), "line", F.when(~F.col("ends"), '"'))
-    stray_quote = F.raise_error(F.concat(F.lit("a quote stands inside a bare value in "), "file"))
-    numbered = lines.withColumns(
-        {
-            "first_block": F.when(start.isNull(), F.col("opened_in")).otherwise(F.col("block")),
-            "number": F.when(F.col("position") <= last_end, start),
-        }
-    )
-    is_blank = F.col("starts") & (F.col("line") == "")
-    return numbered.where(~F.col("is_header") & ~is_blank).withColumn(
-        "line", F.when(is_well_quoted(completed), F.col("line")).otherwise(stray_quote)
-    )
+    swap = F.expr(f"from_outside = {INSIDE} AND from_inside = {OUTSIDE}")
+    is_fixed = F.expr(f"from_outside = from_inside OR {BROKEN} IN (from_outside, from_inside)")
+    rows = rows.withColumn("swaps", F.count_if(swap).over(in_order))
+    fixed = F.when(is_fixed, F.least("from_outside", "from_inside") - F.col("swaps"))
+    last_fixed = F.coalesce(F.last(fixed, ignorenulls=True).over(in_order), opening)
+    rows = rows.withColumn("after", (last_fixed + F.col("swaps")) % 2)
+    return rows.withColumn("before", F.coalesce(F.lag("after").over(in_order), opening))

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 _GLOB_CHARACTERS = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
@@ -24,6 +24,11 @@ def literal_path(path: str) -> str:
     return path.translate(_GLOB_CHARACTERS)
 
 
+def file_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for a file, or for all files below a folder that are not hidden."""
+    return spark.read.option("recursiveFileLookup", True)
+
+
 class Files:
     """Hadoop's file systems, with the credentials and settings of a Spark session."""
 
@@ -55,20 +60,16 @@ class Files:
             else:
                 yield DataFile(path, status.getLen(), status.getModificationTime())
 
-    def read(self, path: str, limit: int | None = None) -> bytes:
-        """The content of a small file, or the first ``limit`` bytes of any, decompressed."""
+    def size(self, path: str) -> int:
+        """The bytes of the file at ``path``, or of all files below it."""
         system, located = self._locate(path)
-        codec = self._codec(located)
-        stream = system.open(located)
-        with closing(codec.createInputStream(stream) if codec else stream) as content:
-            return bytes(content.readAllBytes() if limit is None else content.readNBytes(limit))
+        return system.getContentSummary(located).getLength()
 
-    def is_compressed(self, path: str) -> bool:
-        return self._codec(self._path(path)) is not None
-
-    def _codec(self, located):
-        factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        return factory(self._conf).getCodec(located)
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        system, located = self._locate(path)
+        with closing(system.open(located)) as content:
+            return bytes(content.readAllBytes())
 
     def create(self, path: str, content: bytes) -> bool:
         """Make a new file that appears complete or not at all; False if ``path`` is taken."""

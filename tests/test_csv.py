@@ -3,14 +3,15 @@
 import gzip
 import random
 from datetime import datetime
+from itertools import permutations
 
 import pytest
-from pyspark.errors import PySparkException
 
 from qavault.errors import ExportError
 from qavault.model.exports import BADGES, COMMENTS, POSTS, Field
 from qavault.plans.loading.staging import stage_csv
 from qavault.sources import csv_files
+from qavault.sources.files import Files
 from tests.support.compare import in_order, rows_of
 from tests.support.sites import write_csv
 
@@ -19,11 +20,9 @@ BADGE_HEADER = "Id,UserId,Name,Date\n"
 
 
 @pytest.fixture(params=["whole", "split"])
-def reader(request, monkeypatch, configure):
-    """Reads files whole, or in blocks so small that many records span several."""
+def reader(request, configure):
+    """Reads files in one block, or in blocks so small that many records span several."""
     if request.param == "split":
-        monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 0)
-        monkeypatch.setattr(csv_files, "SPLIT_COST", 0)
         configure({"spark.sql.files.maxPartitionBytes": "1000"})
     return request.param
 
@@ -106,10 +105,54 @@ def test_unknown_columns_may_have_any_name(warehouse, tmp_path, reader):
         assert rows_of(staged) == [(1, 2, "Gold", None)]
 
 
-def test_a_stray_quote_never_merges_records(warehouse, tmp_path, reader):
-    text = BADGE_HEADER + '1,1,5" disk,\n2,1,8" disk,\n'
-    if reader == "whole":
-        assert stage_text(warehouse, tmp_path, BADGES, text).count() == 2
-    else:
-        with pytest.raises(PySparkException, match="a quote stands inside a bare value"):
-            stage_text(warehouse, tmp_path, BADGES, text)
+def test_a_quote_inside_a_bare_value_is_data(warehouse, tmp_path, reader):
+    text = BADGE_HEADER + '1,1,5" disk,\n2,1,"two\nlines",\n3,1,8"" disk",\n'
+    staged = stage_text(warehouse, tmp_path, BADGES, text).select("id", "name")
+    assert rows_of(staged) == [(1, '5" disk'), (2, "two\nlines"), (3, '8"" disk"')]
+
+
+@pytest.mark.parametrize(
+    "records, complaint",
+    [
+        ('1,1,,"a"b\n', "text after a closing quote"),
+        ('1,1,,"open\n2,1,,b\n3,1,,c\n', "never closed"),
+        ('1,1,,"open\n' + "2,1,,b\n" * 500, "never closed"),
+        ('1,1,,"open\n' + "2,1,,b\n" * 500 + '3,1,,"c"\n', "an unclosed quote before"),
+    ],
+    ids=["trailing text", "unclosed", "unclosed for long", "closed by a later value"],
+)
+def test_faulty_quotes_never_swallow_records(warehouse, tmp_path, reader, records, complaint):
+    with pytest.raises(ExportError, match=complaint):
+        stage_text(warehouse, tmp_path, BADGES, "Id,UserId,Date,Name\n" + records)
+
+
+def test_any_sound_file_gives_the_values_that_were_written(spark, tmp_path, reader):
+    chance, lines, expected = random.Random(1), [BADGE_HEADER], []
+    for number in range(3000):
+        values, fields = [str(number)], [str(number)]
+        for _ in range(chance.choice([3, 3, 3, 0, 1, 4, 5])):
+            value = "".join(chance.choices([*AWKWARD, '"', "\t"], k=chance.randrange(5)))
+            must_quote = value.startswith('"') or value.endswith("\r") or {*value} & {*",\n"}
+            quoted = '"' + value.replace('"', '""') + '"'
+            fields.append(quoted if must_quote or chance.random() < 0.2 else value)
+            values.append(value)
+        lines.append(",".join(fields) + chance.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]))
+        expected.append([*values, *[None] * 4][:5])
+    (tmp_path / "badges.csv").write_bytes("".join(lines).rstrip("\r\n").encode())
+    read = csv_files.read_csv(spark, str(tmp_path), BADGES, str(tmp_path / "_scratch"))
+    assert rows_of(read.rows.drop("layout")) == in_order(expected)
+
+
+def test_many_files_of_mixed_layouts_are_opened_only_by_tasks(spark, tmp_path, monkeypatch):
+    headers = list(permutations(["Id", "UserId", "Name", "Date"]))[::3]
+    for number in range(200):
+        values = {"Id": str(number), "UserId": "7", "Name": f"n{number}", "Date": ""}
+        header = headers[number % len(headers)]
+        lines = (",".join(header), ",".join(values[name] for name in header))
+        (tmp_path / f"part {number}%.csv").write_text("\n".join(lines))
+    monkeypatch.delattr(Files, "read")
+    monkeypatch.delattr(Files, "data_files")
+    read = csv_files.read_csv(spark, str(tmp_path), BADGES, str(tmp_path / "_scratch"))
+    assert len(read.layouts) == len(headers)
+    expected = in_order((str(n), "7", f"n{n}", "", None) for n in range(200))
+    assert rows_of(read.rows.drop("layout")) == expected
