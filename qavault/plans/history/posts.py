@@ -13,12 +13,16 @@ from qavault.operators.relational import stack
 from qavault.operators.timeline import periods
 from qavault.plans.history.deliveries import as_versions, newer_than_stored, one_per_date
 from qavault.plans.reports.options import DEFAULT_LIMIT
+from qavault.runtime import materialize, temporary_path
 from qavault.sources.warehouse import Transaction
 
 CURRENT_TABLE = "current_posts"
+# Sums over the current posts for each answercount; as whole numbers they never drift.
+TOTALS_TABLE = "current_post_totals"
 OWNER_PERIODS_TABLE = "sat_post_user"
 
 CURRENT_COLUMNS = ("score", "viewcount", "answercount", "owneruserid", "title", "tags")
+_COUNTERS = ("score", "viewcount", "answercount")
 _CONTENT_COLUMNS = ("title", "tags", "body")
 
 
@@ -34,10 +38,50 @@ def upsert_posts(change: Transaction, delivery: DataFrame) -> None:
     ``origin`` becomes ``updated`` for a post of the export, and ``inserted`` for any other.
     """
     key, order = HUB_POST.business_key, ("load_date", "update_id")
-    stored = change.read(CURRENT_TABLE).select(key, *order, "origin")
+    stored = change.read(CURRENT_TABLE).select(key, *order, "origin", *_COUNTERS)
     newer = newer_than_stored(_current_rows(delivery), stored, [key], order)
     origin = F.when(F.col("replaced.origin") != "inserted", "updated").otherwise("inserted")
-    change.upsert(CURRENT_TABLE, newer.withColumn("origin", origin).drop("replaced"), [key])
+    with temporary_path(change.spark, "posts") as folder:
+        if change.claim_of(TOTALS_TABLE, [CURRENT_TABLE]):
+            newer = materialize(newer, folder)
+            replaced = newer.where("replaced IS NOT NULL").select("replaced.*")
+            _store_totals(change, change.read(TOTALS_TABLE), _terms(newer), _terms(replaced, -1))
+        change.upsert(CURRENT_TABLE, newer.withColumn("origin", origin).drop("replaced"), [key])
+
+
+def keep_totals(change: Transaction) -> bool:
+    """Have :func:`upsert_posts` keep the totals; True if they had to be summed first."""
+    is_new = change.claim(TOTALS_TABLE, [CURRENT_TABLE])
+    if is_new:
+        _store_totals(change, _terms(change.read(CURRENT_TABLE)))
+    return is_new
+
+
+def figures_from_totals(totals: DataFrame) -> DataFrame:
+    """The dashboard's post figures as one row."""
+    return totals.selectExpr(
+        "coalesce(sum(posts), 0) AS post_count",
+        "CAST(sum(score) AS BIGINT) AS total_upvotes",
+        "sum(double(views)) FILTER (WHERE answercount > 0)"
+        " / sum(posts) FILTER (WHERE answercount > 0) AS average_views_per_question",
+        "sum(try_divide(double(views), answercount))"
+        " / sum(posts) FILTER (WHERE answercount != 0) AS view_to_answer_ratio",
+    )
+
+
+def _terms(posts: DataFrame, sign: int = 1) -> DataFrame:
+    """What each post adds to the totals, or takes from them."""
+    return posts.selectExpr(
+        "answercount",
+        f"{sign}L AS posts",
+        f"{sign} * CAST(score AS DECIMAL(30)) AS score",
+        f"{sign} * CAST(viewcount AS DECIMAL(30)) AS views",
+    )
+
+
+def _store_totals(change: Transaction, *terms: DataFrame) -> None:
+    sums = (F.sum(name).alias(name) for name in ("posts", "score", "views"))
+    change.replace(TOTALS_TABLE, stack(*terms).groupBy("answercount").agg(*sums).where("posts > 0"))
 
 
 def owner_periods(versions: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from qavault.functions.keys import hash_key
 from qavault.model.exports import USERS
 from qavault.model.site import HUB_USER
 from qavault.operators.cleaning import cleaned
-from qavault.operators.relational import distinct_keys, keep_known, latest, stack
+from qavault.operators.relational import latest, stack
+from qavault.operators.skew import join_parent
 from qavault.operators.timeline import as_of_join, at_snapshots, periods
 from qavault.plans.history.deliveries import VERSION_ORDER, as_versions, newer_than_stored
-from qavault.runtime import run_together
+from qavault.runtime import materialize, run_together, temporary_path
 from qavault.sources.warehouse import Transaction
 
 TRACKED = ("reputation", "displayname", "location")
@@ -40,19 +41,25 @@ def start_user_history(change: Transaction, users: DataFrame, export_date: datet
 def merge_user_history(change: Transaction, delivery: DataFrame) -> None:
     """Work a delivery into the history, putting late versions in their place by date.
 
-    Only the delivered users' periods are computed again.
+    Only the periods that reach a user's earliest delivered version are computed again.
     """
-    dated = ["id", "exported_at"]
+    dated, period_key = ["id", "exported_at"], [HUB_USER.business_key, "load_date"]
     known, delivered = change.read(VERSIONS_TABLE), _tracked(delivery)
     new = newer_than_stored(delivered, known.select(*dated, "update_id"), dated, ["update_id"])
-    earlier = keep_known(known, "id", distinct_keys(delivery, ["id"]))
-    versions = latest(stack(earlier, delivered), dated, ["update_id"])
-    history = _history_rows(periods(versions, "id", "exported_at", TRACKED))
-    run_together(
-        change.spark,
-        lambda: change.append(VERSIONS_TABLE, new.drop("replaced")),
-        lambda: change.upsert(HISTORY_TABLE, history, [HUB_USER.business_key]),
-    )
+    firsts = delivered.groupBy("id").agg(F.min("exported_at").alias("since"))
+    stored = change.read(HISTORY_TABLE).select(*period_key, "end_date").toDF("id", "start", "end")
+    with temporary_path(change.spark, "history") as folder:
+        outdated = join_parent(stored, firsts, "id").where("end IS NULL OR end >= since")
+        outdated = materialize(outdated.selectExpr("id", "start AS since"), folder)
+        starts = stack(firsts, outdated).groupBy("id").agg(F.min("since").alias("since"))
+        earlier = join_parent(known, starts, "id").where("exported_at >= since").drop("since")
+        versions = latest(stack(earlier, delivered), dated, ["update_id"])
+        history = _history_rows(periods(versions, "id", "exported_at", TRACKED))
+        run_together(
+            change.spark,
+            lambda: change.append(VERSIONS_TABLE, new.drop("replaced")),
+            lambda: change.upsert(HISTORY_TABLE, history, period_key, outdated.toDF(*period_key)),
+        )
 
 
 def user_point_in_time(versions: DataFrame, snapshots: Sequence[datetime]) -> DataFrame:

@@ -3,13 +3,14 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from qavault.functions.dates import in_micros, micros_between, to_seconds
+from qavault.functions.dates import in_micros, micros_between, time_slice, to_seconds
 from qavault.operators.relational import distinct_keys, keep_known, stack
 from qavault.operators.skew import join_parent
 from qavault.operators.timeline import merge_sessions
-from qavault.runtime import run_together
+from qavault.runtime import materialize, run_together, temporary_path
 from qavault.sources.warehouse import Transaction, Warehouse
 from qavault.streaming.sink import start_stream
 
@@ -40,20 +41,23 @@ def match_quick_comments(
     def apply(change: Transaction, batch: DataFrame) -> None:
         new_posts = batch.where("comment_id IS NULL").select("post_id", "posted")
         new_comments = batch.where("comment_id IS NOT NULL").drop("posted")
-        post_times = stack(change.read(POST_TIMES_TABLE), new_posts)
-        undecided = stack(change.read(WAITING_TABLE), new_comments)
-        timed = join_parent(undecided, post_times.selectExpr("*", "true known"), "post_id", "left")
-        delay = micros_between("posted", "creationdate")
-        quick = timed.where(delay.between(1, in_micros(within))).select(
-            "comment_id", "post_id", "userid", to_seconds(delay).alias("response_seconds")
-        )
-        waiting = timed.where("known IS NULL").select(undecided.columns)
-        run_together(
-            change.spark,
-            lambda: change.append(QUICK_COMMENTS_TABLE, quick),
-            lambda: change.append(POST_TIMES_TABLE, new_posts),
-            lambda: change.replace(WAITING_TABLE, waiting),
-        )
+        released = keep_known(change.read(WAITING_TABLE), "post_id", new_posts.select("post_id"))
+        commented = distinct_keys(new_comments, ["post_id"])
+        old_posts = keep_known(change.read(POST_TIMES_TABLE), "post_id", commented)
+        post_times = stack(old_posts, new_posts).selectExpr("*", "true AS known")
+        timed = join_parent(stack(released, new_comments), post_times, "post_id", "left")
+        with temporary_path(change.spark, "comments") as folder:
+            timed, delay = materialize(timed, folder), micros_between("posted", "creationdate")
+            quick = timed.where(delay.between(1, in_micros(within))).select(
+                "comment_id", "post_id", "userid", to_seconds(delay).alias("response_seconds")
+            )
+            waiting = timed.where("known IS NULL").select(released.columns)
+            run_together(
+                change.spark,
+                lambda: change.append(QUICK_COMMENTS_TABLE, quick),
+                lambda: change.append(POST_TIMES_TABLE, new_posts),
+                lambda: change.upsert(WAITING_TABLE, waiting, ["comment_id"], remove=released),
+            )
 
     arrivals = stack(
         posts.selectExpr("id AS post_id", "creationdate AS posted"),
@@ -80,9 +84,17 @@ def track_comment_sessions(
     warehouse.create(SESSIONS_TABLE, singles.schema.toDDL())
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        users = distinct_keys(batch, ["userid"])
-        pieces = stack(keep_known(change.read(SESSIONS_TABLE), "userid", users), batch)
-        sessions = merge_sessions(pieces, "userid", "comment_count", gap)
-        change.upsert(SESSIONS_TABLE, sessions, ["userid"])
+        with temporary_path(change.spark, "sessions") as folder:
+            touched = materialize(_sessions_near(change.read(SESSIONS_TABLE), batch, gap), folder)
+            sessions = merge_sessions(stack(touched, batch), "userid", "comment_count", gap)
+            change.upsert(SESSIONS_TABLE, sessions, ["userid", "session_start"], remove=touched)
 
     return start_stream(singles, warehouse, SESSIONS_TABLE, apply, interval)
+
+
+def _sessions_near(stored: DataFrame, singles: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that a new comment may extend: those within a slice of its time."""
+    times = singles.select("userid", time_slice("session_start", gap).alias("slice")).distinct()
+    reach = F.sequence(time_slice("session_start", gap) - 1, time_slice("session_end", gap) + 1)
+    sliced = stored.withColumn("slice", F.explode(reach))
+    return sliced.join(times, ["userid", "slice"], "left_semi").drop("slice").distinct()

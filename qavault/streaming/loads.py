@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from qavault.errors import StaleProgressError
 from qavault.functions.keys import hash_key
 from qavault.model.exports import USERS
 from qavault.model.site import COMMENT_FEED, HUB_COMMENT, HUB_USER, LINK_POST_COMMENT, SAT_COMMENT
@@ -17,7 +18,6 @@ from qavault.plans.history.deliveries import UPDATES_SOURCE, VERSION_ORDER, newe
 from qavault.plans.history.incremental import add_new_keys, add_new_links
 from qavault.plans.loading.lifecycle import create_vault
 from qavault.plans.loading.readback import business_keys, with_hex_keys
-from qavault.plans.reports.figures import mean_answered_views, mean_views_per_answer, total_score
 from qavault.runtime import run_together
 from qavault.sources.warehouse import Snapshot, Transaction, Warehouse
 from qavault.streaming.sink import start_stream
@@ -35,15 +35,25 @@ def load_comments(
 
     The satellite gets one row per comment and date, from the highest ``update_id`` whenever that
     arrives. A comment is linked if its post is in the one-column frame ``post_ids``.
+
+    If these tables have been emptied or reloaded since the last start, all versions are read
+    again. If that happens while the stream runs, it stops and has to be started anew.
     """
-    key = list(SAT_COMMENT.primary_key)
+    key, job = list(SAT_COMMENT.primary_key), "load_comments"
+    tables = [table.name for table in COMMENT_FEED.tables]
     create_vault(warehouse, COMMENT_FEED.tables)
-    warehouse.create(
-        COMMENT_ORIGINS_TABLE,
-        "comment_hk binary, load_date timestamp_ntz, update_id bigint, post_comment_hk binary",
-    )
+    with warehouse.transaction() as start:
+        start.create(
+            COMMENT_ORIGINS_TABLE,
+            "comment_hk binary, load_date timestamp_ntz, update_id bigint, post_comment_hk binary",
+        )
+        if start.claim(job, tables):
+            start.truncate(COMMENT_ORIGINS_TABLE)
+    claim = start.claim_of(job, tables)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
+        if change.claim_of(job, tables) != claim:
+            raise StaleProgressError("the comment tables were replaced; start the stream again")
         origin = ("update_id", "postid", "id")
         rows = satellite_rows(COMMENT_FEED, batch, F.col("exported_at"), *origin)
         stored = change.read(COMMENT_ORIGINS_TABLE).select(*key, "update_id")
@@ -65,7 +75,7 @@ def load_comments(
             lambda: change.upsert(COMMENT_ORIGINS_TABLE, origins, key),
         )
 
-    return start_stream(versions, warehouse, "load_comments", apply, interval)
+    return start_stream(versions, warehouse, f"{job}-{claim}", apply, interval)
 
 
 def loaded_comment_versions(vault: Snapshot) -> DataFrame:
@@ -113,17 +123,13 @@ def track_post_kpis(
 ) -> StreamingQuery:
     """Keep the current posts, and publish the dashboard's post figures with every batch.
 
-    The first start takes the current posts from the export ``posts``.
+    The first start takes the current posts from the export ``posts``. The figures come from
+    running totals, which a batch changes by the rows that it adds and replaces.
     """
 
     def publish(change: Transaction) -> None:
-        figures = change.read(post_history.CURRENT_TABLE).agg(
-            F.count("*").alias("post_count"),
-            total_score(),
-            mean_answered_views(),
-            mean_views_per_answer().alias("view_to_answer_ratio"),
-        )
-        change.replace(POST_KPIS_TABLE, figures)
+        totals = change.read(post_history.TOTALS_TABLE)
+        change.replace(POST_KPIS_TABLE, post_history.figures_from_totals(totals))
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         post_history.upsert_posts(change, batch)
@@ -132,7 +138,7 @@ def track_post_kpis(
     with warehouse.transaction() as change:
         if post_history.CURRENT_TABLE not in change:
             post_history.start_current_posts(change, posts, export_date)
-        if POST_KPIS_TABLE not in change:
+        if post_history.keep_totals(change):
             publish(change)
     needed = versions.select("id", *VERSION_ORDER, *post_history.CURRENT_COLUMNS)
     return start_stream(needed, warehouse, POST_KPIS_TABLE, apply, interval)

@@ -1,11 +1,13 @@
 """Applying each batch of a stream to a warehouse exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from qavault.sources.warehouse import Transaction, Warehouse
+from qavault.errors import StaleProgressError
+from qavault.sources.warehouse import Snapshot, Transaction, Warehouse
 
 COMPACT_EVERY = 25
 
@@ -22,13 +24,17 @@ def start_stream(
 
     With an ``interval`` such as ``"1 minute"`` it keeps running; without, it stops when it has
     caught up. Its checkpoint lies in the warehouse, so starting it again under the same ``name``
-    resumes it. The tables are stamped with the batch's number in the same commit as its rows, which
-    lets a batch that Spark replays after a crash be recognised and skipped.
+    resumes it. The tables are stamped with the checkpoint's id and the batch's number in the same
+    commit as its rows. A batch that Spark replays after a crash is thus recognised and skipped,
+    while a checkpoint that was lost or set back stops the query with :class:`StaleProgressError`.
     """
+    checkpoint = f"{warehouse.location}/_checkpoints/{name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        stamp = f"{name}:{number}"
+        query_id = json.loads(warehouse.files.read(f"{checkpoint}/metadata"))["id"]
+        stamp = f"{name}:{query_id}:{number}"
         with warehouse.transaction(stamp) as change:
+            _check_progress(change, name, query_id, number)
             if stamp in map(change.stamp, change.tables()):
                 # Reading the batch is what brings Spark's own state stores up to date.
                 batch.write.format("noop").mode("append").save()
@@ -43,8 +49,19 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.location}/_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(apply_once)
         .start()
     )
+
+
+def _check_progress(tables: Snapshot, name: str, query_id: str, number: int) -> None:
+    for table in tables.tables():
+        match (tables.stamp(table) or "").split(":"):
+            case [writer, writer_id, written] if writer == name:
+                if writer_id != query_id or int(written) > number:
+                    raise StaleProgressError(
+                        f"{table} was written from another checkpoint of {name}; "
+                        "restore that checkpoint, or start at a new location"
+                    )

@@ -4,12 +4,14 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from qavault.model.exports import COMMENTS, VOTES
 from qavault.model.site import COMMENT_FEED, HUB_POST
 from qavault.plans.audits.stored import audit_vault
+from qavault.plans.history.queries import post_upsert
 from qavault.plans.reports.comments import longest_comments
 from qavault.plans.reports.mart import VaultMart
 from qavault.sources.tables import SiteTables
@@ -18,7 +20,7 @@ from qavault.streaming import counts, loads, queries, queries_sql, sink
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.odd_site import odd_site
 from tests.support.sites import deliver, table, write_site
-from tests.support.small_site import LOAD_DATE, START
+from tests.support.small_site import LOAD_DATE, START, minute
 
 STREAMS = {
     queries.stream_load_comments: (queries_sql.COMMENT_VERSIONS, ["qa_comment_updates"]),
@@ -105,3 +107,28 @@ def test_reports_see_the_newest_streamed_version_of_a_comment(spark, vault_copy,
     vault = vault_copy.snapshot()
     assert rows_of(longest_comments(VaultMart(vault))) == [(1, "Ann", 6, 3.5, 6, 1, 21)]
     assert audit_vault(vault, COMMENT_FEED.tables).where("violating_rows > 0").isEmpty()
+
+
+def rows_written(location, table):
+    return sum(pq.read_metadata(file).num_rows for file in Path(location, table).rglob("*.parquet"))
+
+
+def test_one_comment_rewrites_only_the_sessions_that_it_joins(spark, warehouse, tmp_path):
+    hourly = table("id userid creationdate", *((n, 1, minute(60 * n)) for n in range(500)))
+    folder = write_site(tmp_path / "site", qa_comments=hourly)
+    queries.stream_comment_sessions(spark, folder, warehouse.location)
+    deliver(folder, "qa_comments", table("id userid creationdate", (500, 1, minute(630))))
+    sessions = queries.stream_comment_sessions(spark, folder, warehouse.location)
+    assert_matches_sql(sessions, folder, queries_sql.COMMENT_SESSIONS)
+    assert rows_written(warehouse.location, "comment_sessions") == 500 + 3
+
+
+def test_totals_follow_a_batch_upsert_between_two_runs_of_the_stream(spark, warehouse, tmp_path):
+    tables = odd_site(seed=3)
+    updates = tables.pop("qa_post_updates")
+    folder = write_site(tmp_path / "site", **tables)
+    queries.stream_kpis(spark, folder, warehouse.location)
+    deliver(folder, "qa_post_updates", updates)
+    post_upsert(spark, folder, warehouse.location)
+    figures = queries.stream_kpis(spark, folder, warehouse.location)
+    assert_matches_sql(figures, folder, queries_sql.POST_KPIS)
