@@ -1,8 +1,8 @@
 """Bringing stored tables up to date with the updates that have arrived.
 
-Each job starts its tables from the full export if they do not exist yet. It then applies the
-updates in ``deliveries`` steps, one commit each. Updates that were applied before change nothing,
-so a job can be run again at any time.
+Each job starts with the full export, unless it has brought that into the same tables before and
+they have not been emptied or replaced since. It then applies the updates in ``deliveries`` steps,
+one commit each. Updates that were applied before change nothing, so a job can be run at any time.
 """
 
 from datetime import datetime
@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 
 from qavault.functions.dates import moment
 from qavault.model.exports import POSTS, USERS
-from qavault.model.site import COMMENT_FEED, HUB_COMMENT, POST_FEED, UPDATED_FEEDS
+from qavault.model.site import (
+    COMMENT_FEED,
+    HUB_COMMENT,
+    HUB_POST,
+    LINK_POST_COMMENT,
+    POST_FEED,
+    UPDATED_FEEDS,
+)
 from qavault.plans.history import posts, users
-from qavault.plans.history.deliveries import all_versions, delivery_ranges
+from qavault.plans.history.deliveries import all_versions, as_versions, delivery_ranges
 from qavault.plans.history.incremental import WAITING_TABLE, add_to_hubs, link_comments
-from qavault.plans.loading.refresh import load_feeds
+from qavault.plans.loading.lifecycle import create_vault
 from qavault.sources.tables import SiteTables
 from qavault.sources.warehouse import Warehouse
 
@@ -24,9 +31,15 @@ def catch_up_hubs(
     site: SiteTables, warehouse: Warehouse, export_date: datetime, deliveries: int
 ) -> None:
     """Add new users, posts and comments to their hubs."""
-    vault = warehouse.snapshot()
-    absent = [feed.hub_only() for feed in UPDATED_FEEDS if feed.hub.name not in vault]
-    load_feeds(warehouse, {feed: [site.export(feed.export)] for feed in absent}, export_date)
+    hubs = [feed.hub for feed in UPDATED_FEEDS]
+    create_vault(warehouse, hubs)
+    with warehouse.transaction() as change:
+        if change.claim("hub_exports", [hub.name for hub in hubs]):
+            exports = {
+                feed.hub: as_versions(site.export(feed.export), export_date)
+                for feed in UPDATED_FEEDS
+            }
+            add_to_hubs(change, exports, {feed.hub: feed.source for feed in UPDATED_FEEDS})
     backlog = {feed.hub: site.updates(feed.export) for feed in UPDATED_FEEDS}
     for is_due in delivery_ranges("exported_at", deliveries, *backlog.values()):
         with warehouse.transaction() as change:
@@ -38,13 +51,18 @@ def catch_up_comment_links(
 ) -> None:
     """Link comments to posts as both arrive. The export's dangling comments wait too."""
     feeds = (POST_FEED, COMMENT_FEED)
-    if WAITING_TABLE not in warehouse.snapshot():
-        # Versions that are no later than the export belong to its delivery.
-        is_first = F.col("exported_at") <= moment(export_date)
-        first = {
-            feed.hub: all_versions(site, feed.export, export_date).where(is_first) for feed in feeds
-        }
-        with warehouse.transaction() as change:
+    tables = [HUB_POST, HUB_COMMENT, LINK_POST_COMMENT]
+    create_vault(warehouse, tables)
+    with warehouse.transaction() as change:
+        if change.claim(WAITING_TABLE, [table.name for table in tables]):
+            if WAITING_TABLE in change:
+                change.truncate(WAITING_TABLE)
+            # Versions that are no later than the export belong to its delivery.
+            is_first = F.col("exported_at") <= moment(export_date)
+            first = {
+                feed.hub: all_versions(site, feed.export, export_date).where(is_first)
+                for feed in feeds
+            }
             add_to_hubs(change, first, {feed.hub: feed.source for feed in feeds})
             link_comments(change, first[HUB_COMMENT], COMMENT_FEED.source)
     backlog = {feed.hub: site.updates(feed.export) for feed in feeds}

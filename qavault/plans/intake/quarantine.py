@@ -44,17 +44,24 @@ def load_with_quarantine(
     """Add the feed's sound records to the vault and all others to its quarantine, in one step.
 
     An id that the hub already has counts as repeated. Records that an earlier run has dealt with
-    are skipped. The feed's links are extended too if the vault has them.
+    are skipped, unless the hub or satellite has been emptied or replaced since; then all sound
+    records count as new again. The feed's links are extended too if the vault has them.
     """
     quarantine, receipts = quarantine_table(feed), receipts_table(feed)
     loaded_at, source = moment(load_date), F.lit(feed.source)
     business_key = F.col(feed.key).alias("business_key")
     with temporary_path(warehouse.spark, "intake") as path, warehouse.transaction() as change:
-        change.create(feed.hub.name, schema_of(feed.hub))
+        for table in (feed.hub, feed.satellite):
+            change.create(table.name, schema_of(table))
         change.create(quarantine, _QUARANTINE_SCHEMA)
         change.create(receipts, "record_id bigint, business_key bigint")
+        records = records_of(records, feed.export)
+        if change.claim(receipts, [feed.hub.name, feed.satellite.name]):
+            change.truncate(receipts)
+            # A record's own defects remain, but whether its id is repeated depends on the hub.
+            change.replace(quarantine, change.read(quarantine).where("reason != 'repeated_id'"))
 
-        new = unseen(records_of(records, feed.export), outcomes(change, feed), ["record_id"])
+        new = unseen(records, outcomes(change, feed), ["record_id"])
         judged = materialize(_judge(new, feed), path)
         sound = judged.where("defect IS NULL").drop("defect", *_RAW_COLUMNS)
         stored = change.read(feed.hub.name).withColumnRenamed(feed.hub.business_key, feed.key)

@@ -3,6 +3,8 @@
 All hubs are written first, then all satellites and links. Once every hub has passed its checks,
 each feed's tables become visible together, after those of the feeds it points to. Attributes,
 which are most of the bytes, are never shuffled.
+
+A load of only some feeds also removes the other tables' rows that point to a key which is gone.
 """
 
 import hashlib
@@ -10,6 +12,7 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +30,12 @@ from qavault.model.site import (
 from qavault.model.vault import Feed, Link, Satellite
 from qavault.operators.relational import stack
 from qavault.operators.vault import hub_rows, link_rows, linkable_pairs, satellite_rows
+from qavault.plans.loading.cascade import drop_dangling, referring_tables
 from qavault.plans.loading.checked_write import check_constraints
 from qavault.plans.loading.lifecycle import create_vault, reset_vault, row_counts, verify_vault
 from qavault.plans.loading.staging import stage_csv
 from qavault.runtime import JobPool, for_each, temporary_path
-from qavault.sources.files import Files, literal_path
+from qavault.sources.files import Files, file_reader, literal_path
 from qavault.sources.tables import SiteTables, repair_names
 from qavault.sources.warehouse import Snapshot, Warehouse, open_warehouse
 
@@ -52,14 +56,15 @@ def refresh_vault(
     """Replace the tables of ``feeds`` by their exports and return each table's ``row_count``.
 
     ``authors`` adds ``link_user_comment``; a vault that has it keeps it current anyway.
-    ``link_post_tag`` is emptied with a load of posts or tags, as it describes the earlier ones.
+    A load of all feeds empties ``link_post_tag``, which no export fills. A load of fewer becomes
+    visible in one step.
     """
-    warehouse = Warehouse(spark, vault_location)
+    warehouse, is_full = Warehouse(spark, vault_location), set(feeds) >= set(FEEDS)
     sources = locate_exports(spark, source_folder, site_feeds(warehouse, feeds, authors))
     create_vault(warehouse)
     verify_vault(warehouse.snapshot())
-    load_exports(warehouse, sources, load_date, resume)
-    if any(feed.hub in LINK_POST_TAG.foreign_keys.values() for feed in feeds):
+    load_exports(warehouse, sources, load_date, resume, together=not is_full)
+    if is_full:
         reset_vault(warehouse, [LINK_POST_TAG])
     return row_counts(warehouse.snapshot(), [table.name for feed in feeds for table in feed.tables])
 
@@ -67,7 +72,7 @@ def refresh_vault(
 def scratch_vault(spark: SparkSession, source_folder: str, *feeds: Feed) -> Warehouse:
     """A new vault in the shared scratch folder that holds just ``feeds``, for a one-off query."""
     warehouse = open_warehouse(spark)
-    load_exports(warehouse, locate_exports(spark, source_folder, feeds), EXPORT_DATE)
+    _load_files(warehouse, locate_exports(spark, source_folder, feeds), EXPORT_DATE, together=True)
     return warehouse
 
 
@@ -91,7 +96,11 @@ def locate_exports(spark: SparkSession, folder: str, feeds: Iterable[Feed]) -> d
 
 
 def load_exports(
-    warehouse: Warehouse, sources: Mapping[Feed, str], load_date: datetime, resume: bool = True
+    warehouse: Warehouse,
+    sources: Mapping[Feed, str],
+    load_date: datetime,
+    resume: bool = True,
+    together: bool = False,
 ) -> None:
     """Replace the tables of each feed by the contents of the export at its path.
 
@@ -100,18 +109,24 @@ def load_exports(
     """
     vault = warehouse.snapshot()
     stamps = _stamps(warehouse, sources, load_date)
-    pending = []
-    for feed in sources:
+    pending = {}
+    for feed, path in sources.items():
         if resume and all(vault.stamp(table.name) == stamps[feed] for table in feed.tables):
             logger.info("%s is loaded already", feed.source)
         else:
-            pending.append(feed)
+            pending[feed] = path
+    _load_files(warehouse, pending, load_date, stamps=stamps, together=together)
+
+
+def _load_files(
+    warehouse: Warehouse, sources: Mapping[Feed, str], load_date: datetime, **options: Any
+) -> None:
     with temporary_path(warehouse.spark, "staging") as path:
         staging = Warehouse(warehouse.spark, path)
         parts = for_each(
-            warehouse.spark, lambda feed: _open(staging, feed.export, sources[feed]), pending
+            warehouse.spark, lambda feed: _open(staging, feed.export, sources[feed]), sources
         )
-        load_feeds(warehouse, dict(zip(pending, parts)), load_date, stamps)
+        load_feeds(warehouse, dict(zip(sources, parts)), load_date, **options)
 
 
 def load_feeds(
@@ -119,11 +134,15 @@ def load_feeds(
     sources: Mapping[Feed, Sequence[DataFrame]],
     load_date: datetime,
     stamps: Mapping[Feed, str] | None = None,
+    together: bool = False,
 ) -> None:
     """Replace the tables of each feed by its typed rows, which may come in several parts.
 
     A feed's links may point to the hubs of feeds before it, or to hubs that are stored already.
     A row whose pointer dangles stays in its hub and satellite and only has no link.
+
+    Feeds become visible one by one, unless they are wanted ``together`` or other stored tables
+    point to their hubs. Those lose their dangling rows in the same step.
     """
     keys = {feed: _key_columns(feed, parts) for feed, parts in sources.items()}
     loaded_at = moment(load_date)
@@ -149,14 +168,24 @@ def load_feeds(
             feed: [pool.submit(write_dependent, feed, table) for table in feed.dependents]
             for feed in sources
         }
+        loaded = {table.name for feed in sources for table in feed.tables}
+        cascades = {
+            name: pool.submit(drop_dangling, change, name, pointers)
+            for name, pointers in referring_tables(warehouse.snapshot(), hubs).items()
+            if name not in loaded
+        }
         for hub, check in checks.items():
             logger.info("%s has %d rows", hub.name, check.result())
         for feed, pending in writes.items():
             for write in pending:
                 write.result()
-            stamp = stamps[feed] if stamps else _FULL_LOAD
-            change.commit([table.name for table in feed.tables], stamp)
-            logger.info("%s is loaded", feed.source)
+            names = [table.name for table in feed.tables]
+            change.label(names, stamps[feed] if stamps else _FULL_LOAD)
+            if not together and not cascades:
+                change.commit(names)
+            logger.info("%s is written", feed.source)
+        for cascade in cascades.values():
+            cascade.result()
 
 
 def is_fully_loaded(vault: Snapshot, name: str) -> bool:
@@ -188,9 +217,9 @@ def _stamps(
     warehouse: Warehouse, sources: Mapping[Feed, str], load_date: datetime
 ) -> dict[Feed, str]:
     """For each feed, a digest of everything that its tables' contents depend on."""
-    vault = warehouse.snapshot()
+    vault, listings = warehouse.snapshot(), _listings(warehouse.spark, list(sources.values()))
     stamps, hub_stamps = {}, {}
-    for feed, path in sources.items():
+    for number, feed in enumerate(sources):
         parents = [
             hub_stamps.get(end.hub) or vault.stamp(end.hub.name)
             for link in feed.links
@@ -198,7 +227,20 @@ def _stamps(
         ]
         # A parent hub without a digest of its own may have changed in any way.
         parents = [uuid.uuid4() if stamp in (None, _FULL_LOAD) else stamp for stamp in parents]
-        inputs = repr((feed, load_date, warehouse.files.data_files(path), parents))
+        inputs = repr((feed, load_date, listings.get(number), parents))
         stamps[feed] = _FULL_LOAD + hashlib.sha256(inputs.encode()).hexdigest()
         hub_stamps[feed.hub] = stamps[feed]
     return stamps
+
+
+def _listings(spark: SparkSession, paths: Sequence[str]) -> dict[int, int]:
+    """By number of each path, a digest of the names, sizes and dates of its files."""
+    if not paths:
+        return {}
+    reader = file_reader(spark).format("binaryFile")
+    digest = "xxhash64(path, length, modificationTime) AS digest"
+    files = [
+        reader.load(literal_path(path)).selectExpr(f"{number} AS number", digest)
+        for number, path in enumerate(paths)
+    ]
+    return dict(stack(*files).groupBy("number").agg(F.bit_xor("digest")).collect())

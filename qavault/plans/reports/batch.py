@@ -81,7 +81,7 @@ def refresh_dashboard(
     """Load users, posts and comments, store the dashboard's tables, and return its figures."""
     vault = Warehouse(spark, vault_location)
     sources = locate_exports(spark, source_folder, site_feeds(vault, DASHBOARD_FEEDS))
-    load_exports(vault, sources, load_date)
+    load_exports(vault, sources, load_date, together=True)
     standard = standard_reports(limit)
     reports = {name: standard[name] for name in DASHBOARD_REPORTS}
     reports[KPI_TABLE] = figures.kpi_summary

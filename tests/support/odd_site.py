@@ -9,6 +9,9 @@ import random
 from datetime import datetime, timedelta
 
 from qavault.model.exports import EXPORT_DATE, EXPORTS, NUMBER, TEXT, TIMESTAMP, Export
+from qavault.model.site import VAULT_TABLES
+from qavault.sources.vault_dump import DUMP_TABLES
+from tests.support.compare import sha256
 
 IDS = [-1, 0, *range(1, 23), 2**53 + 1]
 POINTERS = [*IDS, 1, 1, 1, 2, 2, 0, None, None, 30, 31, -7, 100, 99, 9999]
@@ -71,6 +74,8 @@ def odd_site(seed: int) -> dict[str, list[dict]]:
         for key, pointer in enumerate(POINTERS)
     ]
     tables["qa_csv_records"] = _csv_records(chance)
+    for kind, name in DUMP_TABLES.items():
+        tables[name] = _damaged_dump(chance, kind)
     return tables
 
 
@@ -116,3 +121,23 @@ def _csv_records(chance: random.Random) -> list[dict]:
             csv.writer(text, quoting=quoting).writerow(values)
             records.append(file | {"record_text": text.getvalue().removesuffix("\r\n")})
     return [record | {"record_id": number} for number, record in enumerate(records)]
+
+
+def _damaged_dump(chance: random.Random, kind: type) -> list[dict]:
+    """Vault rows with null, repeated, dangling and malformed keys, and with over-long texts."""
+    keys = [sha256(key).hex() for key in (*IDS[:6], 9999)]
+    pools = {
+        "binary": [*keys, *keys, keys[0].upper(), "", "no hash", None],
+        NUMBER: [*IDS[:8], 9999, None],
+        TIMESTAMP: [*ANCHORS, *ANCHORS, None],
+        TEXT: TEXTS,
+    }
+    rows = [
+        {"table_name": table.name}
+        | {each.name: chance.choice(pools[each.type]) for each in table.columns}
+        for table in VAULT_TABLES
+        for _ in range(14 * isinstance(table, kind))
+    ]
+    rows.append(rows[0] | {"table_name": "no vault table"})
+    chance.shuffle(rows)
+    return [row | {"row_id": number} for number, row in enumerate(rows)]

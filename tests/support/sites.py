@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from qavault.model.exports import EXPORTS, NUMBER, TEXT, TIMESTAMP, Export, Field
+from qavault.model.site import VAULT_TABLES
+from qavault.sources.vault_dump import DUMP_TABLES
 
 _ARROW = {NUMBER: pa.int64(), TEXT: pa.string(), TIMESTAMP: pa.timestamp("us"), "double": "double"}
 _VERSION = (Field("update_id", NUMBER), Field("exported_at", TIMESTAMP))
@@ -19,7 +21,14 @@ def _fields(**types: str) -> tuple[Field, ...]:
     return tuple(Field(name, kind) for name, kind in types.items())
 
 
+def _dump_fields(kind: type) -> tuple[Field, ...]:
+    columns = (each for table in VAULT_TABLES if isinstance(table, kind) for each in table.columns)
+    types = {each.name: TEXT if each.type == "binary" else each.type for each in columns}
+    return _fields(row_id=NUMBER, table_name=TEXT, **types)
+
+
 LAYOUTS = {
+    **{name: _dump_fields(kind) for kind, name in DUMP_TABLES.items()},
     **{export.table: export.fields for export in EXPORTS},
     **{each.updates_table: _VERSION + each.fields for each in EXPORTS if each.updates_table},
     "qa_csv_records": _fields(
