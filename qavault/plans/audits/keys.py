@@ -14,6 +14,7 @@ from qavault.model.site import FEEDS, LINK_POST_POST, UPDATED_FEEDS
 from qavault.model.vault import End, Feed, Hub, Link, Zero
 from qavault.operators.constraints import dangling_keys, repeated_keys, rows_per_key
 from qavault.operators.relational import labels, stack, top_per_group
+from qavault.runtime import materialize
 from qavault.sources.tables import SiteTables
 
 SAMPLE_SIZE = 5
@@ -75,7 +76,10 @@ def audit_link_coverage(tables: SiteTables) -> DataFrame:
         )
     )
     linked = F.isnotnull("id") & (F.col("zero_links") | (F.col("key") != 0))
-    no_key, dangling = ~linked & (F.col("key") == 0), ~linked & (F.col("key") != 0)
+    # Totals and samples both come from this summary, in which all linked keys are one.
+    summary = keys.groupBy("link_name", F.when(~linked, F.col("key")).alias("key"))
+    keys = materialize(summary.agg(F.sum("row_count").alias("row_count")))
+    linked, no_key, dangling = F.isnull("key"), F.col("key") == 0, F.col("key") != 0
 
     def rows_where(condition):
         return or_zero(F.sum(F.when(condition, F.col("row_count"))))

@@ -42,7 +42,7 @@ def activity_post_quartiles(mart: Mart, credit: Credit = Credit.POST_OWNER) -> D
 
 
 def _classified(mart: Mart, credit: Credit) -> DataFrame:
-    users = mart.shared(("activity", credit), lambda: _counts_per_user(mart, credit))
+    users = mart.stored(("activity", credit), lambda: _counts_per_user(mart, credit))
     posts, comments = F.col("post_count"), F.col("comment_count")
     means = F.struct(F.avg(posts).alias("average_posts"), F.avg(comments).alias("average_comments"))
     is_active = F.expr("post_count > means.average_posts OR comment_count > means.average_comments")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from qavault.functions.numbers import or_zero
 from qavault.operators.constraints import rows_per_key
-from qavault.operators.relational import side_by_side
+from qavault.operators.relational import side_by_side, stack
 from qavault.plans.reports.mart import Mart
 from qavault.plans.reports.options import DEFAULT_LIMIT
 
@@ -68,8 +68,9 @@ def kpi_summary(mart: Mart) -> DataFrame:
 
 def most_edited_posts(mart: Mart, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The posts with the most links to users; ties go to the lower id."""
+    links = mart.as_stored().posts("post_business_key", "user_key")
     return (
-        mart.without_dangling(mart.posts("post_business_key", "user_key"), "user_key")
+        mart.without_dangling(links, "user_key")
         .groupBy("post_business_key")
         .agg(F.count("*").alias("edit_count"))
         .orderBy(F.desc("edit_count"), "post_business_key")
@@ -78,24 +79,37 @@ def most_edited_posts(mart: Mart, limit: int = DEFAULT_LIMIT) -> DataFrame:
 
 
 def relationship_counts(mart: Mart) -> DataFrame:
-    """Eight counts of users, posts, comments and their links.
+    """Eight counts of users, posts, comments and their links, with all rows as they are stored.
 
     Despite its name, ``users_with_comments`` counts distinct linked comments. In a sound vault it
     equals both ``post_comment_links`` and ``actual_comments_with_links``, which counts the
     comments found in hub, satellite and link alike.
     """
-    pair = ("comment_key", "post_key")
-    per_comment = rows_per_key(mart.comments(*pair), pair)
-    complete = mart.comments("comment_business_key", "load_date", "post_key")
-    rows, links = F.count("*"), F.sum("row_count")
+    mart = mart.as_stored()
+    links = mart.without_dangling(mart.comments("comment_key", "post_key"), "post_key")
+    rows = stack(
+        mart.comments("comment_key").withColumn("in_hub", F.lit(True)),
+        mart.comments("comment_key", "text_length").withColumn("in_satellite", F.lit(True)),
+        links.select("comment_key", F.lit(True).alias("in_link")),
+    )
+    per_comment = rows.groupBy("comment_key").agg(
+        F.count("in_hub").alias("hubs"),
+        F.count("in_satellite").alias("satellites"),
+        F.count("in_link").alias("links"),
+        F.count_if(F.col("text_length") > 0).alias("texts"),
+    )
     counts = side_by_side(
-        mart.users("user_key").agg(rows.alias("user_count")),
-        _comment_count(mart),
-        mart.posts("post_key").agg(rows.alias("post_count")),
-        mart.comments("text_length").selectExpr("count_if(text_length > 0) AS comments_with_text"),
-        _linked(mart, per_comment, "post_key", post_comment_links=links, users_with_comments=rows),
+        mart.users("user_key").selectExpr("count(*) AS user_count"),
+        mart.posts("post_key").selectExpr("count(*) AS post_count"),
         _edit_count(mart).toDF("post_user_links"),
-        _linked(mart, complete, "post_key", actual_comments_with_links=rows),
+        per_comment.selectExpr(
+            "coalesce(sum(hubs), 0) AS comment_count",
+            "coalesce(sum(links), 0) AS post_comment_links",
+            "coalesce(sum(texts), 0) AS comments_with_text",
+            "count(comment_key) FILTER (WHERE links > 0) AS users_with_comments",
+            "count(comment_key) FILTER (WHERE least(hubs, satellites, links) > 0)"
+            " AS actual_comments_with_links",
+        ),
     )
     return counts.select(
         "user_count",
@@ -114,14 +128,10 @@ def _comment_count(mart: Mart) -> DataFrame:
 
 
 def _edit_count(mart: Mart) -> DataFrame:
-    return _linked(mart, mart.posts("user_key"), "user_key", total_edits=F.count("*"))
-
-
-def _linked(mart: Mart, rows: DataFrame, pointer: str, **counts: Column) -> DataFrame:
-    """``counts`` over the rows whose pointer does not dangle. Each target is looked up once."""
-    per_target = rows.groupBy(pointer).agg(*(count.alias(name) for name, count in counts.items()))
-    known = mart.without_dangling(per_target, pointer, grouped=True)
-    return known.agg(*(or_zero(F.sum(name)).alias(name) for name in counts))
+    """The number of links from posts to users. Each user is looked up once."""
+    per_user = rows_per_key(mart.as_stored().posts("user_key"), ["user_key"])
+    known = mart.without_dangling(per_user, "user_key", grouped=True)
+    return known.agg(or_zero(F.sum("row_count")).alias("total_edits"))
 
 
 def _score_per(count: str) -> Column:

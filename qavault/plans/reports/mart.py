@@ -60,6 +60,14 @@ class Mart(ABC):
         """The rows that ``build`` gives. Several reports ask for them under the same ``label``."""
         return build()
 
+    def stored(self, label: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        """Like :meth:`shared`, for rows that even a single report reads more than once."""
+        return materialize(build())
+
+    def as_stored(self) -> "Mart":
+        """This mart with every stored row, also where one key has several."""
+        return self
+
     @abstractmethod
     def without_dangling(self, rows: DataFrame, pointer: str, grouped: bool = False) -> DataFrame:
         """The rows whose ``user_key`` or ``post_key`` exists. A join to its target does as well.
@@ -84,8 +92,12 @@ def _pointers(feed: Feed) -> dict[str, tuple[Link, End]]:
 class VaultMart(Mart):
     """Reads one snapshot of a stored vault, joining only the tables that hold a wanted column."""
 
-    def __init__(self, vault: Snapshot):
+    def __init__(self, vault: Snapshot, newest_only: bool = True):
         self.vault = vault
+        self._newest_only = newest_only
+
+    def as_stored(self) -> Mart:
+        return VaultMart(self.vault, newest_only=False)
 
     def without_dangling(self, rows: DataFrame, pointer: str, grouped: bool = False) -> DataFrame:
         return rows
@@ -110,7 +122,7 @@ class VaultMart(Mart):
         """A table's columns by key. Where deliveries have added versions, the newest counts."""
         key = _key_name(hub)
         rows = self.vault.read(table).withColumnRenamed(hub.hash_key, key)
-        if table == hub.name or is_fully_loaded(self.vault, table):
+        if not self._newest_only or table == hub.name or is_fully_loaded(self.vault, table):
             return rows.select(key, *columns)
         versions = rows.select(key, F.col("load_date").alias("version"), *columns)
         return latest(versions, [key], versions.columns[1:]).drop("version")
@@ -131,6 +143,9 @@ class BatchMart(VaultMart):
                 self._stored[label] = materialize(build(), self._folder)
         return self._stored[label]
 
+    def stored(self, label: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        return self.shared(label, build)
+
 
 class ExportMart(Mart):
     """Cleans the exports on the fly, for a report that is wanted without a load.

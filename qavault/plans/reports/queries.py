@@ -1,12 +1,14 @@
-"""Reports run on a folder of Parquet tables. Single reports read the exports without a load."""
+"""Reports run on a folder of Parquet tables. Most read the exports without a load."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from qavault.model.exports import EXPORT_DATE
-from qavault.model.site import TAG_FEED
+from qavault.model.site import COMMENT_FEED, POST_FEED, TAG_FEED, USER_FEED
 from qavault.plans.loading.refresh import scratch_vault
 from qavault.plans.reports import activity, batch, comments, figures, tags
-from qavault.plans.reports.mart import ExportMart
+from qavault.plans.reports.mart import ExportMart, VaultMart
 from qavault.plans.reports.options import Credit
 from qavault.runtime import scratch_path
 from qavault.sources.tables import SiteTables
@@ -102,8 +104,9 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relationship_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of users, posts, comments and the links between them."""
-    return figures.relationship_counts(_mart(spark, data_dir))
+    """Load a vault, and count its users, posts, comments and the links between them."""
+    feeds = (USER_FEED.hub_only(), replace(POST_FEED, satellite=None), COMMENT_FEED)
+    return figures.relationship_counts(VaultMart(scratch_vault(spark, data_dir, *feeds).snapshot()))
 
 
 def materialize_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import itertools
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from qavault.errors import ConstraintError, MissingTableError
 from qavault.model import site
@@ -12,7 +13,7 @@ from qavault.plans.reports import activity, batch, comments, figures
 from qavault.plans.reports.mart import ExportMart, VaultMart
 from qavault.plans.reports.options import Clock, Credit
 from qavault.sources.tables import SiteTables
-from tests.support.compare import assert_rows, assert_same_rows, rows_of
+from tests.support.compare import assert_rows, assert_same_rows, rows_of, sha256
 from tests.support.sites import write_site
 from tests.support.small_site import LOAD_DATE, SMALL_SITE
 
@@ -123,3 +124,18 @@ def test_a_failed_load_leaves_the_dashboard_as_it_was(spark, small_exports, ware
     assert warehouse.snapshot().tables() == sorted([*batch.DASHBOARD_REPORTS, batch.KPI_TABLE])
     for name in warehouse.snapshot().tables():
         assert_rows(warehouse.read(name), EXPECTED[name])
+
+
+def test_links_are_counted_as_they_are_stored(vault_copy):
+    links, owners = vault_copy.read("link_post_comment"), vault_copy.read("link_post_user")
+    moved = links.where(links.comment_hk == sha256(2)).withColumn("post_hk", F.lit(sha256(11)))
+    satellite = vault_copy.read("sat_comment")
+    with vault_copy.transaction() as change:
+        change.append("link_post_comment", links.where(links.comment_hk == sha256(1)))
+        change.append("link_post_comment", moved)
+        change.append("link_post_user", owners.where(owners.post_hk == sha256(12)))
+        change.replace("sat_comment", satellite.where(satellite.comment_hk != sha256(103)))
+    mart = VaultMart(vault_copy.snapshot())
+    assert rows_of(figures.relationship_counts(mart)) == [(4, 7, 5, 8, 5, 6, 4, 5)]
+    assert figures.most_edited_posts(mart).collect() == [(12, 2), (10, 1), (11, 1)]
+    assert rows_of(figures.score_per_edit(mart)) == [(9, 4, 2.25)]
