@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from qavault.functions.dates import micros_between, to_seconds
 from qavault.functions.keys import hash_key
-from qavault.model.exports import COMMENTS, TAGS
+from qavault.functions.text import clean_text
+from qavault.model.exports import TAGS
 from qavault.operators.cleaning import cleaned
 from qavault.operators.relational import stack
 from qavault.operators.skew import join_parent
@@ -32,12 +33,13 @@ def audit_chronology(posts: DataFrame, comments: DataFrame) -> DataFrame:
 def audit_resent_comments(comments: DataFrame) -> DataFrame:
     """The same non-empty text from one user on one post under several ids.
 
-    The vault keeps every id, so each copy raises the comment counts.
+    Whole texts are compared, without their padding. The vault keeps every id,
+    so each copy raises the comment counts.
     """
     copies = F.count_if(F.col("text") != "").alias("copy_count")
     return (
         comments.where("postid != 0 AND userid != 0")
-        .withColumn("text", cleaned(COMMENTS, "text"))
+        .withColumn("text", clean_text("text"))
         .groupBy("postid", "userid", hash_key("text"))
         .agg(F.min("id").alias("first_comment_id"), copies)
         .where("copy_count > 1")

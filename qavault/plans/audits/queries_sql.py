@@ -101,9 +101,9 @@ WHERE seconds_early > 0
 
 RESENT_COMMENTS = f"""
 SELECT postid AS post_id, userid AS user_id, min(id) AS first_comment_id, count(*) AS copy_count
-FROM (SELECT *, {clean("text", 600)} AS stored FROM qa_comments)
-WHERE postid <> 0 AND userid <> 0 AND stored <> ''
-GROUP BY postid, userid, stored HAVING count(*) > 1
+FROM (SELECT *, {clean("text")} AS bare FROM qa_comments)
+WHERE postid <> 0 AND userid <> 0 AND bare <> ''
+GROUP BY postid, userid, bare HAVING count(*) > 1
 """
 
 UNMATCHED_TAG_NAMES = f"""

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from qavault.model.site import VOTE_FEED
 from qavault.plans.audits import queries
+from qavault.plans.audits.consistency import audit_resent_comments
 from qavault.plans.audits.stored import audit_vault
 from qavault.plans.intake.quarantine import load_with_quarantine, outcomes, quarantine_table
 from qavault.plans.loading.readback import entity_view
@@ -65,3 +66,10 @@ def test_each_record_ends_in_the_vault_or_the_quarantine_once(spark, vault_copy,
     votes = entity_view(vault, VOTE_FEED).select("vote_business_key", "votetypeid", "post_vote_hk")
     assert rows_of(votes)[3:] == [(50, 3, sha256(10).hex())]
     assert violations(vault) == []
+
+
+def test_resent_comments_are_compared_by_their_whole_text(spark):
+    start = "x" * 600
+    rows = [(1, 5, 7, f"{start}a"), (2, 5, 7, f"{start}b"), (3, 5, 7, f" {start}b\n")]
+    comments = spark.createDataFrame(rows, "id bigint, postid bigint, userid bigint, text string")
+    assert rows_of(audit_resent_comments(comments)) == [(5, 7, 2, 2)]
