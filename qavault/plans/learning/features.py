@@ -8,6 +8,7 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from qavault.errors import ConvergenceError
 from qavault.functions.dates import moment
 from qavault.runtime import materialize, temporary_path
 
@@ -15,8 +16,10 @@ from qavault.runtime import materialize, temporary_path
 CUTOFF = datetime(2023, 1, 1)
 
 HASH_BUCKETS = 2**12
-# Each iteration reads all examples, and later ones no longer improve held-out accuracy.
-MAX_ITERATIONS = 25
+# A fit ends when its loss improves by less than this share. The limit only guards against a fit
+# that never settles, and reaching it is an error.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 2000
 
 
 def split_at(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -25,7 +28,9 @@ def split_at(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return rows.where(is_earlier), rows.where(~is_earlier)
 
 
-def with_features(rows: DataFrame, numbers: Mapping[str, Column], tokens: Column) -> DataFrame:
+def with_features(
+    rows: DataFrame, numbers: Mapping[str, Column], tokens: Column, buckets: int = HASH_BUCKETS
+) -> DataFrame:
     """``rows`` with a vector ``features`` of ``numbers``, 0 for null, and of hashed ``tokens``.
 
     Hashing needs no vocabulary, so a model keeps its size whatever the data.
@@ -34,7 +39,7 @@ def with_features(rows: DataFrame, numbers: Mapping[str, Column], tokens: Column
         f"feature_{name}": F.coalesce(number.cast("double"), F.lit(0.0))
         for name, number in numbers.items()
     }
-    hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASH_BUCKETS)
+    hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=buckets)
     assembler = VectorAssembler(inputCols=[*inputs, "hashed"], outputCol="features")
     prepared = rows.withColumns({**inputs, "tokens": tokens})
     # The assembler names every bucket in the column's metadata, which each task would be sent.
@@ -54,5 +59,8 @@ def fit_ridge(learner: Estimator, examples: DataFrame, label: Column, prior: flo
         count = stored.count()
         if not count:
             return None
-        learner.setParams(regParam=prior / count, standardization=False, maxIter=MAX_ITERATIONS)
-        return learner.fit(stored)
+        learner.setParams(regParam=prior / count, standardization=False)
+        model = learner.setParams(tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(stored)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ConvergenceError(f"the model has not settled after {MAX_ITERATIONS} iterations")
+    return model

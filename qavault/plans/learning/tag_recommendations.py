@@ -1,18 +1,17 @@
 """New tags for answerers: those that most often share questions with the tags they answer in."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.operators.graph.edges import both_ways
 from qavault.operators.relational import aggregate_apart, stack, top_per_group
+from qavault.operators.skew import join_parent
 from qavault.plans.selections import answers_by_tag
 from qavault.plans.trends.tags import co_occurrences
 from qavault.runtime import materialize, run_together
 
-# A tag is related to another if it makes up this part of the other's companions.
-MIN_AFFINITY = 0.01
-
-_SHARDS = 4
+# The ranking of popular tags is handed to the users' tasks in pages of so many tags.
+PAGE_SIZE = 4096
 
 
 def answered_tags(replies: DataFrame, posts: DataFrame) -> DataFrame:
@@ -21,25 +20,25 @@ def answered_tags(replies: DataFrame, posts: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").alias("answers"))
 
 
-def recommend_tags(history: DataFrame, posts: DataFrame, places: int = 5) -> DataFrame:
+def recommend_tags(
+    history: DataFrame, posts: DataFrame, places: int = 5, min_affinity: float = 0.01
+) -> DataFrame:
     """For each user in :func:`answered_tags`, ``places`` tags that only others have answered in.
 
     Tags are related through ``posts``, whose lists are short. Relating them through users would
-    pair up all the tags of the most prolific ones. Popular tags fill any places that remain.
+    pair up all the tags of the most prolific ones. A tag is related to another if it makes up
+    ``min_affinity`` of the other's companions. Popular tags fill any places that remain.
     """
     history, pairs = run_together(
         history.sparkSession,
         lambda: materialize(history),
         lambda: materialize(co_occurrences(posts).toDF("source", "target", "posts")),
     )
-    popularity = aggregate_apart(history, ["tag_name"], F.count("*").alias("answerers"))
-    related = (
-        history.withColumnRenamed("tag_name", "source")
-        .join(_affinities(both_ways(pairs), popularity), "source")
-        .selectExpr("user_id", "tag_name", "answerers", "answers * affinity AS score")
-    )
+    popularity = materialize(history.groupBy("tag_name").agg(F.count("*").alias("answerers")))
+    affinities = materialize(_affinities(both_ways(pairs), popularity, min_affinity))
+    related = related_tags(history, affinities)
     candidates = (
-        stack(related, _popular_tags(history, popularity, places), history)
+        stack(related, popular_tags(history, popularity, places), history)
         .groupBy("user_id", "tag_name")
         .agg(
             F.sum("score").alias("score"),
@@ -53,25 +52,39 @@ def recommend_tags(history: DataFrame, posts: DataFrame, places: int = 5) -> Dat
     return best.select("user_id", "place", "tag_name")
 
 
-def _affinities(pairs: DataFrame, popularity: DataFrame) -> DataFrame:
+def related_tags(history: DataFrame, affinities: DataFrame) -> DataFrame:
+    """For each user, the tags related to their own. One tag may have nearly all users."""
+    related = join_parent(history.withColumnRenamed("tag_name", "source"), affinities, "source")
+    return related.selectExpr("user_id", "tag_name", "answerers", "answers * affinity AS score")
+
+
+def _affinities(pairs: DataFrame, popularity: DataFrame, min_affinity: float) -> DataFrame:
     """Each answered ``tag_name`` that is related to a ``source``, with its share in millionths."""
     totals = aggregate_apart(pairs, ["source"], F.sum("posts").alias("total"))
-    return (
-        pairs.join(totals, "source")
-        .where(F.col("posts") >= MIN_AFFINITY * F.col("total"))
+    affinities = (
+        join_parent(pairs, totals, "source")
+        .where(F.col("posts") >= min_affinity * F.col("total"))
         .selectExpr("source", "target AS tag_name", "posts * 1000000 DIV total AS affinity")
-        .join(popularity, "tag_name")
     )
+    return join_parent(affinities, popularity, "tag_name")
 
 
-def _popular_tags(history: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
+def popular_tags(history: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
     """For each user, enough popular tags to include the ``places`` most popular that are new.
 
-    For a user with ``n`` tags, those are among the first ``n + places`` of their shard. Ranking
-    within shards spares one task the whole vocabulary.
+    For a user with ``n`` tags, those are among the first ``n + places``. Users take them from
+    pages of the ranking where they are, so no rows meet on a tag or a rank.
     """
-    shard = Window.partitionBy(F.pmod(F.hash("tag_name"), _SHARDS))
-    rank = F.row_number().over(shard.orderBy(F.desc("answerers"), "tag_name"))
     depths = history.groupBy("user_id").agg((F.count("*") + places).cast("int").alias("depth"))
-    wanted = depths.select("user_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    return wanted.join(popularity.withColumn("rank", rank), "rank").drop("rank")
+    deepest = depths.agg(F.max("depth")).first()[0] or 1
+    remaining = popularity.select(F.struct(-F.col("answerers"), "tag_name").alias("tag"))
+    pages = []
+    for start in range(0, deepest, PAGE_SIZE):
+        page = materialize(remaining.orderBy("tag").limit(PAGE_SIZE))
+        tags = page.agg(F.sort_array(F.collect_list("tag"))).scalar().alias("tags")
+        readers = depths.where(F.col("depth") > start).select("*", tags)
+        wanted = F.slice("tags", 1, F.least(F.col("depth") - start, F.lit(PAGE_SIZE)))
+        pages.append(readers.select("user_id", F.inline(wanted)))
+        remaining = remaining.where(F.col("tag") > page.agg(F.max("tag")).scalar())
+    offered = stack(*pages).toDF("user_id", "negated", "tag_name")
+    return offered.selectExpr("user_id", "tag_name", "-negated AS answerers")

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from qavault.functions.text import words
 from qavault.operators.relational import stack, top_per_group
+from qavault.operators.skew import join_parent
 from qavault.plans.selections import post_tag_names
 from qavault.runtime import materialize
 
-# A rule needs this confidence, and this many times the tag's overall rate.
-MIN_CONFIDENCE = 0.05
-MIN_LIFT = 2.0
 # Each word is taken to be in this many further questions, so that rare words earn little trust.
 PRIOR_QUESTIONS = 5
 
@@ -22,10 +20,17 @@ PRIOR_QUESTIONS = 5
 _ANY = ""
 
 
-def suggest_tags(training: DataFrame, questions: DataFrame, places: int = 3) -> DataFrame:
+def suggest_tags(
+    training: DataFrame,
+    questions: DataFrame,
+    places: int = 3,
+    min_confidence: float = 0.05,
+    min_lift: float = 2.0,
+) -> DataFrame:
     """The ``places`` likeliest tags for each of ``questions``, from title and body alone.
 
-    The commonest tags in ``training`` fill the places for which a question's words suggest none.
+    A rule needs ``min_confidence``, and ``min_lift`` times its tag's overall rate. The commonest
+    tags in ``training`` fill the places for which a question's words suggest none.
     """
     counts = materialize(_count_pairs(training))
     tags = counts.where((F.col("word") == _ANY) & (F.col("tag_name") != _ANY)).drop("word")
@@ -33,7 +38,7 @@ def suggest_tags(training: DataFrame, questions: DataFrame, places: int = 3) ->
     fallback = commonest.agg(F.collect_list(F.struct("tag_name", "questions"))).scalar()
 
     evidence = stack(
-        questions.select("id", F.explode(_words()).alias("word")).join(_rules(counts), "word"),
+        matching_rules(questions, materialize(_rules(counts, min_confidence, min_lift))),
         questions.select("id", fallback.alias("tags")).select("id", F.inline("tags")),
     )
     # Squaring lets one telling word outweigh many vague ones. Decimals add up in any order.
@@ -45,6 +50,11 @@ def suggest_tags(training: DataFrame, questions: DataFrame, places: int = 3) ->
     return top_per_group(scores, ["post_id"], order, places).select("post_id", "place", "tag_name")
 
 
+def matching_rules(questions: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each question's ``id`` with the rules for its words. One word may be in every question."""
+    return join_parent(questions.select("id", F.explode(_words()).alias("word")), rules, "word")
+
+
 def _words() -> Column:
     return words("title", "body")
 
@@ -63,18 +73,16 @@ def _count_pairs(training: DataFrame) -> DataFrame:
     )
 
 
-def _rules(counts: DataFrame) -> DataFrame:
+def _rules(counts: DataFrame, min_confidence: float, min_lift: float) -> DataFrame:
     any_word, any_tag = F.col("word") == _ANY, F.col("tag_name") == _ANY
     total = counts.where(any_word & any_tag).agg(F.max("questions")).scalar()
     with_word = counts.where(any_tag).selectExpr("word", "questions AS with_word")
     with_tag = counts.where(any_word).selectExpr("tag_name", "questions AS with_tag")
     confidence = F.col("questions") / (F.col("with_word") + PRIOR_QUESTIONS)
-    return (
-        counts.where(~any_word & ~any_tag)
-        .join(with_word, "word")
+    confident = (
+        join_parent(counts.where(~any_word & ~any_tag), with_word, "word")
         .select("word", "tag_name", confidence.alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-        .join(with_tag, "tag_name")
-        .where(F.col("confidence") * total >= MIN_LIFT * F.col("with_tag"))
-        .drop("with_tag")
+        .where(F.col("confidence") >= min_confidence)
     )
+    is_lifted = F.col("confidence") * total >= min_lift * F.col("with_tag")
+    return join_parent(confident, with_tag, "tag_name").where(is_lifted).drop("with_tag")

@@ -3,15 +3,18 @@
 import itertools
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import wait
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
+from qavault.errors import ConvergenceError
 from qavault.functions.duckdb_sql import TAG_NAMES
 from qavault.plans.learning import queries
-from qavault.plans.learning.answered import score_questions
-from qavault.plans.learning.features import CUTOFF
+from qavault.plans.learning.answered import score_questions, train_answer_model
+from qavault.plans.learning.features import CUTOFF, MAX_ITERATIONS
+from qavault.plans.learning.tag_recommendations import popular_tags
 from qavault.sources.tables import SiteTables
 from tests.support.compare import assert_rows, duckdb_rows, rows_of
 from tests.support.odd_site import odd_site
@@ -182,3 +185,27 @@ def test_segment_users(runs, data_dir, large_dir):
         assert (nearest == segments).mean() > 0.99
         spread = ((points - points.mean(axis=0)) ** 2).sum()
         assert ((points - means[segments]) ** 2).sum() < 0.35 * spread
+
+
+def test_a_fit_stops_because_it_has_settled(spark, sample_dir):
+    questions = SiteTables(spark, sample_dir).posts.selectExpr("*", "id % 3 = 0 AS answered")
+    summary = train_answer_model(questions).summary
+    assert summary.totalIterations < MAX_ITERATIONS
+    assert summary.objectiveHistory[-1] == pytest.approx(summary.objectiveHistory[-2], rel=1e-5)
+
+
+@pytest.mark.parametrize("query", [queries.predict_answered, queries.predict_views])
+def test_a_fit_that_reaches_its_limit_fails(spark, sample_dir, runs, monkeypatch, query):
+    wait(runs.values())
+    monkeypatch.setattr("qavault.plans.learning.features.MAX_ITERATIONS", 3)
+    with pytest.raises(ConvergenceError):
+        query(spark, sample_dir)
+
+
+def test_popular_tags_are_taken_across_pages(spark, runs, monkeypatch):
+    wait(runs.values())
+    monkeypatch.setattr("qavault.plans.learning.tag_recommendations.PAGE_SIZE", 3)
+    popularity = spark.range(9).selectExpr("chr(97 + id) AS tag_name", "9 - id DIV 2 AS answerers")
+    history = spark.range(7).selectExpr("least(id, 1) AS user_id")
+    offered = popular_tags(history, popularity, places=2).drop("answerers")
+    assert_rows(offered, [(0, name) for name in "abc"] + [(1, name) for name in "abcdefgh"])
