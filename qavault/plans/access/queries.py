@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from qavault.model.exports import ANSWER
 from qavault.model.site import (
     BADGE_FEED,
+    FEEDS,
     HUB_BADGE,
     HUB_USER,
     LINK_USER_BADGE,
     POST_FEED,
     USER_FEED,
+    VAULT_TABLES,
 )
 from qavault.plans.access import sql
+from qavault.plans.access.deploy import deploy, describe_deployed
 from qavault.plans.access.publish import publish, read_published_link
+from qavault.plans.loading.lifecycle import create_vault
 from qavault.plans.loading.readback import with_hex_keys
 from qavault.plans.loading.refresh import scratch_vault
 from qavault.sources.database import Database
@@ -30,10 +34,28 @@ JOIN hub_user USING (user_hk)
 JOIN sat_user USING (user_hk)
 """
 
+# A post with more than one partition's share of the votes is looked up in several pieces. There
+# are fewer such posts than partitions, which is why their list may be broadcast.
 POSTS_OF_RAW_VOTES = """
+WITH busy AS (
+    SELECT sha256(CAST(postid AS STRING)) AS busy_hk,
+           ceil(votes * :partitions / (SELECT count(*) FROM raw_votes)) AS pieces
+    FROM (SELECT postid, count(*) AS votes FROM raw_votes GROUP BY postid)
+    WHERE votes * :partitions > (SELECT count(*) FROM raw_votes)
+),
+votes AS (
+    SELECT /*+ BROADCAST(busy) */
+           vote_id, post_hk, pmod(xxhash64(vote_id), coalesce(pieces, 1)) AS piece
+    FROM (SELECT id AS vote_id, sha256(CAST(postid AS STRING)) AS post_hk FROM raw_votes)
+    LEFT JOIN busy ON post_hk <=> busy_hk
+),
+posts AS (
+    SELECT /*+ BROADCAST(busy) */
+           post_hk, post_business_key, explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece
+    FROM hub_post LEFT JOIN busy ON post_hk <=> busy_hk
+)
 SELECT vote_id, lower(hex(post_hk)) AS post_hk, post_business_key
-FROM (SELECT id AS vote_id, sha256(CAST(postid AS STRING)) AS post_hk FROM raw_votes)
-LEFT JOIN hub_post USING (post_hk)
+FROM votes LEFT JOIN posts USING (post_hk, piece)
 """
 
 
@@ -50,7 +72,8 @@ def sql_hash_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw vote's post, looked up in the hub by a hash key that the SQL computes itself."""
     vault = scratch_vault(spark, data_dir, POST_FEED.hub_only()).snapshot()
     SiteTables(spark, data_dir).votes.createOrReplaceTempView("raw_votes")
-    return sql.select(vault, POSTS_OF_RAW_VOTES)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return sql.select(vault, POSTS_OF_RAW_VOTES, {"partitions": partitions})
 
 
 def publish_to_database(
@@ -61,11 +84,28 @@ def publish_to_database(
     Without ``database``, an in-memory Derby database in Spark's own process stands in. Only a
     local session can use that; on a cluster, pass a database that the executors can reach.
     """
-    name = uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex
-    database = database or Database(f"jdbc:derby:memory:{name};create=true")
+    database = database or _stand_in(f"awards of {data_dir}")
     vault = scratch_vault(spark, data_dir, USER_FEED.hub_only(), BADGE_FEED).snapshot()
     publish(vault, database, [HUB_USER, HUB_BADGE, LINK_USER_BADGE])
     awards = read_published_link(spark, database, LINK_USER_BADGE)
     return with_hex_keys(
         awards.select("badge_business_key", "user_business_key", "user_badge_hk", "load_date")
     )
+
+
+def publish_vault_with_keys(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Deploy the whole vault with its constraints, and describe it from the database's catalogue.
+
+    Without ``database``, the same stand-in is used as by :func:`publish_to_database`.
+    """
+    database = database or _stand_in(f"vault of {data_dir}")
+    warehouse = scratch_vault(spark, data_dir, *FEEDS)
+    create_vault(warehouse)
+    deploy(warehouse.snapshot(), database, VAULT_TABLES)
+    return describe_deployed(spark, database, VAULT_TABLES)
+
+
+def _stand_in(purpose: str) -> Database:
+    return Database(f"jdbc:derby:memory:{uuid.uuid5(uuid.NAMESPACE_URL, purpose).hex};create=true")

@@ -2,18 +2,27 @@
 
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from qavault.cli import all_queries
-from qavault.model.site import LINK_POST_VOTE, VOTE_FEED
+from qavault.functions.keys import hash_key
+from qavault.model.site import HUB_POST, HUB_VOTE, LINK_POST_VOTE, VOTE_FEED
+from qavault.model.vault import Link
 from qavault.operators.relational import aggregate_apart
 from qavault.operators.skew import join_parent
 from qavault.operators.timeline import periods
 from qavault.operators.vault import linkable_pairs
+from qavault.plans.access import sql
+from qavault.plans.access.publish import read_published_link
+from qavault.plans.access.queries import POSTS_OF_RAW_VOTES
+from qavault.plans.learning.tag_recommendations import related_tags
+from qavault.plans.learning.tag_suggestions import matching_rules
 from qavault.plans.reports.batch import standard_reports
 from qavault.plans.reports.mart import VaultMart
+from qavault.runtime import checkpoint
 
 # Queries whose result is one plan over their tables.
 LAZY = [
@@ -47,9 +56,7 @@ def test_plans_stay_distributed_and_in_the_jvm(spark, tiny_dir, configure, plan_
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(all_queries()[name](spark, tiny_dir))
     assert not re.search("Cartesian|NestedLoop|Python|InPandas|ExistingRDD", plan)
-    # Nothing but the bounded list of hot keys is broadcast whatever its size.
-    broadcasts = re.findall(r"\) BroadcastExchange\nInput.*", plan)
-    assert all("pieces" in broadcast for broadcast in broadcasts)
+    assert "BroadcastExchange" not in plan
     unpartitioned_window = r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
     assert not re.search(unpartitioned_window, plan)
     assert "body" not in columns_read(plan)
@@ -68,6 +75,12 @@ def test_the_code_that_types_a_wide_record_is_short_enough_to_compile(spark, tin
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+@pytest.mark.parametrize("name", ["user_activity", "activity_distribution", "audit_link_coverage"])
+def test_a_frame_that_is_needed_twice_is_computed_once(spark, tiny_dir, plan_of, name):
+    locations = re.findall(r"Location: (.*)", plan_of(all_queries()[name](spark, tiny_dir)))
+    assert len(set(locations)) == 1 and "qa_" not in locations[0]
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, tiny_dir, plan_of):
     queries = all_queries()
     assert "TakeOrderedAndProject" in plan_of(queries["tag_engagement"](spark, tiny_dir))
@@ -99,6 +112,45 @@ def test_a_hot_post_is_split_when_links_are_loaded(spark, hot_votes, configure):
     assert max(sizes) < 9_000
 
 
+def looked_up_in_sql(spark, votes, warehouse):
+    hub = spark.range(90_000).select(hash_key("id"), "id").toDF("post_hk", "post_business_key")
+    warehouse.replace("hub_post", hub)
+    votes.createOrReplaceTempView("raw_votes")
+    return sql.select(warehouse.snapshot(), POSTS_OF_RAW_VOTES, {"partitions": 64})
+
+
+def read_from_database(spark, votes, warehouse):
+    tables = {
+        hub.name: rows.select(hash_key("id"), "id").toDF(hub.hash_key, hub.business_key)
+        for hub, rows in ((HUB_POST, spark.range(90_000)), (HUB_VOTE, votes))
+    }
+    link = votes.select(hash_key("postid"), hash_key("id")).toDF("post_vote_hk", "vote_hk")
+    database = Mock(read=lambda spark, name, *split: tables.get(name, link))
+    # The busy end is joined last, so that the result shows how that join was spread.
+    return read_published_link(spark, database, Link(*reversed(LINK_POST_VOTE.ends)))
+
+
+def matched_with_rules(spark, votes, warehouse):
+    questions = votes.selectExpr("id", "string(postid) AS title", "'' AS body")
+    return matching_rules(questions, spark.range(90_000).selectExpr("string(id) AS word"))
+
+
+def related_to_tags(spark, votes, warehouse):
+    history = votes.selectExpr("id AS user_id", "postid AS tag_name", "1 AS answers")
+    columns = ("id AS source", "-id AS tag_name", "1 AS answerers", "1 AS affinity")
+    return related_tags(history, spark.range(90_000).selectExpr(*columns))
+
+
+@pytest.mark.parametrize(
+    "join", [looked_up_in_sql, read_from_database, matched_with_rules, related_to_tags]
+)
+def test_a_key_with_a_third_of_the_rows_is_split(spark, hot_votes, warehouse, configure, join):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sizes = partition_sizes(checkpoint(join(spark, hot_votes, warehouse)))
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 9_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, hot_votes, how):
     null_or_dangling = "CASE pmod(id, 9) WHEN 0 THEN NULL WHEN 1 THEN -5 ELSE postid END"
