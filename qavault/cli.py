@@ -15,13 +15,16 @@ from qavault.errors import VaultError
 from qavault.model.site import FEEDS, LINK_USER_COMMENT, VAULT_TABLES
 from qavault.model.vault import VaultTable
 from qavault.plans.access import sql
+from qavault.plans.access.deploy import deploy
 from qavault.plans.access.publish import publish
 from qavault.plans.audits.stored import audit_vault
 from qavault.plans.loading.declared import load_declared
 from qavault.plans.loading.derived_links import link_posts_to_tags
-from qavault.plans.loading.lifecycle import create_vault, reset_vault, row_counts
+from qavault.plans.loading.lifecycle import create_vault, reset_vault, restore_vault, row_counts
 from qavault.plans.loading.readback import with_hex_keys
 from qavault.plans.loading.refresh import refresh_vault
+from qavault.plans.maintenance.differences import export_differences
+from qavault.plans.maintenance.repair import repair, repair_outcomes
 from qavault.plans.metrics.batch import store_metrics
 from qavault.plans.reports.batch import materialize_reports, refresh_dashboard
 from qavault.plans.reports.options import DEFAULT_LIMIT
@@ -35,7 +38,7 @@ logger = logging.getLogger("qavault")
 _QUERY_PACKAGES = (
     "plans.loading", "plans.intake", "plans.audits", "plans.access", "plans.reports",
     "plans.metrics", "plans.trends", "plans.history", "plans.network", "plans.estimates",
-    "plans.learning", "streaming",
+    "plans.learning", "plans.maintenance", "streaming",
 )
 
 _OPTIONS = {
@@ -52,6 +55,7 @@ _OPTIONS = {
     "declarations": {"required": True, "type": Path, "help": "JSON file with a list of entities"},
     "statement": {"required": True, "help": "a SELECT, with :name for each parameter"},
     "parameters": {"type": json.loads, "help": "JSON object with the parameters' values"},
+    "keys": {"action": "store_true", "help": "create the tables anew, with their constraints"},
     "connection": {"required": True, "type": Path, "help": "JSON file with url and options"},
 }
 
@@ -118,6 +122,28 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     logger.info("all constraints hold")
 
 
+def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List what a load of the Parquet exports would add, change and delete."""
+    vault, exports = Warehouse(spark, args.vault).snapshot(), SiteTables(spark, args.source)
+    changes = export_differences(exports, lambda table: vault.read(table.name))
+    return _saved(changes, args.save_to, "export_differences")
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a copy of the vault that keeps all constraints, and quarantine the other rows."""
+    vault = Warehouse(spark, args.vault).snapshot()
+    tables = _site_tables(vault)
+    repaired = repair(lambda table: vault.read(table.name), Warehouse(spark, args.output), tables)
+    outcomes = repair_outcomes(repaired, tables).groupBy("table_name", "outcome").count()
+    return outcomes.orderBy("table_name", "outcome")
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace the vault's tables by the vault that is dumped in the source folder."""
+    restore_vault(Warehouse(spark, args.vault), SiteTables(spark, args.source))
+    return _tables(spark, args)
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the standard reports of a vault."""
     return materialize_reports(spark, args.vault, args.output, args.limit).orderBy("report")
@@ -144,7 +170,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the vault's tables to a relational database."""
     vault = Warehouse(spark, args.vault).snapshot()
-    publish(vault, Database(**json.loads(args.connection.read_text())), _site_tables(vault))
+    database = Database(**json.loads(args.connection.read_text()))
+    (deploy if args.keys else publish)(vault, database, _site_tables(vault))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -170,11 +197,14 @@ _COMMANDS = {
     "tables": (_tables, "vault"),
     "compact": (_compact, "vault"),
     "audit": (_audit, "vault"),
+    "diff": (_diff, "source vault save-to"),
+    "repair": (_repair, "vault output"),
+    "restore": (_restore, "source vault"),
     "reports": (_reports, "vault output limit"),
     "dashboard": (_dashboard, "source vault output load-date limit"),
     "metrics": (_metrics, "source output"),
     "sql": (_sql, "vault statement parameters save-to"),
-    "publish": (_publish, "vault connection"),
+    "publish": (_publish, "vault connection keys"),
 }
 
 

@@ -31,6 +31,7 @@ def test_load_audit_report_and_reset(spark, run, small_exports, tmp_path):
     connection = tmp_path / "connection.json"
     connection.write_text(json.dumps({"url": "jdbc:derby:memory:cli;create=true"}))
     run("publish", vault=vault, connection=connection)
+    run("publish", "--keys", vault=vault, connection=connection)
     assert "|hub_user|0|" in run("reset", vault=vault)
 
 
@@ -65,3 +66,11 @@ def test_failures_give_a_message_and_a_non_zero_status(run, vault_copy, tmp_path
     run("audit", vault=vault_copy.location, status=1)
     assert "has neither users.csv" in caplog.text
     assert "hub_tag: unique on tag_hk fails for 8 rows" in caplog.text
+
+
+def test_restore_compare_and_repair(run, odd_dir, tmp_path):
+    damaged, repaired = tmp_path / "damaged", tmp_path / "repaired"
+    assert "|hub_user|14|" in run("restore", source=odd_dir, vault=damaged)
+    assert "|added|" in run("diff", source=odd_dir, vault=damaged)
+    assert "|hub_badge|unique|" in run("repair", vault=damaged, output=repaired)
+    run("audit", vault=repaired)
