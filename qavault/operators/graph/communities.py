@@ -6,6 +6,7 @@ not let one very well connected node pull the whole graph into its community.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from qavault.operators.relational import stack
 from qavault.operators.skew import HotKeys, join_parent
 from qavault.runtime import materialize, temporary_path
 
-SWEEPS_PER_LEVEL = 3
-FINAL_SWEEPS = 2
+# Neighbours that move at once could swap places for ever, so only this share moves in a sweep.
+_MOVING_SHARE = 0.75
+# A move must gain more than rounding could feign.
+_LEAST_GAIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -34,11 +37,12 @@ class _Level:
     modularity: float
 
 
-def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """A ``community`` label for each ``node`` of undirected edges that have a ``weight``.
 
-    Levels end with the first that raises modularity by no more than ``min_gain``. The result is
-    the same in every run.
+    A level's nodes move until all moves that are left promise no more modularity than ``min_gain``,
+    and levels end with the first that gains no more than that. In the end the original nodes move
+    until none has a better neighbouring community. The result is the same in every run.
     """
     with temporary_path(edges.sparkSession, "communities") as folder:
         edges = both_ways(edges)
@@ -48,7 +52,7 @@ def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
         if not graph.total:
             return materialize(labels.drop("strength"))
         while gain > min_gain:
-            members = _sweep(_on_their_own(level), level, range(SWEEPS_PER_LEVEL), folder)
+            members = _settle(_on_their_own(level), level, min_gain, folder)
             merged = _merge(members, level, folder)
             level, gain = merged, merged.modularity - level.modularity
             if gain > 0:
@@ -56,7 +60,7 @@ def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
                 moved = join_parent(labels, moves, "community")
                 labels = moved.selectExpr("node", "strength", "merged AS community")
         # Merged nodes could only move together. Those that were merged wrongly now get to leave.
-        labels = _sweep(materialize(labels, folder), graph, range(1, 1 + FINAL_SWEEPS), folder)
+        labels = _settle(materialize(labels, folder), graph, 0, folder)
         return materialize(labels.drop("strength"))
 
 
@@ -78,18 +82,40 @@ def _merge(members: DataFrame, level: _Level, folder: str) -> _Level:
     return _store_level(_volumes(members).toDF("node", "strength"), edges, folder)
 
 
-def _sweep(members: DataFrame, level: _Level, sweeps: range, folder: str) -> DataFrame:
-    for sweep in sweeps:
-        members = materialize(_move(members, level, sweep), folder)
-    return members
+def _settle(members: DataFrame, level: _Level, tolerance: float, folder: str) -> DataFrame:
+    """Move nodes until the moves that are left would add at most ``tolerance`` to modularity.
+
+    A sweep that does not raise modularity is taken back and tried with half as many nodes. The
+    node that gains most always moves, and on its own it must succeed; so this comes to an end.
+    """
+    share, reached = _MOVING_SHARE, float("-inf")
+    for sweep in count():
+        tried = materialize(_choices(members, level), folder)
+        keenest = F.max_by("node", F.struct("gain", "node"))
+        fit, *prospect = tried.agg(F.sum("fit"), F.sum("gain"), keenest).first()
+        if fit > reached:
+            choices, reached, (promised, first_mover) = tried, fit, prospect
+            share = min(_MOVING_SHARE, 2 * share)
+        else:
+            share /= 2
+        if promised <= tolerance * level.total:
+            return choices.select("node", "strength", "community")
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), 2**40) < share * 2**40
+        moves = (F.col("gain") > 0) & (is_drawn & ~F.col("waits") | (F.col("node") == first_mover))
+        community = F.when(moves, F.col("best")).otherwise(F.col("community"))
+        members = choices.select("node", "strength", community.alias("community"))
 
 
 def _volumes(members: DataFrame) -> DataFrame:
     return members.groupBy("community").agg(F.sum("strength").alias("volume"))
 
 
-def _move(members: DataFrame, level: _Level, sweep: int) -> DataFrame:
-    """Move nodes, all at once, to the community where they add most to modularity."""
+def _choices(members: DataFrame, level: _Level) -> DataFrame:
+    """Each member's ``fit`` in its community, its ``best`` community, and its ``gain`` there.
+
+    Up to a constant, the fits add up to modularity times the total strength. They are decimals, so
+    that their sum does not depend on the order. A lone node ``waits`` for a weaker one to come.
+    """
     targets = members.selectExpr("node AS target", "community")
     neighbours = level.hubs.join(level.edges, targets, "target")
     own = members.withColumn("weight", F.lit(0))
@@ -102,14 +128,18 @@ def _move(members: DataFrame, level: _Level, sweep: int) -> DataFrame:
     options = level.hubs.join(options, members.withColumnRenamed("community", "current"), "node")
     strength, stays = F.col("strength"), F.col("community") == F.col("current")
     others_volume = F.col("volume") - F.when(stays, strength).otherwise(0)
-    gain = F.col("weight") - strength * (others_volume / level.total)
-    best = F.max(F.struct(gain, stays, "volume", "community")).alias("best")
-    # Neighbours that move at once could swap places for ever. So at first a node moves only if its
-    # choice is stronger than itself, and later a different quarter of the nodes sits out each time.
-    if sweep == 0:
-        moves = F.expr("(best.volume, best.community) > (strength, node)")
-    else:
-        moves = F.pmod(F.xxhash64("node"), 4) != sweep % 4
-    chosen = F.when(moves, F.col("best.community")).otherwise(F.col("current"))
-    choices = options.groupBy("node", "strength", "current").agg(best)
-    return choices.select("node", "strength", chosen.alias("community"))
+    fit = (F.col("weight") - strength * (others_volume / level.total)).cast("decimal(28,12)")
+    choices = options.groupBy("node", "strength", "current").agg(
+        F.max(F.struct(fit.alias("fit"), stays, "volume", "community")).alias("best"),
+        F.max(F.when(stays, fit)).alias("fit"),
+        F.max(F.when(stays, F.col("volume"))).alias("volume"),
+    )
+    return choices.selectExpr(
+        "node",
+        "strength",
+        "current AS community",
+        "fit",
+        "best.community AS best",
+        f"if(best.fit - fit > {_LEAST_GAIN} * strength, best.fit - fit, 0) AS gain",
+        "volume = strength AND (best.volume, best.community) < (volume, current) AS waits",
+    )

@@ -169,8 +169,14 @@ def test_user_communities_describe_the_interactions(runs, any_dir, sample_dir):
     for user, row in users.items():
         members = [other for other in users if users[other].community_id == row.community_id]
         assert row[1:] == (min(members), len(members), total[user], inside[user] / total[user])
+        assert inside[user] > 0
+    volumes = Counter(users[user].community_id for user, _ in ends)
+    ties = Counter((a, users[b].community_id) for a, b in ends)
+    for (user, community), weight in ties.items():
+        own = users[user].community_id
+        staying = inside[user] - total[user] * (volumes[own] - total[user]) / len(ends)
+        assert weight - total[user] * volumes[community] / len(ends) <= staying + 1e-6
     if any_dir == sample_dir:
-        volumes = Counter(users[user].community_id for user, _ in ends)
         by_chance = sum((volume / len(ends)) ** 2 for volume in volumes.values())
         assert inside.total() / len(ends) - by_chance > 0.4
 
