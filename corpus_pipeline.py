@@ -14,15 +14,18 @@ from qavault.llm.near_duplicates import drop_near_duplicates
 from qavault.llm.queries import packed_pieces
 from qavault.llm.tables import read_table
 from qavault.llm.training import learnable_labels
+from qavault.operators.skew import join_parent
 from qavault.runtime import materialize, temporary_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity reaches the threshold of their language."""
-    corpus = read_table(spark, sf_dir, "documents")
-    labels = learnable_labels(read_table(spark, sf_dir, "labels"), "toxic")
-    model = toxicity.fit_toxicity(corpus, labels)
-    thresholds = toxicity.language_thresholds(toxicity.score_toxicity(corpus, model), labels)
+    corpus = read_table(spark, sf_dir, "documents").select("doc_id", "lang", "text")
+    with temporary_path(spark, "labels") as folder:
+        labels = materialize(learnable_labels(read_table(spark, sf_dir, "labels"), "toxic"), folder)
+        model = toxicity.fit_toxicity(corpus, labels)
+        labelled = join_parent(corpus, labels, "doc_id", "left_semi")
+        thresholds = toxicity.language_thresholds(toxicity.score_toxicity(labelled, model), labels)
     scores = toxicity.score_toxicity(_beside(docs, "text", "lang"), model)
     return toxicity.apply_thresholds(scores, thresholds).where("NOT rejected").select("doc.*")
 
