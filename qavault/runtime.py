@@ -1,5 +1,6 @@
 """The Spark session, scratch space on shared storage, and running Spark jobs side by side."""
 
+import atexit
 import gc
 import tempfile
 import uuid
@@ -47,14 +48,17 @@ def build_session(app_name: str = "qavault") -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
 
-    It is the session's ``spark.checkpoint.dir``. Only a local session may leave that unset.
+    It is the session's ``spark.checkpoint.dir``. Only a session in a single process may leave
+    that unset; it gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise VaultError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="qavault-"))
+        own = tempfile.TemporaryDirectory(prefix="qavault-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        context.setCheckpointDir(own.name)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

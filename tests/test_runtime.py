@@ -14,8 +14,9 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(VaultError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
