@@ -72,7 +72,8 @@ def ngram_features(texts: pa.Array, bits: int, longest: int) -> SparseRows:
 
 def _shapes(vocabulary: list[str]) -> np.ndarray:
     """For each word, a code of its rough length and its first, last and other character classes."""
-    characters = np.frombuffer("".join(vocabulary).encode("utf-32-le"), np.uint32)
+    # The space gives an empty last word a character to point to.
+    characters = np.frombuffer("".join([*vocabulary, " "]).encode("utf-32-le"), np.uint32)
     classes = _character_classes()[characters].astype(np.int64)
     bounds = offsets_of(np.fromiter(map(len, vocabulary), np.int64))
     present = np.bitwise_or.reduceat(classes, bounds[:-1])
