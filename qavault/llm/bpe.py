@@ -6,8 +6,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from qavault.llm.batches import as_lists, offsets_of, sliced_udf, whole_text
+from qavault.llm.batches import as_blobs, as_lists, offsets_of, sliced_udf, whole_text
 from qavault.llm.bpe_model import load_model
 
 
@@ -49,3 +50,21 @@ def decode(
         return load_model(definition.value).decode(values, offsets)
 
     return rows.withColumn(output, sliced_udf(rows.sparkSession, text_of, "string", 2**20)(ids))
+
+
+def round_trip(docs: DataFrame, tokenizer: str | Path, text: str = "text") -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass, with just one Python worker per task.
+
+    Adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers, and ``decoded``.
+    """
+    definition = share_tokenizer(docs.sparkSession, tokenizer)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        model = load_model(definition.value)
+        ids, offsets = model.encode(texts)
+        both = [as_blobs(ids.astype("<u4"), offsets), model.decode(ids, offsets)]
+        return pa.StructArray.from_arrays(both, ["ids", "text"])
+
+    trip = sliced_udf(docs.sparkSession, there_and_back, "struct<ids: binary, text: string>")
+    results = {"packed_ids": F.col("decoded.ids"), "decoded": F.col("decoded.text")}
+    return docs.withColumn("decoded", trip(whole_text(text))).withColumns(results)

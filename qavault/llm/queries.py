@@ -1,14 +1,9 @@
 """The operators applied to the tables of one folder, each as a function of (spark, data_dir)."""
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qavault.llm import bpe, chat, quality, toxicity
-from qavault.llm.batches import flat_lists, sliced_udf
 from qavault.llm.boilerplate import remove_boilerplate
 from qavault.llm.exact_search import exact_top_k
 from qavault.llm.near_duplicates import jaccard_components
@@ -25,23 +20,15 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of their decoded text."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer_file(WORD_TOKENIZER)).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        sliced_udf(spark, _id_digests, "string")("ids").alias("ids_sha256"),
+        F.expr("length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, written as little-endian unsigned 32-bit integers."""
-    ids, offsets = flat_lists(lists)
-    ids = ids.astype("<u4")
-    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in pairwise(offsets)])
-
-
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes and tokens, and whether it overflows a context of 4,096 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
