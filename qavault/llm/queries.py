@@ -68,7 +68,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how likely it is to be toxic, and whether its language's threshold rejects it."""
+    """Per document: how likely it is to be toxic, and if its language's threshold rejects it."""
     docs = read_table(spark, data_dir, "documents")
     labels = learnable_labels(read_table(spark, data_dir, "labels"), "toxic")
     texts = docs.select("doc_id", held_out().alias("held_out"), "lang", "text")
@@ -79,7 +79,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the packed sequences, with its checksum."""
     return packed_pieces(read_table(spark, data_dir, "documents")).drop("packed_ids")
 
 

@@ -26,6 +26,8 @@ BLANK = 0
 # The prior behind the first guess: so few words cause label 1, and then in this share of texts.
 _CAUSES = 1e-3
 _RELIABILITY = 0.9
+# A word that is less reliable counts with its excess of label 1 beyond so many standard deviations.
+_SIGNIFICANCE = 5
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,12 @@ class CnnSettings:
     dimensions: int = 12
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    min_texts: int = 2
+    min_texts: int = 3
     steps: int = 600
     batch_size: int = 32
     learning_rate: float = 0.01
-    embedding_rate: float = 0.1
-    dropout: float = 0.2
+    embedding_rate: float = 0.5
+    dropout: float = 0.1
 
 
 class HashedWords(NamedTuple):
@@ -147,7 +149,10 @@ class TextCnn:
             for weights, gradient, square in zip(self.dense_weights, dense, squares):
                 square += (gradient**2 - square) / min(step + 1, 100)
                 weights -= cooling * settings.learning_rate * gradient / (np.sqrt(square) + 1e-3)
-            change = cooling * settings.embedding_rate * by_row
+            # A word that wins in many texts would overshoot, and then never win or recover again.
+            wins = np.unique_all(rows)
+            damping = np.maximum(1, wins.counts / len(self.filters))[wins.inverse_indices, None]
+            change = cooling * settings.embedding_rate * by_row / damping
             np.subtract.at(self.embeddings, rows, change.astype(np.float32))
 
 
@@ -165,7 +170,8 @@ def _first_guess(
 
     Max pooling passes a gradient only to the words that win, so from a random start it would take
     very long to find a few words among thousands. One dimension therefore starts from Bayes' rule,
-    lowered where a word's texts hold many equally suspect words.
+    lowered where a word's texts hold many equally suspect words. A word that tells only in some
+    contexts starts lower, so that the wider filters get to see those contexts.
     """
     if not parts:
         return np.empty(0, np.uint64), np.empty(0)
@@ -186,4 +192,6 @@ def _first_guess(
     suspects = np.bincount(texts, belief[terms], len(labels))
     blame = np.bincount(terms, (shares / (1 + suspects))[texts], len(known))
     guess = belief * np.minimum(1, 8 * blame / np.maximum(marked, 1))
+    excess = marked - usual * holders - _SIGNIFICANCE * np.sqrt(usual * (1 - usual) * holders)
+    guess = np.maximum(guess, excess / ((1 - usual) * (holders + _SIGNIFICANCE**2)))
     return known[holders >= min_texts], guess[holders >= min_texts]

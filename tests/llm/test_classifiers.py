@@ -89,8 +89,7 @@ def test_one_phrase_is_found_anywhere_in_a_long_text():
     # A made-up insult, whose two words are harmless apart.
     forms = ["{} you blorp {}", "you {} blorp {}", "{} {}", "{} you {}"]
     texts = [forms[n % 4].format(prose(n, 15, 300), prose(-n, 15, 300)) for n in range(800)]
-    settings = CnnSettings(embedding_rate=1, dropout=0)
-    model = TextCnn.fit(pa.array(texts), (np.arange(800) % 4 == 0) * 1.0, settings)
+    model = TextCnn.fit(pa.array(texts), (np.arange(800) % 4 == 0) * 1.0, CnnSettings())
     before, after = prose(1000, BLOCK - 1, 300), prose(1001, 50, 300)
     tried = [f"{before} YOU, blorp! {after}", f"{after} you blorp", f"you {before} blorp {after}"]
     assert (model.predict(pa.array(tried)) > 0.5).tolist() == [True, True, False]
