@@ -20,11 +20,21 @@ from qavault.sources.files import Files
 # The bytes of text, or the list items, that are worked on at once. A larger value is taken whole.
 SLICE_SIZE = 2**22
 
+# Spark's own limit on what it sends to a worker at once; several copies of a batch are in memory.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, and set a small batch size if none is set."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable by the executors' Python workers, once per application."""
     context, package = spark.sparkContext, Path(qavault.__file__).parent
     with _shipping:
@@ -65,7 +75,7 @@ def sliced_udf(
     size: int = SLICE_SIZE,
 ) -> Callable[[ColumnOrName], Column]:
     """``function`` as a column function, which gets one of :func:`slices` at a time."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
@@ -79,7 +89,7 @@ def map_slices(
     rows: DataFrame, column: str, function: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
     """The rows, given as named arrays, that ``function`` makes of each slice by ``column``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qavault.llm.batches import as_lists, offsets_of, ranges, ship_library
+from qavault.llm.batches import as_lists, offsets_of, prepare_workers, ranges
 from qavault.llm.hnsw import NO_NODE, Graph
 from qavault.llm.vectors import (
     Matches,
@@ -34,7 +34,7 @@ def build_index(
     """
     if not 2 <= degree <= beam:
         raise ValueError("the degree must be at least 2 and at most the beam")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
 
     def build(shard: pa.Table) -> pa.Table:
         ids, matrix = as_matrix(shard)

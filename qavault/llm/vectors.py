@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qavault.llm.batches import flat_lists, ship_library
+from qavault.llm.batches import flat_lists, prepare_workers
 from qavault.operators.relational import top_per_group
 from qavault.operators.skew import join_parent
 from qavault.runtime import materialize
@@ -57,7 +57,7 @@ def search_shards(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(shards.sparkSession)
+    prepare_workers(shards.sparkSession)
     blocks, block_counts = deal(queries, block_size)
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from qavault.llm import queries
-from qavault.llm.batches import as_blobs, ship_library
+from qavault.llm.batches import as_blobs, prepare_workers
 from qavault.llm.bm25 import CorpusStatistics, InvertedIndex, TermReader
 from qavault.llm.bpe_model import BytePairModel
 from qavault.llm.packing import pack_documents
@@ -49,7 +49,7 @@ def expected_bytes(piece, ids: dict) -> bytes:
     return struct.pack(f"<{piece.length}I", *ids[piece.doc_id][piece.start :][: piece.length])
 
 
-def test_query_packs_every_id_once_with_one_short_sequence(spark, sample_dir, sample_texts, tokenizer):
+def test_query_packs_every_id_once_and_fills_sequences(spark, sample_dir, sample_texts, tokenizer):
     pieces = queries.retrieval_packing(spark, sample_dir).collect()
     ids = library_ids(tokenizer, sample_texts)
     assert sum(length < 2048 for length in checked_sequences(pieces, ids, 2048).values()) <= 1
@@ -91,7 +91,7 @@ def test_a_crowd_of_copies_is_spread_over_the_shards(spark, tokenizer):
 
 
 def test_index_scores_are_bm25_over_words(spark, tokenizer):
-    ship_library(spark)
+    prepare_workers(spark)
     texts = [f"{prose(n, 5 + n, 20)} {prose(n, 30, 2000)}" for n in range(100)]
     model = BytePairModel(tokenizer.read_bytes())
     reader = TermReader(*model.word_edges())
