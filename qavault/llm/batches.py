@@ -18,7 +18,7 @@ from qavault.runtime import scratch_path
 from qavault.sources.files import Files
 
 # The bytes of text, or the list items, that are worked on at once. A larger value is taken whole.
-SLICE_SIZE = 2**22
+SLICE_SIZE = 2**20
 
 # Spark's own limit on what it sends to a worker at once; several copies of a batch are in memory.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
@@ -56,30 +56,27 @@ def whole_text(text: ColumnOrName = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
 
 
-def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Consecutive row ranges that hold about ``size`` bytes or list items each."""
+def slices(values: pa.Array) -> Iterator[slice]:
+    """Consecutive row ranges that hold about ``SLICE_SIZE`` bytes or list items each."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
     ends = offsets_of(lengths.fill_null(0).to_numpy())
     start = 0
     while start < len(values):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_SIZE, "right")) - 1)
         yield slice(start, stop)
         start = stop
 
 
 def sliced_udf(
-    spark: SparkSession,
-    function: Callable[[pa.Array], pa.Array],
-    returns: str,
-    size: int = SLICE_SIZE,
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[ColumnOrName], Column]:
     """``function`` as a column function, which gets one of :func:`slices` at a time."""
     prepare_workers(spark)
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            yield from (function(values[rows]) for rows in slices(values, size))
+            yield from (function(values[rows]) for rows in slices(values))
 
     # The optimizer would otherwise copy the call into each filter on its result.
     return F.arrow_udf(by_slice, returns).asNondeterministic()

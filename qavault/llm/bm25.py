@@ -103,7 +103,7 @@ class InvertedIndex:
     def __init__(self, found: Terms, weights: np.ndarray):
         self._size, self._offsets = len(found.words_per_document), found.offsets
         by_term = np.sort(found.terms << 31 | np.arange(len(weights)))
-        order = by_term & (2**31 - 1)
+        order = (by_term & (2**31 - 1)).astype(np.int32)
         self._starts = np.flatnonzero(np.diff(by_term >> 31, prepend=-1))
         self._lengths = np.diff(self._starts, append=len(order))
         self._holders, self._weights = found.documents.take(order), weights.take(order)

@@ -49,7 +49,7 @@ def decode(
         values = lists.flatten().fill_null(-1).to_numpy()
         return load_model(definition.value).decode(values, offsets)
 
-    return rows.withColumn(output, sliced_udf(rows.sparkSession, text_of, "string", 2**20)(ids))
+    return rows.withColumn(output, sliced_udf(rows.sparkSession, text_of, "string")(ids))
 
 
 def round_trip(docs: DataFrame, tokenizer: str | Path, text: str = "text") -> DataFrame:

@@ -17,7 +17,7 @@ from qavault.llm.batches import as_lists, offsets_of, python_values, ranges
 from qavault.llm.words import Words
 
 # A worker remembers the ids of so many words, each of at most so many characters.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
 CACHED_WORD_LENGTH = 40
 
 # The preparation of a tokenizer that works word by word: lower case, white space dropped.

@@ -72,12 +72,15 @@ def pack_documents(
         spread = np.ceil(crowd / (shard_tokens * _WORD_SHARE)).astype(np.int64)
         return {"doc_id": batch["doc_id"], "ids": batch["ids"], "word": words, "spread": spread}
 
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        ids, offsets = flat_blobs(shard["ids"], reader.id_type)
+    def arrange(blobs: pa.ChunkedArray) -> list[int]:
+        ids, offsets = flat_blobs(blobs, reader.id_type)
         found = reader.read(ids, offsets)
         index = InvertedIndex(found, shared.value.weights(found))
-        return _cut(shard.take(fill_windows(index, np.diff(offsets), window)), reader, window)
+        return fill_windows(index, np.diff(offsets), window)
+
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+        return _cut(shard.take(arrange(shard["ids"])), reader, window)
 
     schema = "doc_id bigint, ids binary, word bigint, spread bigint"
     salt = F.pmod(F.xxhash64("doc_id"), "spread")

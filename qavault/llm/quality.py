@@ -39,7 +39,7 @@ class QualityModel:
         intercept = 2**settings.bits
         examples = [
             (np.append(columns, np.int32(intercept)), np.append(values, np.float32(1)))
-            for part in slices(texts, 2**20)
+            for part in slices(texts)
             for columns, values in _features(texts[part], settings).rows()
         ]
         learner, chance = RegularisedLeader(intercept + 1, settings), np.random.default_rng(0)

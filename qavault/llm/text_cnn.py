@@ -80,7 +80,7 @@ class TextCnn:
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> "TextCnn":
-        parts = [HashedWords.of(texts[part]) for part in slices(texts, 2**20)]
+        parts = [HashedWords.of(texts[part]) for part in slices(texts)]
         shares = _shares(texts)
         model = cls(*_first_guess(parts, labels, shares, settings.min_texts), settings)
         if len(labels):
@@ -158,7 +158,7 @@ class TextCnn:
 
 def _shares(texts: pa.Array) -> np.ndarray:
     """How much each text counts. Near copies mostly have one min-hash, and then count once."""
-    sets = (each for part in slices(texts, 2**20) for each in shingle_sets(texts[part], 3))
+    sets = (each for part in slices(texts) for each in shingle_sets(texts[part], 3))
     families = np.unique_all(np.array([each.min(initial=0) for each in sets], np.int64))
     return 1 / families.counts[families.inverse_indices]
 

@@ -64,7 +64,7 @@ def with_scores(docs: DataFrame, model: TextModel) -> DataFrame:
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.predict(texts), pa.float64())
 
-    score = sliced_udf(docs.sparkSession, scores, "double", size=2**21)
+    score = sliced_udf(docs.sparkSession, scores, "double")
     return docs.withColumn("score", score(whole_text()))
 
 

@@ -92,4 +92,4 @@ def count_terms(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of text number and term below ``2**bits``, in order, and their counts."""
     pairs, counts = np.unique((texts << bits) | terms, return_counts=True)
-    return pairs >> bits, pairs & (2**bits - 1), counts
+    return (pairs >> bits).astype(np.int32), pairs & (2**bits - 1), counts.astype(np.int32)
