@@ -52,7 +52,7 @@ class CsvExport:
 
 
 def read_csv(spark: SparkSession, path: str, export: Export, scratch: str) -> CsvExport:
-    """The file at ``path``, or the files below it. The list of files is stored in ``scratch``.
+    """The file at ``path``, or the files below it. ``scratch`` holds a list of mixed files.
 
     Raises :class:`ExportError` if a required column is absent or a file's quotes are faulty.
     Blank lines and repetitions of the header are no records.
@@ -60,7 +60,7 @@ def read_csv(spark: SparkSession, path: str, export: Export, scratch: str) -> Cs
     if not Files(spark).exists(path):
         raise ExportError(f"{export.file_name}: nothing to read at {path}")
     lines = read_lines(spark, path)
-    files = materialize(check_files(lines), scratch)
+    files = check_files(lines)
     kinds = _kinds_of_files(files, export, path)
     positions = [_bind(_parse_header(kind.header, kind.file), export, kind.file) for kind in kinds]
 
@@ -71,7 +71,8 @@ def read_csv(spark: SparkSession, path: str, export: Export, scratch: str) -> Cs
         records = records.withColumn("layout", F.lit(0))
     else:
         layout = (F.array_position(headers, F.col("header")) - 1).cast("int").alias("layout")
-        records = HotKeys(lines, "file").join(records, files.select("file", layout), "file")
+        numbered = materialize(files.select("file", layout), scratch)
+        records = HotKeys(lines, "file").join(records, numbered, "file")
 
     record = F.col("record")
     unquoted = F.when(record.contains('"'), F.transform(split_record(record), unquote))
