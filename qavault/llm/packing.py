@@ -69,8 +69,13 @@ def pack_documents(
         ids, offsets = flat_blobs(batch["ids"], reader.id_type)
         words = _telling_words(reader.read(ids, offsets), shared.value)
         crowd = shared.value.frequencies(words) * (np.diff(offsets) + _ROW_TOKENS)
-        spread = np.ceil(crowd / (shard_tokens * _WORD_SHARE)).astype(np.int64)
-        return {"doc_id": batch["doc_id"], "ids": batch["ids"], "word": words, "spread": spread}
+        return {
+            "doc_id": batch["doc_id"],
+            "ids": batch["ids"],
+            "word": words,
+            "spread": np.ceil(crowd / (shard_tokens * _WORD_SHARE)).astype(np.int64),
+            "repeats_id": batch["doc_id"].cast(pa.string()).to_pandas().duplicated().to_numpy(),
+        }
 
     def arrange(blobs: pa.ChunkedArray) -> list[int]:
         ids, offsets = flat_blobs(blobs, reader.id_type)
@@ -82,8 +87,9 @@ def pack_documents(
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         return _cut(shard.take(arrange(shard["ids"])), reader, window)
 
-    schema = "doc_id bigint, ids binary, word bigint, spread bigint"
-    salt = F.pmod(F.xxhash64("doc_id"), "spread")
+    schema = "doc_id bigint, ids binary, word bigint, spread bigint, repeats_id boolean"
+    repetition = F.when(F.col("repeats_id"), F.monotonically_increasing_id())
+    salt = F.pmod(F.xxhash64("doc_id", repetition), "spread")
     shard = F.pmod(F.xxhash64("word", salt), F.lit(max(shards, 1))).alias("shard")
     routed = map_slices(tokenised, "ids", route, schema).select("doc_id", "ids", shard)
     return routed.groupBy("shard").applyInArrow(pack, PIECE_SCHEMA)

@@ -83,9 +83,11 @@ def test_windows_are_filled_from_the_topic_of_their_seed(spark, tokenizer):
     assert np.mean([len(each) == 1 for each in topics.values()]) > 0.8
 
 
-def test_a_crowd_of_copies_is_spread_over_the_shards(spark, tokenizer):
+@pytest.mark.parametrize("doc_id", ["doc_id", "greatest(doc_id, 1499)"], ids=["own ids", "one id"])
+def test_a_crowd_of_copies_is_spread_over_the_shards(spark, tokenizer, doc_id):
     texts = [prose(0, 50)] * 1500 + [prose(n, 50) for n in range(1500)]
-    pieces = pack_documents(documents(spark, texts), tokenizer, shard_tokens=100_000)
+    docs = documents(spark, texts).selectExpr(f"{doc_id} AS doc_id", "text")
+    pieces = pack_documents(docs, tokenizer, shard_tokens=100_000)
     sizes = Counter(piece.sequence_id >> 32 for piece in pieces.where("start = 0").collect())
     assert len(sizes) > 10 and max(sizes.values()) < 2.5 * len(texts) / len(sizes)
 
