@@ -4,6 +4,7 @@ The follow-the-regularised-leader update is that of McMahan and others, KDD 2013
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,14 @@ from pyspark.sql import functions as F
 
 from qavault.llm.batches import slices
 from qavault.llm.ngram_features import ngram_features
-from qavault.llm.training import SAMPLE_BYTES, SAMPLE_ROWS, sigmoid, training_sample, with_scores
+from qavault.llm.training import (
+    SAMPLE_BYTES,
+    SAMPLE_ROWS,
+    fit_in_task,
+    sigmoid,
+    training_sample,
+    with_scores,
+)
 
 
 @dataclass(frozen=True)
@@ -93,7 +101,8 @@ def fit_quality(
     It is fitted on at most ``max_rows`` distinct whole texts of ``max_bytes`` together. Without
     any labelled text it gives every text 0.5.
     """
-    return QualityModel.fit(*training_sample(docs, labels, max_rows, max_bytes), settings)
+    sample = training_sample(docs, labels, max_rows, max_bytes)
+    return fit_in_task(sample, partial(QualityModel.fit, settings=settings))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:

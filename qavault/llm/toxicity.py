@@ -1,10 +1,18 @@
 """Finding toxic documents with a convolutional classifier and a threshold for each language."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.llm.text_cnn import CnnSettings, TextCnn
-from qavault.llm.training import SAMPLE_BYTES, SAMPLE_ROWS, training_sample, with_scores
+from qavault.llm.training import (
+    SAMPLE_BYTES,
+    SAMPLE_ROWS,
+    fit_in_task,
+    training_sample,
+    with_scores,
+)
 from qavault.operators.skew import join_parent
 from qavault.runtime import materialize
 
@@ -25,7 +33,8 @@ def fit_toxicity(
     It is fitted on at most ``max_rows`` distinct whole texts of ``max_bytes`` together. Without
     any labelled text it finds nothing toxic.
     """
-    return TextCnn.fit(*training_sample(docs, labels, max_rows, max_bytes), settings)
+    sample = training_sample(docs, labels, max_rows, max_bytes)
+    return fit_in_task(sample, partial(TextCnn.fit, settings=settings))
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the classifiers share: the held-out fold, a bounded training sample, and scoring."""
 
+import pickle
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -7,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qavault.llm.batches import sliced_udf, whole_text
+from qavault.llm.batches import prepare_workers, sliced_udf, whole_text
 from qavault.operators.skew import join_parent
 
 # By default a model is fitted on at most so many distinct texts, of so many bytes together.
@@ -34,10 +36,8 @@ def learnable_labels(labels: DataFrame, column: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max(F.col(column).cast("int")).alias("label"))
 
 
-def training_sample(
-    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
-) -> tuple[pa.Array, np.ndarray]:
-    """Whole labelled texts and their labels, at most ``max_rows`` and ``max_bytes`` of them.
+def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """The ``key``, whole ``text`` and ``label`` of at most ``max_rows`` texts of ``max_bytes``.
 
     Texts are taken in the order of their hashes, so the sample does not depend on partitioning,
     and the copies of a text count once.
@@ -50,11 +50,25 @@ def training_sample(
         if size <= max_bytes:
             chosen[key] = label
             max_bytes -= size
-    if not chosen:
-        return pa.array([], pa.string()), np.empty(0)
-    keys = docs.sparkSession.createDataFrame(pa.table({"key": list(chosen)}))
-    texts = keyed.join(F.broadcast(keys), "key").select("key", "text").distinct().toArrow()
-    return texts.sort_by("key")["text"].combine_chunks(), np.array(list(chosen.values()), float)
+    columns = {"key": chosen.keys(), "label": chosen.values()}
+    table = pa.table({name: pa.array(list(values), pa.int64()) for name, values in columns.items()})
+    keys = F.broadcast(docs.sparkSession.createDataFrame(table))
+    return keyed.join(keys, "key").select("key", "text", "label").distinct()
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], TextModel]) -> TextModel:
+    """Run ``fit`` on a :func:`training_sample` in one task, so that only the model comes back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            rows = pa.Table.from_batches(rows).sort_by("key").combine_chunks()
+            pa.default_memory_pool().release_unused()
+            model = fit(rows["text"].chunk(0), rows["label"].to_numpy().astype(float))
+            yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    prepare_workers(sample.sparkSession)
+    fitted = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(pa.array([], pa.string()), np.empty(0))
 
 
 def with_scores(docs: DataFrame, model: TextModel) -> DataFrame:

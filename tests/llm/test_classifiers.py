@@ -41,11 +41,12 @@ def test_both_labels_are_recognised_in_the_held_out_fold(
 def test_the_sample_is_bounded_repeatable_and_outside_the_held_out_fold(spark):
     docs = documents(spark, [f"text {n:04}" for n in range(500)])
     labels = learnable_labels(docs.selectExpr("doc_id", "doc_id % 2 AS toxic"), "toxic")
-    texts, marks = training_sample(docs, labels, max_rows=100, max_bytes=10**6)
-    ids = [int(text[-4:]) for text in texts.to_pylist()]
-    assert len(set(ids)) == 100 and marks.tolist() == [n % 2 for n in ids]
+    rows = sorted(training_sample(docs, labels, max_rows=100, max_bytes=10**6).collect())
+    ids = [int(row.text[-4:]) for row in rows]
+    assert len(set(ids)) == 100 and [row.label for row in rows] == [n % 2 for n in ids]
     assert all(zlib.crc32(str(n).encode()) % 5 for n in ids)
-    assert training_sample(docs.repartition(5), labels, 100, max_bytes=95)[0] == texts[:10]
+    fewer = training_sample(docs.repartition(5), labels, max_rows=100, max_bytes=95)
+    assert sorted(fewer.collect()) == rows[:10]
 
 
 @pytest.mark.parametrize("column", CLASSIFIERS)
