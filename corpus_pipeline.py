@@ -14,8 +14,7 @@ from qavault.llm.near_duplicates import drop_near_duplicates
 from qavault.llm.queries import packed_pieces
 from qavault.llm.tables import read_table
 from qavault.llm.training import learnable_labels
-from qavault.operators.skew import join_parent
-from qavault.runtime import materialize, temporary_path
+from qavault.runtime import materialize, temporary_path, will_be_broadcast
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,8 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     with temporary_path(spark, "labels") as folder:
         labels = materialize(learnable_labels(read_table(spark, sf_dir, "labels"), "toxic"), folder)
         model = toxicity.fit_toxicity(corpus, labels)
-        labelled = join_parent(corpus, labels, "doc_id", "left_semi")
-        thresholds = toxicity.language_thresholds(toxicity.score_toxicity(labelled, model), labels)
+        # Only labelled texts count here, but picking them out is not worth shuffling all texts.
+        if will_be_broadcast(labels.select("doc_id")):
+            corpus = corpus.join(labels, "doc_id", "left_semi")
+        thresholds = toxicity.language_thresholds(toxicity.score_toxicity(corpus, model), labels)
     scores = toxicity.score_toxicity(_beside(docs, "text", "lang"), model)
     return toxicity.apply_thresholds(scores, thresholds).where("NOT rejected").select("doc.*")
 
