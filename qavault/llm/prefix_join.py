@@ -139,7 +139,8 @@ class GroupedPrefixJoin:
         pairs, sets = self._store(pairs), self._members.select("node", "size", "shared")
         sets = sets.join(labels.drop("group"), "node")
         partners = sets.select(F.col("node").alias("partner"), F.struct("*").alias("other"))
-        both = HotKeys(pairs, "partner").join(join_parent(pairs, sets, "node"), partners, "partner")
+        # A leader is the partner of its whole crowd, so it is joined while the pairs are thin.
+        both = HotKeys(pairs, "node").join(join_parent(pairs, partners, "partner"), sets, "node")
         overlap = F.size(F.array_intersect("shared", "other.shared"))
         links = both.where(F.expr("label != other.label") & self._is_enough(overlap))
         links = self._store(links.selectExpr("label AS source", "other.label AS target"))
