@@ -35,7 +35,7 @@ class GroupedPrefixJoin:
         release_shuffles(sets.sparkSession)
         self._members = self._store(self._with_prefixes(self._sets))
         release_shuffles(sets.sparkSession)
-        self._postings = self._store(self._group_postings(self._members))
+        self._postings = self._store(self._promising(self._group_postings(self._members)))
         self._hot_tokens = HotKeys(self._postings, "token")
         self._hot_groups = HotKeys(self._members, "group")
 
@@ -82,6 +82,17 @@ class GroupedPrefixJoin:
         postings = groups.select("*", F.posexplode("prefix").alias("place", "token"))
         return postings.selectExpr("token", "group", "head", "size", "shared - place AS rest")
 
+    def _promising(self, postings: DataFrame) -> DataFrame:
+        """The postings that could pass the filters with their token's most lenient partner.
+
+        The smaller set of a pair that passes would also pass with a set of its own size. Without
+        this step, many sets of a common passage and a little else would all be compared.
+        """
+        alone = postings.withColumn("other", F.struct("size")).where(self._is_enough(F.col("rest")))
+        smallest = alone.groupBy("token").agg(F.struct(F.min("size").alias("size")).alias("other"))
+        offered = join_parent(postings, smallest, "token")
+        return offered.where(self._is_enough(F.col("rest"))).drop("other")
+
     def _is_enough(self, overlap: Column) -> Column:
         union = F.col("size") + F.col("other.size") - overlap
         return 100 * overlap.cast("bigint") >= self._percent * union
