@@ -16,6 +16,8 @@ from qavault.sources.files import file_reader, literal_path
 
 OUTSIDE, INSIDE, BROKEN = 0, 1, 2
 MAX_HEADER_LENGTH = 16 * 2**10
+# The columns that say which part of which file a task was given.
+BLOCK_KEY = ["file", "block", "block_length"]
 
 # The patterns are possessive, so that long lines need neither backtracking nor a deep stack.
 _OPEN_VALUE = r'"[^"]*+(?:""[^"]*+)*+'
@@ -39,6 +41,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return file_reader(spark).text(literal_path(path), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_length").alias("block_length"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
         state_after(OUTSIDE).alias("from_outside"),
@@ -52,7 +55,7 @@ def summarize_blocks(lines: DataFrame) -> DataFrame:
     ``ends_a_record`` says whether a record that is open at the block's start ends within it.
     """
     start = f"left(line, {MAX_HEADER_LENGTH}), position"
-    blocks = lines.groupBy("file", "block").agg(
+    blocks = lines.groupBy(BLOCK_KEY).agg(
         _steps("position"),
         F.expr(f"min_by({start}) FILTER (WHERE block = 0) AS header"),
         F.expr(f"bool_or(from_inside = {OUTSIDE}) AS ends_a_record"),

@@ -6,17 +6,25 @@ The files must have passed :func:`check_files`.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from qavault.sources.csv_quoting import BROKEN, INSIDE, OUTSIDE, summarize_blocks
+from qavault.sources.csv_quoting import BLOCK_KEY, BROKEN, INSIDE, OUTSIDE, summarize_blocks
+
+_SPLIT_ANEW = " was split into other blocks while it was being read; run the load again"
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """Each record of :func:`read_lines` as one ``line`` with its ``file``, in no special order."""
-    in_block = Window.partitionBy("file", "block").orderBy("position")
-    lines = lines.join(_block_openings(lines), ["file", "block"])
+    """Each record of :func:`read_lines` as one ``line`` with its ``file``, in no special order.
+
+    The files are scanned twice, and Spark sizes their blocks by the cores that it has just then.
+    Should the two scans get different blocks, the job fails instead of losing records.
+    """
+    in_block = Window.partitionBy(BLOCK_KEY).orderBy("position")
+    lines = lines.join(_block_openings(lines), BLOCK_KEY, "left")
+    unmatched = F.raise_error(F.concat("file", F.lit(_SPLIT_ANEW)))
+    lines = lines.withColumn("opening", F.coalesce("opening", unmatched))
     lines = _with_states(lines, in_block, F.col("opening"))
     pieces = (
         lines.withColumn("number", F.count_if(F.col("before") == OUTSIDE).over(in_block))
-        .groupBy("file", "block", "opened_in", "number")
+        .groupBy(*BLOCK_KEY, "opened_in", "number")
         .agg(_joined("position"), F.max_by("after", "position").alias("after"))
     )
     # Only the records that cross the end of a block are shuffled a second time.
@@ -38,7 +46,7 @@ def _block_openings(lines: DataFrame) -> DataFrame:
     has_boundary = (F.col("before") == OUTSIDE) | F.col("ends_a_record")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     opened_in = F.max(F.when(has_boundary, F.col("block"))).over(earlier).alias("opened_in")
-    return blocks.select("file", "block", F.col("before").alias("opening"), opened_in)
+    return blocks.select(*BLOCK_KEY, F.col("before").alias("opening"), opened_in)
 
 
 def _with_states(rows: DataFrame, in_order: WindowSpec, opening: Column) -> DataFrame:

@@ -6,11 +6,15 @@ from datetime import datetime
 from itertools import permutations
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from qavault.errors import ExportError
 from qavault.model.exports import BADGES, COMMENTS, POSTS, Field
 from qavault.plans.loading.staging import stage_csv
-from qavault.sources import csv_files
+from qavault.runtime import materialize
+from qavault.sources import csv_files, csv_splitting
+from qavault.sources.csv_quoting import read_lines, summarize_blocks
 from qavault.sources.files import Files
 from tests.support.compare import in_order, rows_of
 from tests.support.sites import write_csv
@@ -143,6 +147,20 @@ def test_any_sound_file_gives_the_values_that_were_written(spark, tmp_path, read
     assert rows_of(read.rows.drop("layout")) == in_order(expected)
 
 
+@pytest.mark.parametrize("later_block_size", ["700", "2000"])
+def test_a_changed_block_size_never_loses_records(
+    spark, tmp_path, configure, monkeypatch, later_block_size
+):
+    (tmp_path / "badges.csv").write_text(BADGE_HEADER + '1,1,"two\nlines",\n' * 400)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    earlier = materialize(summarize_blocks(read_lines(spark, str(tmp_path))))
+    monkeypatch.setattr(csv_splitting, "summarize_blocks", lambda lines: earlier)
+    configure({"spark.sql.files.maxPartitionBytes": later_block_size})
+    # Spark wraps the error if it is raised in several stages at once.
+    with pytest.raises((PySparkException, Py4JJavaError), match="run the load again"):
+        csv_splitting.join_lines(read_lines(spark, str(tmp_path))).collect()
+
+
 def test_many_files_of_mixed_layouts_are_opened_only_by_tasks(spark, tmp_path, monkeypatch):
     headers = list(permutations(["Id", "UserId", "Name", "Date"]))[::3]
     for number in range(200):
