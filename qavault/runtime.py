@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash keys are slow to sort, so join by hash where the partitions are measured as small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Each sort, window and aggregate of a task takes a whole page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     # The JVM does not compile longer methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load or a report run generates several hundred classes, and iterative jobs reuse theirs.

@@ -59,6 +59,7 @@ def _with_states(rows: DataFrame, in_order: WindowSpec, opening: Column) -> Data
     is_fixed = F.expr(f"from_outside = from_inside OR {BROKEN} IN (from_outside, from_inside)")
     rows = rows.withColumn("swaps", F.count_if(swap).over(in_order))
     fixed = F.when(is_fixed, F.least("from_outside", "from_inside") - F.col("swaps"))
-    last_fixed = F.coalesce(F.last(fixed, ignorenulls=True).over(in_order), opening)
-    rows = rows.withColumn("after", (last_fixed + F.col("swaps")) % 2)
-    return rows.withColumn("before", F.coalesce(F.lag("after").over(in_order), opening))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_fixed = F.coalesce(F.last(fixed, ignorenulls=True).over(earlier), opening)
+    rows = rows.withColumn("before", (last_fixed + F.col("swaps") - swap.cast("int")) % 2)
+    return rows.withColumn("after", F.expr(f"if(before = {OUTSIDE}, from_outside, from_inside)"))

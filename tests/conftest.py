@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # These three shorten a run of many tiny jobs, and change no plan.
+        # These four shorten a run of many tiny jobs, and change no plan.
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
