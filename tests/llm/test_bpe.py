@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from qavault.llm import bpe, queries
-from qavault.llm.bpe_model import BytePairModel, merge_symbols
+from qavault.llm.bpe_model import BytePairModel, CompiledMerges, merge_symbols
 from qavault.llm.tables import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_rows
@@ -53,6 +53,35 @@ def test_every_latin_character_is_prepared_as_by_the_library():
     assert_same_ids(FILES[0], [f"{c} a{c}B {c}{c}1 '{c} .{c}" for c in map(chr, range(0x400))])
 
 
+@cache
+def compiled_model(name):
+    return CompiledMerges(tokenizer_file(name).read_bytes())
+
+
+def assert_same_compiled_ids(name, texts):
+    ids, offsets = compiled_model(name).encode(pa.array(texts, pa.string()))
+    expected = both_models(name)[1].encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [each.ids for each in expected]
+
+
+@pytest.mark.parametrize("name", FILES)
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text() | st.text("aAsS'tT \n\xa0.!1\xbd\xe9İ\u023a\xdf<|>"), max_size=4))
+def test_compiled_merges_give_any_text_the_ids_of_the_library(name, texts):
+    assert_same_compiled_ids(name, texts)
+
+
+def test_compiled_merges_take_every_latin_character_and_word_length():
+    characters = [f"{c} a{c}B {c}{c}1 '{c} .{c}" for c in map(chr, range(0x400))]
+    runs = [f"{'a' * n} {'!' * n} {'É' * n} x{'ha' * n}" for n in range(70)]
+    assert_same_compiled_ids(FILES[0], [*characters, *runs, *filter(None, ODD_TEXTS)])
+
+
+def test_new_latin_words_are_not_merged_one_by_one(monkeypatch):
+    monkeypatch.setattr(CompiledMerges, "_merge", lambda self, part: pytest.fail(repr(part)))
+    assert_same_compiled_ids(FILES[0], [prose(7, 3000), "Größere Übungen, (déjà) 1234 fois!"])
+
+
 def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr("qavault.llm.bpe_model.CACHED_WORDS", 50)
     for seed in range(3):
