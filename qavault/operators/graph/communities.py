@@ -3,23 +3,30 @@
 Nodes move to the neighbouring community that suits them best; communities are then merged into
 nodes, and the smaller graph is treated in the same way. Unlike plain label propagation, this does
 not let one very well connected node pull the whole graph into its community.
+
+No join broadcasts, since every sweep would then send all nodes through the driver.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.operators.graph.edges import both_ways, relabel
 from qavault.operators.relational import stack
-from qavault.operators.skew import HotKeys, join_parent
+from qavault.operators.skew import HotKeys
 from qavault.runtime import materialize, temporary_path
 
 # Neighbours that move at once could swap places for ever, so only this share moves in a sweep.
 _MOVING_SHARE = 0.75
 # A move must gain more than rounding could feign.
 _LEAST_GAIN = 1e-9
+# Fewer edges than this are not worth a task of their own.
+_EDGES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -57,13 +64,17 @@ def communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
             level, gain = merged, merged.modularity - level.modularity
             if gain > 0:
                 moves = members.selectExpr("node AS community", "community AS merged")
-                moved = join_parent(labels, moves, "community")
+                moved = _join_community(labels, moves)
                 labels = moved.selectExpr("node", "strength", "merged AS community")
         # Merged nodes could only move together. Those that were merged wrongly now get to leave.
         labels = _settle(materialize(labels, folder), graph, 0, folder)
         return materialize(labels.drop("strength"))
 
 
+def _join_community(members: DataFrame, facts: DataFrame) -> DataFrame:
+    return HotKeys(members, "community", broadcast=False).join(members, facts, "community")
+
+
 def _on_their_own(level: _Level) -> DataFrame:
     return level.nodes.withColumn("community", F.col("node"))
 
@@ -73,7 +84,7 @@ def _store_level(nodes: DataFrame, edges: DataFrame, folder: str) -> _Level:
     sums = (F.sum("strength"), F.sum(F.pow("strength", 2)), F.sum("weight"))
     total, squares, between = stack(nodes, edges).agg(*sums).first()
     modularity = 1 - (between or 0) / total - squares / total**2 if total else 0
-    return _Level(nodes, edges, HotKeys(edges, "source"), total, modularity)
+    return _Level(nodes, edges, HotKeys(edges, "source", broadcast=False), total, modularity)
 
 
 def _merge(members: DataFrame, level: _Level, folder: str) -> _Level:
@@ -89,47 +100,84 @@ def _settle(members: DataFrame, level: _Level, tolerance: float, folder: str) ->
     node that gains most always moves, and on its own it must succeed; so this comes to an end.
     """
     share, reached = _MOVING_SHARE, float("-inf")
-    for sweep in count():
-        tried = materialize(_choices(members, level), folder)
-        keenest = F.max_by("node", F.struct("gain", "node"))
-        fit, *prospect = tried.agg(F.sum("fit"), F.sum("gain"), keenest).first()
-        if fit > reached:
-            choices, reached, (promised, first_mover) = tried, fit, prospect
-            share = min(_MOVING_SHARE, 2 * share)
-        else:
-            share /= 2
-        if promised <= tolerance * level.total:
-            return choices.select("node", "strength", "community")
-        is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), 2**40) < share * 2**40
-        moves = (F.col("gain") > 0) & (is_drawn & ~F.col("waits") | (F.col("node") == first_mover))
-        community = F.when(moves, F.col("best")).otherwise(F.col("community"))
-        members = choices.select("node", "strength", community.alias("community"))
+    with _placed_edges(level) as edges:
+        for sweep in count():
+            tried = materialize(_choices(members, edges, level), folder)
+            keenest = F.max_by("node", F.struct("gain", "node"))
+            fit, *prospect = tried.agg(F.sum("fit"), F.sum("gain"), keenest).first()
+            if fit > reached:
+                choices, reached, (promised, first_mover) = tried, fit, prospect
+                share = min(_MOVING_SHARE, 2 * share)
+            else:
+                share /= 2
+            if promised <= tolerance * level.total:
+                return choices.select("node", "strength", "community")
+            is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), 2**40) < share * 2**40
+            may_move = is_drawn & ~F.col("waits") | (F.col("node") == first_mover)
+            moves = (F.col("gain") > 0) & may_move
+            community = F.when(moves, F.col("best")).otherwise(F.col("community"))
+            members = choices.select("node", "strength", community.alias("community"))
+
+
+@contextmanager
+def _placed_edges(level: _Level) -> Iterator[DataFrame]:
+    """The edges from each ``node``, with its ``strength``, kept where no sweep has to move them.
+
+    They are partitioned and sorted by ``target`` and ``piece``; only a hub has several pieces.
+    Each node gets a weightless edge to itself, which leads to the community in which it ``stays``.
+    """
+    edges = level.hubs.join(level.edges.withColumnRenamed("source", "node"), level.nodes, "node")
+    loops = level.nodes.selectExpr("*", "node AS target", "0 AS weight", "true AS stays")
+    piece = F.pmod(F.xxhash64("node"), level.hubs.pieces("target")).cast("int")
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = stack(level.edges, level.nodes).count() // _EDGES_PER_TASK + 1
+    placed = (
+        stack(edges.withColumn("stays", F.lit(False)), loops)
+        .withColumn("piece", piece)
+        .repartition(min(most, needed), "target", "piece")
+        .sortWithinPartitions("target", "piece")
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    try:
+        # The planner knows how a cache is partitioned only once it is filled.
+        placed.count()
+        yield placed
+    finally:
+        placed.unpersist()
 
 
 def _volumes(members: DataFrame) -> DataFrame:
     return members.groupBy("community").agg(F.sum("strength").alias("volume"))
 
 
-def _choices(members: DataFrame, level: _Level) -> DataFrame:
+def _choices(members: DataFrame, edges: DataFrame, level: _Level) -> DataFrame:
     """Each member's ``fit`` in its community, its ``best`` community, and its ``gain`` there.
 
     Up to a constant, the fits add up to modularity times the total strength. They are decimals, so
     that their sum does not depend on the order. A lone node ``waits`` for a weaker one to come.
     """
-    targets = members.selectExpr("node AS target", "community")
-    neighbours = level.hubs.join(level.edges, targets, "target")
-    own = members.withColumn("weight", F.lit(0))
-    ties = (
-        stack(neighbours.withColumnRenamed("source", "node"), own)
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"))
+    pieces = level.hubs.pieces("node")
+    piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")
+    targets = _join_community(members, _volumes(members)).select(
+        F.col("node").alias("target"), piece, "community", "volume"
+    )
+    ties = edges.join(targets.hint("merge"), ["target", "piece"])
+    # One shuffle by node serves both groupings, but would give all ties of a hub to one task.
+    choices = _weigh(ties.where(pieces == 1).repartition("node"), level)
+    return stack(choices, _weigh(ties.where(pieces > 1), level)) if level.hubs.exist else choices
+
+
+def _weigh(ties: DataFrame, level: _Level) -> DataFrame:
+    options = ties.groupBy("node", "strength", "community").agg(
+        F.sum("weight").alias("weight"),
+        F.max("volume").alias("volume"),
+        F.max("stays").alias("stays"),
     )
-    options = HotKeys(members, "community").join(ties, _volumes(members), "community")
-    options = level.hubs.join(options, members.withColumnRenamed("community", "current"), "node")
-    strength, stays = F.col("strength"), F.col("community") == F.col("current")
+    strength, stays = F.col("strength"), F.col("stays")
     others_volume = F.col("volume") - F.when(stays, strength).otherwise(0)
     fit = (F.col("weight") - strength * (others_volume / level.total)).cast("decimal(28,12)")
-    choices = options.groupBy("node", "strength", "current").agg(
+    choices = options.groupBy("node", "strength").agg(
+        F.max(F.when(stays, F.col("community"))).alias("current"),
         F.max(F.struct(fit.alias("fit"), stays, "volume", "community")).alias("best"),
         F.max(F.when(stays, fit)).alias("fit"),
         F.max(F.when(stays, F.col("volume"))).alias("volume"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from qavault.operators.graph.communities import communities
 from qavault.operators.graph.edges import both_ways
 from qavault.operators.relational import stack
-from qavault.operators.skew import HotKeys, join_parent
+from qavault.operators.skew import HotKeys
 from qavault.plans.selections import answers
 from qavault.runtime import materialize
 
@@ -18,7 +18,8 @@ def user_interactions(users: DataFrame, posts: DataFrame, comments: DataFrame) -
         comments.where("postid != 0").selectExpr("postid AS id", "userid"),
     )
     pairs = (
-        join_parent(responses, posts.select("id", "owneruserid"), "id")
+        HotKeys(responses, "id", broadcast=False)
+        .join(responses, posts.select("id", "owneruserid"), "id")
         .where("userid != 0 AND owneruserid != 0 AND userid != owneruserid")
         .groupBy(
             F.least("userid", "owneruserid").alias("source"),
@@ -26,7 +27,8 @@ def user_interactions(users: DataFrame, posts: DataFrame, comments: DataFrame) -
         )
         .agg(F.count("*").alias("weight"))
     )
-    hubs = HotKeys(stack(responses, posts.selectExpr("owneruserid AS userid")), "userid")
+    authors = stack(responses, posts.selectExpr("owneruserid AS userid"))
+    hubs = HotKeys(authors, "userid", broadcast=False)
     for end in ("target", "source"):
         pairs = hubs.join(pairs, users.select(F.col("id").alias(end)), end, "left_semi")
     return pairs
@@ -43,7 +45,7 @@ def user_communities(users: DataFrame, posts: DataFrame, comments: DataFrame) ->
     names = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )
-    hubs = HotKeys(both_ways(edges), "source")
+    hubs = HotKeys(both_ways(edges), "source", broadcast=False)
     ties = hubs.join(both_ways(edges), members.toDF("source", "community"), "source")
     ties = hubs.join(ties, members.toDF("target", "other"), "target")
     inside = F.when(F.col("other") == F.col("community"), F.col("weight")).otherwise(0)
@@ -51,7 +53,7 @@ def user_communities(users: DataFrame, posts: DataFrame, comments: DataFrame) ->
         F.sum("weight").alias("interaction_count"),
         (F.sum(inside) / F.sum("weight")).alias("inside_share"),
     )
-    named = HotKeys(members, "community").join(profiles, names, "community")
+    named = HotKeys(members, "community", broadcast=False).join(profiles, names, "community")
     return named.select(
         "user_id", "community_id", "community_size", "interaction_count", "inside_share"
     )

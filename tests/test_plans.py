@@ -11,6 +11,7 @@ from qavault.cli import all_queries
 from qavault.functions.keys import hash_key
 from qavault.model.site import HUB_POST, HUB_VOTE, LINK_POST_VOTE, VOTE_FEED
 from qavault.model.vault import Link
+from qavault.operators.graph import communities
 from qavault.operators.relational import aggregate_apart
 from qavault.operators.skew import join_parent
 from qavault.operators.timeline import periods
@@ -20,9 +21,10 @@ from qavault.plans.access.publish import read_published_link
 from qavault.plans.access.queries import POSTS_OF_RAW_VOTES
 from qavault.plans.learning.tag_recommendations import related_tags
 from qavault.plans.learning.tag_suggestions import matching_rules
+from qavault.plans.network import users
 from qavault.plans.reports.batch import standard_reports
 from qavault.plans.reports.mart import VaultMart
-from qavault.runtime import checkpoint
+from qavault.runtime import checkpoint, materialize
 
 # Queries whose result is one plan over their tables.
 LAZY = [
@@ -88,6 +90,27 @@ def test_rankings_are_cut_before_the_shuffle(spark, tiny_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", per_tag)
 
 
+def test_communities_broadcast_nothing_and_leave_their_edges_in_place(spark, plan_of, monkeypatch):
+    plans = []
+
+    def explain_and_store(rows, *folder):
+        plans.append(plan_of(rows, "simple"))
+        return materialize(rows, *folder)
+
+    for module in (communities, users):
+        monkeypatch.setattr(module, "materialize", explain_and_store)
+    monkeypatch.setattr(communities, "_EDGES_PER_TASK", 10, raising=False)
+    people = spark.range(2, 10, numPartitions=1)
+    posts = people.selectExpr("id", "id AS owneruserid", "1L AS posttypeid", "0L AS parentid")
+    comments = people.selectExpr("id AS postid", "id ^ 1 AS userid")
+    found = users.user_communities(people, posts, comments)
+    assert not any("Broadcast" in plan for plan in [*plans, plan_of(found, "simple")])
+    sweep = next(plan for plan in plans if "InMemoryTableScan" in plan)
+    _, join, steps_before = sweep.partition("InMemoryTableScan")[0].rpartition("SortMergeJoin")
+    assert join and "Exchange" not in steps_before
+    assert found.where("community_id = user_id & -2 AND community_size = 2").count() == 8
+
+
 @pytest.fixture
 def hot_votes(spark, configure):
     """Votes of which a third are for one post, and limits under which they count as large."""
