@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qavault.model.exports import Field
+from qavault.operators.skew import join_parent
+from qavault.runtime import materialize
 
 
 def rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,6 +20,16 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows_per_key(rows, keys).where(F.col("row_count") > 1)
 
 
+def repeated_wide_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`repeated_keys` for long keys of which few repeat. ``rows`` are read twice.
+
+    Only 8-byte digests are shuffled at first. The keys that share one are then compared in full.
+    """
+    digested = rows.select(*keys, F.xxhash64(*keys).alias("key_digest"))
+    shared = materialize(repeated_keys(digested, ["key_digest"]).select("key_digest"))
+    return repeated_keys(join_parent(digested, shared, "key_digest", "left_semi"), keys)
+
+
 def dangling_keys(rows: DataFrame, pointer: str, ids: DataFrame, *labels: str) -> DataFrame:
     """The non-null values of ``pointer`` that the one-column frame ``ids`` lacks.
 

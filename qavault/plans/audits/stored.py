@@ -1,6 +1,5 @@
 """An audit of the stored vault against every constraint that its declarations imply."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from qavault.functions.numbers import or_zero
 from qavault.model.site import VAULT_TABLES
 from qavault.model.vault import VaultTable
-from qavault.operators.constraints import column_violations, dangling_keys, repeated_keys
+from qavault.operators.constraints import column_violations, dangling_keys, repeated_wide_keys
 from qavault.operators.relational import labels, stack
 from qavault.plans.loading.lifecycle import verify_vault
 from qavault.sources.warehouse import Snapshot
@@ -63,16 +62,14 @@ def _primary_keys(vault: Snapshot, tables: list[VaultTable]) -> Iterator[_Check]
             keys[rule] = vault.read(table.name).selectExpr(f"'{rule}' AS rule", *parts)
     if keys:
         rows = stack(*keys.values())
-        yield _Check(list(keys), repeated_keys(rows, rows.columns))
+        yield _Check(list(keys), repeated_wide_keys(rows, rows.columns))
 
 
 def _foreign_keys(vault: Snapshot, tables: list[VaultTable]) -> Iterator[_Check]:
-    """One join for all columns that point to the same hub."""
-    pointers = defaultdict(dict)
+    """One shuffle for each column, which serves both its count and its join, and one per hub."""
     for table in tables:
         for column, hub in table.foreign_keys.items():
-            rule, rows = f"{table.name}:in_hub:{column}", vault.read(table.name)
-            pointers[hub][rule] = rows.selectExpr(f"'{rule}' AS rule", f"{column} AS key")
-    for hub, keys in pointers.items():
-        known = vault.read(hub.name).select(hub.hash_key)
-        yield _Check(list(keys), dangling_keys(stack(*keys.values()), "key", known, "rule"))
+            rule = f"{table.name}:in_hub:{column}"
+            keys = vault.read(table.name).selectExpr(f"{column} AS key")
+            dangling = dangling_keys(keys, "key", vault.read(hub.name).select(hub.hash_key))
+            yield _Check([rule], dangling.withColumn("rule", F.lit(rule)))

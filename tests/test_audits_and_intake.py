@@ -1,8 +1,11 @@
 """The audit of a stored vault, and loading with a quarantine. Bad rows are made up on purpose."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from qavault.model.site import VOTE_FEED
+from qavault.operators import constraints
 from qavault.plans.audits import queries
 from qavault.plans.audits.consistency import audit_resent_comments
 from qavault.plans.audits.stored import audit_vault
@@ -42,6 +45,27 @@ def test_the_audit_finds_each_kind_of_damage(vault_copy):
     ]
 
 
+def test_the_audit_shuffles_each_sound_hash_key_once(small_vault, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    tables = [VOTE_FEED.hub, VOTE_FEED.satellite, *VOTE_FEED.links]
+    audit_vault(small_vault, tables).explain()
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", capsys.readouterr().out)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    audit_vault(small_vault, tables).explain()
+    shuffles = re.findall(r"- Exchange hashpartitioning\([^)]*\bkey#", capsys.readouterr().out)
+    hubs = [hub for table in tables for hub in table.foreign_keys.values()]
+    assert len(shuffles) == len(hubs) + len(set(hubs))
+
+
+def test_keys_that_share_only_their_digest_are_not_repeated(spark):
+    keys = [(1, None), (None, 1), (2, 3), (2, 3), (None, None), (None, None), (4, 5)]
+    rows = spark.createDataFrame(keys, "a bigint, b bigint")
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() < len(set(keys))
+    repeated = constraints.repeated_wide_keys(rows, ["a", "b"]).collect()
+    assert set(repeated) == {(2, 3, 2), (None, None, 2)}
+
+
 def test_each_record_ends_in_the_vault_or_the_quarantine_once(spark, vault_copy, tmp_path):
     cases = [
         ("50,x,2,2024-01-01", 50, "bad_number"),
